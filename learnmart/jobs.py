@@ -7,12 +7,18 @@ folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from learnmart.plans import analytics
-from learnmart.plans.layers import Layers, StoredLayers
-from learnmart.session import work_dir
-from learnmart.sources import TableSource
+from learnmart.operators.checks import run_suite
+from learnmart.plans import analytics, audits, reports, suites
+from learnmart.plans.layers import MART_TABLES, Layers, StoredLayers
+from learnmart.session import checkpoint, work_dir
+from learnmart.sources import RAW_TABLES, TableSource
+from learnmart.sources.results import read_results, store_results
 
 
 def _layers(spark: SparkSession, source_dir: str) -> Layers:
@@ -163,3 +169,238 @@ def score_by_result(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_sites_by_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = _layers(spark, source_dir)
     return analytics.top_sites_by_clicks(layers.raw("student_vle"), layers.raw("vle"))
+
+
+# -- data quality --------------------------------------------------------------
+def _new_run() -> tuple[str, datetime.datetime]:
+    return str(uuid.uuid4()), datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
+
+
+def _store_block(spark: SparkSession, results: DataFrame, run_id: str) -> DataFrame:
+    log = work_dir(spark, "quality")
+    store_results(results, log)
+    return read_results(spark, log).where(F.col("run_id") == run_id)
+
+
+def raw_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the raw checks, score them, and store the block in a result log."""
+    layers = _layers(spark, source_dir)
+    run_id, at = _new_run()
+    results = run_suite(
+        suites.raw_blocks(layers.raw_tables()),
+        layer="raw", run_id=run_id, executed_at=at, policy="raw", history=layers.raw("check_history"),
+    )
+    return _store_block(spark, results, run_id)
+
+
+def clean_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the clean layer, run its checks against itself and raw, and store the block."""
+    layers = _stored(spark, source_dir)
+    layers.refresh_clean()
+    clean_tables = {name: layers.stored_clean(name) for name in RAW_TABLES}
+    run_id, at = _new_run()
+    results = run_suite(
+        suites.clean_blocks(clean_tables, layers.raw_tables()),
+        layer="clean", run_id=run_id, executed_at=at, policy="clean", history=layers.raw("check_history"),
+    )
+    return _store_block(spark, results, run_id)
+
+
+def _stored_mart_tables(layers: StoredLayers) -> dict[str, DataFrame]:
+    return {name: layers.stored_mart(name) for name in MART_TABLES}
+
+
+def mart_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild clean and mart layers, run the mart checks, and store the block."""
+    layers = _refreshed_mart(spark, source_dir)
+    clean_tables = {name: layers.stored_clean(name) for name in RAW_TABLES}
+    run_id, at = _new_run()
+    results = run_suite(
+        suites.mart_blocks(_stored_mart_tables(layers), clean_tables, layers.raw_tables(), set(MART_TABLES)),
+        layer="mart", run_id=run_id, executed_at=at, policy="raw", history=layers.raw("check_history"),
+    )
+    return _store_block(spark, results, run_id)
+
+
+def _history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TableSource(spark, source_dir).raw("check_history")
+
+
+def latest_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.latest_results(_history(spark, source_dir))
+
+
+def health_by_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.health_by_layer(reports.latest_results(_history(spark, source_dir)))
+
+
+def status_by_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.status_by_dataset(reports.latest_results(_history(spark, source_dir)))
+
+
+def status_by_check_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.status_by_check_type(reports.latest_results(_history(spark, source_dir)))
+
+
+def open_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.open_issues(reports.latest_results(_history(spark, source_dir)))
+
+
+def measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.measurements(reports.latest_results(_history(spark, source_dir)))
+
+
+def quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.quality_trend(_history(spark, source_dir))
+
+
+def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.run_summary(_history(spark, source_dir))
+
+
+def run_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.run_findings(_history(spark, source_dir))
+
+
+def layer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.layer_totals(reports.latest_results(_history(spark, source_dir)))
+
+
+def dashboard_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.dashboard_metrics(reports.latest_results(_history(spark, source_dir)))
+
+
+def pass_rate_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.pass_rate_by_run(_history(spark, source_dir))
+
+
+def issue_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.issue_counts(reports.latest_results(_history(spark, source_dir)))
+
+
+def freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.freshness(_history(spark, source_dir))
+
+
+def reconciliation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.reconciliation_report(reports.latest_results(_history(spark, source_dir)))
+
+
+def exit_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """FAIL rows of each layer's latest run; ``learnmart.operators.checks.exit_gate`` raises on them."""
+    return reports.exit_gate_rows(_history(spark, source_dir))
+
+
+def restate_check_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.restate_check_status(_history(spark, source_dir))
+
+
+def store_check_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the history as a log, then store the smallest run's block twice; report rows and runs per layer."""
+    history = _history(spark, source_dir)
+    log = work_dir(spark, "quality")
+    store_results(history, log)
+    first_run = history.agg(F.min("run_id").alias("r"))
+    block = history.join(first_run, F.col("run_id") == F.col("r"), "left_semi")
+    block = checkpoint(block)
+    store_results(block, log)
+    store_results(block, log)
+    stored = read_results(spark, log)
+    return stored.groupBy("layer").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("run_id").alias("runs"))
+
+
+# -- audits --------------------------------------------------------------------
+def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.domain_violations(_layers(spark, source_dir).raw_tables())
+
+
+def format_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.format_violations(_layers(spark, source_dir).raw_tables())
+
+
+def reversed_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.reversed_ranges(_layers(spark, source_dir).raw_tables())
+
+
+def registration_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.registration_completeness(_layers(spark, source_dir).raw_tables())
+
+
+def flag_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.flag_agreement(_layers(spark, source_dir).clean_tables())
+
+
+def _mart_tables(layers: Layers) -> dict[str, DataFrame]:
+    return {name: layers.mart(name) for name in MART_TABLES}
+
+
+def fact_key_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.fact_key_resolution(_stored_mart_tables(_refreshed_mart(spark, source_dir)))
+
+
+def mart_key_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.mart_key_tests(_stored_mart_tables(_refreshed_mart(spark, source_dir)))
+
+
+def unreferenced_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.unreferenced_dimension_rows(_stored_mart_tables(_refreshed_mart(spark, source_dir)))
+
+
+def course_conformance_two_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.course_conformance_two_paths(_stored_mart_tables(_refreshed_mart(spark, source_dir)))
+
+
+def weight_sum_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.weight_sum_violations(_layers(spark, source_dir).raw("assessments"))
+
+
+def withdrawal_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _layers(spark, source_dir)
+    return audits.withdrawal_disagreements(layers.raw("student_info"), layers.raw("student_registration"))
+
+
+def null_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _layers(spark, source_dir)
+    return audits.null_conservation(layers.raw_tables(), layers.clean_tables())
+
+
+def click_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _refreshed_mart(spark, source_dir)
+    return audits.click_total_reconciliation(
+        layers.raw("student_vle"), layers.stored_clean("student_vle"), layers.stored_mart("fact_activity")
+    )
+
+
+def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _refreshed_mart(spark, source_dir)
+    clean_tables = {name: layers.stored_clean(name) for name in RAW_TABLES}
+    return audits.row_count_reconciliation(layers.raw_tables(), clean_tables, _stored_mart_tables(layers))
+
+
+def volume_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _layers(spark, source_dir)
+    return audits.volume_drift(layers.raw_tables(), layers.raw("check_history"))
+
+
+def dataset_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.dataset_not_empty(_layers(spark, source_dir).raw_tables())
+
+
+def probe_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.probe_check(_layers(spark, source_dir).raw("courses"))
+
+
+def duplicate_key_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_key_groups(_layers(spark, source_dir).raw_tables())
+
+
+def raw_orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.raw_orphan_counts(_layers(spark, source_dir).raw_tables())
+
+
+def click_fanout_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.click_fanout_ratio(_layers(spark, source_dir).raw("student_vle"))
+
+
+def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.raw_column_profile(_layers(spark, source_dir).raw_tables())
