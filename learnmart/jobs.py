@@ -18,7 +18,11 @@ from learnmart.plans import analytics, audits, reports, suites
 from learnmart.plans.layers import MART_TABLES, Layers, StoredLayers
 from learnmart.session import checkpoint, work_dir
 from learnmart.sources import RAW_TABLES, TableSource
+from learnmart.sources import landing
+from learnmart.sources.ingest import load_all, load_batch, loaded_totals
 from learnmart.sources.results import read_results, store_results
+from learnmart.streaming import clicks
+from learnmart.streaming.ingest import ingest_stream
 
 
 def _layers(spark: SparkSession, source_dir: str) -> Layers:
@@ -404,3 +408,91 @@ def click_fanout_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.raw_column_profile(_layers(spark, source_dir).raw_tables())
+
+
+# -- landing ingest ------------------------------------------------------------
+def _stream_path(source_dir: str, name: str) -> str:
+    """A file-stream path for a table: its folder, or a glob matching its single file."""
+    return f"{source_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def _landing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TableSource(spark, source_dir).raw("landing_lines")
+
+
+AUDIT_COLUMNS = [
+    "ingest_batch_id", "audited_at", "dataset", "source_path", "source_data_lines",
+    "rows_loaded", "rows_rescued", "row_delta", "status",
+]
+
+
+def ingest_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every landed file once into raw tables and return the batch's audit rows.
+
+    The gate (``ingest_gate``) is what stops a pipeline on a FAIL row; the audit
+    itself is always recorded.
+    """
+    raw_root = work_dir(spark, "raw")
+    return load_batch(_landing_lines(spark, source_dir), raw_root).select(*AUDIT_COLUMNS)
+
+
+def ingest_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit rows of one batch over all landed lines, worst first, with the batch verdict."""
+    run_id, at = _new_run()
+    return landing.gate_view(landing.audit_files(_landing_lines(spark, source_dir), run_id, at))
+
+
+def source_line_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.source_line_counts(_landing_lines(spark, source_dir))
+
+
+def parse_click_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw click rows parsed from the landed click extracts, with lineage and surplus fields."""
+    lines = _landing_lines(spark, source_dir)
+    clicks = landing.physical_lines(lines.where(landing.dataset_of(F.col("file_path")) == "studentVle"))
+    _table, columns = landing.LANDING_DATASETS["studentVle"]
+    parsed = landing.parse_records(clicks, columns)
+    return parsed.select("_source_file", "line_number", *columns, "_rescued_data", "_source_modified_at")
+
+
+def ingest_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stop a load midway, resume it, run it again; report files and rows per dataset."""
+    lines = _landing_lines(spark, source_dir)
+    raw_root = work_dir(spark, "raw")
+    load_batch(lines, raw_root, max_files=2, commit=False)  # interrupted before its commit record
+    load_all(lines, raw_root, batch_files=2, max_batches=1)  # stopped after one committed batch
+    load_all(lines, raw_root, batch_files=4)  # resumed to the end
+    load_all(lines, raw_root)  # a rerun adds nothing
+    totals = loaded_totals(spark, raw_root)
+    return totals.select("dataset", F.col("files").alias("files_loaded"), F.col("records").alias("rows_in_raw"))
+
+
+def stream_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consume the landed line drops as a file stream into raw tables; per-dataset totals."""
+    work = work_dir(spark, "stream-ingest")
+    return ingest_stream(spark, _stream_path(source_dir, "landing_lines"), f"{work}/raw", f"{work}/checkpoint")
+
+
+# -- streaming aggregates ------------------------------------------------------
+def _click_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    path = _stream_path(source_dir, "student_vle")
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+
+
+def stream_daily_click_collapse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily enrollment-site click totals maintained by a streaming aggregation."""
+    work = work_dir(spark, "stream-daily")
+    log = clicks.run_to_changelog(
+        clicks.daily_totals(_click_stream(spark, source_dir)), work, "daily_clicks", f"{work}/checkpoint"
+    )
+    return clicks.collapse_daily(spark, log)
+
+
+def stream_course_week_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running clicks, rows and active students per course week, maintained by a stream."""
+    work = work_dir(spark, "stream-weeks")
+    log = clicks.run_to_changelog(
+        clicks.student_week_totals(_click_stream(spark, source_dir)), work, "student_weeks", f"{work}/checkpoint"
+    )
+    return clicks.course_week_clicks(spark, log)
