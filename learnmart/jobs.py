@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnmart.operators.checks import run_suite
-from learnmart.plans import analytics, audits, reports, suites
+from learnmart.plans import analytics, audits, models, pipeline, reports, suites
 from learnmart.plans.layers import MART_TABLES, Layers, StoredLayers
 from learnmart.session import checkpoint, work_dir
-from learnmart.sources import RAW_TABLES, TableSource
+from learnmart.sources import RAW_TABLES, TableSource, read_table, replace_table
 from learnmart.sources import landing
 from learnmart.sources.ingest import load_all, load_batch, loaded_totals
 from learnmart.sources.results import read_results, store_results
@@ -111,35 +111,30 @@ def refresh_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- analytics -----------------------------------------------------------------
+def _write_analytics(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    root = work_dir(spark, "analytics")
+    replace_table(df, root, name)
+    return read_table(spark, root, name)
+
+
 def engagement_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Engagement against performance per enrollment, written as an analytics table."""
-    layers = _refreshed_mart(spark, source_dir)
-    df = analytics.engagement_performance(
-        layers.stored_mart("dim_student_enrollment"),
-        layers.stored_mart("dim_assessment"),
-        layers.stored_mart("fact_activity"),
-        layers.stored_mart("fact_assessment"),
-    )
-    return layers.write_analytics("engagement_performance", df)
+    return _write_analytics(spark, "engagement_performance", _layers(spark, source_dir).engagement_performance)
 
 
 def activity_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clicks per course, activity type and course week, written as an analytics table."""
-    layers = _refreshed_mart(spark, source_dir)
-    df = analytics.activity_over_time(
-        layers.stored_mart("fact_activity"), layers.stored_mart("dim_student_enrollment"), layers.stored_mart("dim_site")
-    )
-    return layers.write_analytics("activity_over_time", df)
+    return _write_analytics(spark, "activity_over_time", _layers(spark, source_dir).activity_over_time)
 
 
 def activity_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = _layers(spark, source_dir)
-    return analytics.activity_type_share(layers.fact_activity, layers.dim_student_enrollment, layers.dim_site)
+    return analytics.activity_type_share(layers.activity_rows, layers.dim_student_enrollment, layers.dim_site)
 
 
 def weekly_active_students(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = _layers(spark, source_dir)
-    return analytics.weekly_active_students(layers.fact_activity, layers.dim_student_enrollment)
+    return analytics.weekly_active_students(layers.activity_rows, layers.dim_student_enrollment)
 
 
 def withdrawal_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,12 +157,12 @@ def late_submission_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def last_activity_before_withdrawal(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = _layers(spark, source_dir)
-    return analytics.last_activity_before_withdrawal(layers.dim_student_enrollment, layers.fact_activity)
+    return analytics.last_activity_before_withdrawal(layers.dim_student_enrollment, layers.activity_rows)
 
 
 def score_by_result(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = _layers(spark, source_dir)
-    return analytics.score_by_result(layers.fact_assessment, layers.dim_student_enrollment, layers.dim_assessment)
+    return analytics.score_by_result(layers.submission_rows, layers.dim_student_enrollment, layers.dim_assessment)
 
 
 def top_sites_by_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -496,3 +491,45 @@ def stream_course_week_clicks(spark: SparkSession, source_dir: str) -> DataFrame
         clicks.student_week_totals(_click_stream(spark, source_dir)), work, "student_weeks", f"{work}/checkpoint"
     )
     return clicks.course_week_clicks(spark, log)
+
+
+# -- approximate statistics, models and the gated pipeline -----------------------
+def approx_distinct_students_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_students_per_course(_layers(spark, source_dir).raw("student_vle"))
+
+
+def approx_click_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _layers(spark, source_dir)
+    return analytics.approx_click_quantiles(layers.raw("student_vle"), layers.raw("vle"))
+
+
+def frequent_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.frequent_sites(_layers(spark, source_dir).raw("student_vle"))
+
+
+def engagement_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _layers(spark, source_dir)
+    return models.engagement_clusters(layers.activity_rows, layers.dim_student_enrollment)
+
+
+def withdrawal_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _layers(spark, source_dir)
+    feats = models.early_features(
+        layers.clean_student_info,
+        layers.raw("student_vle"),
+        layers.raw("vle"),
+        layers.raw("student_assessment"),
+        layers.raw("assessments"),
+    )
+    return models.withdrawal_risk(checkpoint(feats))
+
+
+def end_to_end_gated_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest, check, build and check every layer in order; the step log shows where a gate stopped it."""
+    layers = _stored(spark, source_dir)
+    return pipeline.gated_refresh(
+        spark,
+        layers,
+        landing_lines=_landing_lines(spark, source_dir),
+        history=layers.raw("check_history"),
+    )

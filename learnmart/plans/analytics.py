@@ -26,6 +26,7 @@ from learnmart.plans.mart import (
 )
 
 ENROLLMENT_KEY = "student_enrollment_key"
+ACTIVITY_FACT = ["student_enrollment_key", "site_key", "activity_date", "total_clicks"]
 
 
 def _exact(c):
@@ -81,7 +82,7 @@ def _resolved_activity(activity: DataFrame, dim_enroll: DataFrame, dim_sites: Da
     """Activity facts whose enrollment and site both resolve, with the enrollment's course and site type."""
     sites = bounded_broadcast(dim_sites.select("site_key", "activity_type"))
     enroll = dim_enroll.select(ENROLLMENT_KEY, *COURSE)
-    return activity.join(sites, "site_key").join(enroll, ENROLLMENT_KEY)
+    return activity.select(*ACTIVITY_FACT).join(sites, "site_key").join(enroll, ENROLLMENT_KEY)
 
 
 def activity_over_time(activity: DataFrame, dim_enroll: DataFrame, dim_sites: DataFrame) -> DataFrame:
@@ -115,7 +116,9 @@ def activity_type_share(activity: DataFrame, dim_enroll: DataFrame, dim_sites: D
 def weekly_active_students(activity: DataFrame, dim_enroll: DataFrame) -> DataFrame:
     """Distinct active students and clicks per course and course week."""
     enroll = dim_enroll.select(ENROLLMENT_KEY, "id_student", *COURSE)
-    rows = activity.join(enroll, ENROLLMENT_KEY).withColumn("course_week_number", course_week("activity_date"))
+    rows = activity.select(*ACTIVITY_FACT).join(enroll, ENROLLMENT_KEY).withColumn(
+        "course_week_number", course_week("activity_date")
+    )
     return rows.groupBy(*COURSE, "course_week_number").agg(
         F.count_distinct("id_student").alias("active_students"),
         F.sum("total_clicks").cast("bigint").alias("total_clicks"),
@@ -489,3 +492,50 @@ ENGAGEMENT_SCORE_CORRELATION_SQL = _ENGAGEMENT_SCORE_CORRELATION_SQL_TEMPLATE.fo
 LATE_SUBMISSION_RATES_SQL = _LATE_SUBMISSION_RATES_SQL_TEMPLATE.format(**_MART)
 LAST_ACTIVITY_BEFORE_WITHDRAWAL_SQL = _LAST_ACTIVITY_BEFORE_WITHDRAWAL_SQL_TEMPLATE.format(**_MART)
 SCORE_BY_RESULT_SQL = _SCORE_BY_RESULT_SQL_TEMPLATE.format(**_MART)
+
+
+def approx_distinct_students_per_course(clicks_raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct students per course (relative error about ``rsd``), exact row counts."""
+    return clicks_raw.groupBy(*COURSE).agg(
+        F.approx_count_distinct("id_student", rsd).cast("bigint").alias("students_estimate"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def approx_click_quantiles(clicks_raw: DataFrame, vle_raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile clicks per row for each activity type.
+
+    ``percentile_approx`` keeps a mergeable sketch per group, so a large type
+    is summarised map-side; its rank error is at most n / ``accuracy``.
+    """
+    types = bounded_broadcast(
+        unique_lookup(vle_raw.withColumn("id_site", to_long("id_site")), ["id_site"], ["activity_type"])
+    )
+    rows = clicks_raw.select(to_long("id_site").alias("id_site"), to_int("sum_click").alias("c")).where(
+        F.col("c").isNotNull()
+    )
+    joined = rows.join(types, "id_site", "left")
+    q = F.percentile_approx("c", [0.5, 0.9, 0.99], accuracy)
+    out = joined.groupBy("activity_type").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return out.select(
+        "activity_type",
+        "n",
+        F.col("_q")[0].cast("bigint").alias("p50"),
+        F.col("_q")[1].cast("bigint").alias("p90"),
+        F.col("_q")[2].cast("bigint").alias("p99"),
+    )
+
+
+def frequent_sites(clicks_raw: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Sites holding at least ``min_share`` of all click rows, with their share.
+
+    Rows are counted per site with a partial (map-side) aggregation, which
+    holds one counter per site per task however hot a site is; the shares
+    are therefore exact.
+    """
+    per_site = clicks_raw.groupBy(to_long("id_site").alias("id_site")).agg(F.count(F.lit(1)).alias("_n"))
+    total = clicks_raw.agg(F.count(F.lit(1)).alias("_t"))
+    shares = per_site.crossJoin(F.broadcast(total)).select(
+        "id_site", (F.col("_n") / F.col("_t")).alias("share_estimate")
+    )
+    return shares.where(F.col("share_estimate") >= min_share)

@@ -107,6 +107,16 @@ class Layers:
     def fact_activity(self) -> DataFrame:
         return mart.fact_activity(self.clean_student_vle, self.dim_student_enrollment, self.dim_site)
 
+    @cached_property
+    def activity_rows(self) -> DataFrame:
+        """Resolved activity facts without their surrogate key (all that analytics read)."""
+        return mart.resolve_activity(self.clean_student_vle, self.dim_student_enrollment, self.dim_site)
+
+    @cached_property
+    def submission_rows(self) -> DataFrame:
+        """Resolved submission facts without their surrogate key."""
+        return mart.resolve_submissions(self.clean_student_assessment, self.dim_assessment, self.dim_student_enrollment)
+
     def mart(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -114,12 +124,12 @@ class Layers:
     @cached_property
     def engagement_performance(self) -> DataFrame:
         return analytics.engagement_performance(
-            self.dim_student_enrollment, self.dim_assessment, self.fact_activity, self.fact_assessment
+            self.dim_student_enrollment, self.dim_assessment, self.activity_rows, self.submission_rows
         )
 
     @cached_property
     def activity_over_time(self) -> DataFrame:
-        return analytics.activity_over_time(self.fact_activity, self.dim_student_enrollment, self.dim_site)
+        return analytics.activity_over_time(self.activity_rows, self.dim_student_enrollment, self.dim_site)
 
 
 class StoredLayers(Layers):

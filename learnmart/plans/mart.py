@@ -71,35 +71,40 @@ def dim_course(courses_clean: DataFrame) -> DataFrame:
     return dense_key(courses_clean, asc_nulls_first(*COURSE), "course_key")
 
 
-def fact_assessment(submissions_clean: DataFrame, dim_assess: DataFrame, dim_enroll: DataFrame) -> DataFrame:
-    """Resolve each submission to its assessment, then to the enrollment in that assessment's course."""
+def resolve_submissions(submissions_clean: DataFrame, dim_assess: DataFrame, dim_enroll: DataFrame) -> DataFrame:
+    """Submissions with their assessment key and the enrollment key in that assessment's course."""
     assess = bounded_broadcast(unique_lookup(dim_assess, ["id_assessment"], ["assessment_key", *COURSE]))
     enroll = unique_lookup(dim_enroll, ENROLLMENT, ["student_enrollment_key"])
     rows = submissions_clean.select(
         "id_assessment", "id_student", "date_submitted", "is_banked", "score"
     ).join(assess, "id_assessment", "left")
     rows = rows.join(enroll, ENROLLMENT, "left")
-    order = asc_nulls_first("student_enrollment_key", "assessment_key", "id_student", "id_assessment")
-    keyed = dense_key(
-        rows.select(
-            "student_enrollment_key", "assessment_key", "id_student", "id_assessment",
-            "date_submitted", "is_banked", "score",
-        ),
-        order,
-        "fact_assessment_key",
+    return rows.select(
+        "student_enrollment_key", "assessment_key", "id_student", "id_assessment", "date_submitted", "is_banked", "score"
     )
+
+
+def fact_assessment(submissions_clean: DataFrame, dim_assess: DataFrame, dim_enroll: DataFrame) -> DataFrame:
+    """Resolve each submission to its assessment, then to the enrollment in that assessment's course."""
+    rows = resolve_submissions(submissions_clean, dim_assess, dim_enroll)
+    order = asc_nulls_first("student_enrollment_key", "assessment_key", "id_student", "id_assessment")
+    keyed = dense_key(rows, order, "fact_assessment_key")
     return keyed.select(
         "fact_assessment_key", "student_enrollment_key", "assessment_key", "date_submitted", "is_banked", "score"
     )
 
 
-def fact_activity(clicks_clean: DataFrame, dim_enroll: DataFrame, dim_sites: DataFrame) -> DataFrame:
-    """Resolve each daily click row to its enrollment and to a site of the same course."""
+def resolve_activity(clicks_clean: DataFrame, dim_enroll: DataFrame, dim_sites: DataFrame) -> DataFrame:
+    """Daily click rows with their enrollment and site surrogate keys (NULL when unresolved).
+
+    The site lookup (a small, size-checked dimension) is broadcast; the
+    enrollment lookup is a shuffle join on the natural enrollment key.
+    """
     site = bounded_broadcast(unique_lookup(dim_sites, ["id_site", *COURSE], ["site_key"]))
     enroll = unique_lookup(dim_enroll, ENROLLMENT, ["student_enrollment_key"])
     rows = clicks_clean.select("id_student", *COURSE, "id_site", "date", "sum_click")
     rows = rows.join(site, ["id_site", *COURSE], "left").join(enroll, ENROLLMENT, "left")
-    rows = rows.select(
+    return rows.select(
         "student_enrollment_key",
         "site_key",
         F.col("date").alias("activity_date"),
@@ -108,6 +113,11 @@ def fact_activity(clicks_clean: DataFrame, dim_enroll: DataFrame, dim_sites: Dat
         *COURSE,
         F.col("sum_click").alias("total_clicks"),
     )
+
+
+def fact_activity(clicks_clean: DataFrame, dim_enroll: DataFrame, dim_sites: DataFrame) -> DataFrame:
+    """Resolve each daily click row to its enrollment and to a site of the same course, under a dense key."""
+    rows = resolve_activity(clicks_clean, dim_enroll, dim_sites)
     order = asc_nulls_first(
         "student_enrollment_key", "site_key", "activity_date", "id_student", "id_site", *COURSE
     )
