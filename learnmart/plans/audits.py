@@ -545,3 +545,201 @@ def raw_column_profile(raw: dict[str, DataFrame]) -> DataFrame:
         )
         frames.append(prof.select(F.lit(name).alias("table_name"), "*"))
     return _union(frames)
+
+
+# Reference SQL (DuckDB) for the audits over raw tables. Integer text parses only
+# when it is an optionally signed digit string (Spark's try_cast rule).
+def _sql_int(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END)"
+
+
+def _sql_missing(c: str) -> str:
+    return f"({c} IS NULL OR trim({c}) IN ('', '?'))"
+
+
+def _sql_in(values: list[str]) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+DOMAIN_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} NOT IN ({_sql_in(v)})) AS violations, "
+    f"count(*) AS total FROM {t}"
+    for t, c, v in DOMAINS
+)
+
+
+def _format_row(t: str, c: str, dtype: str, lo, hi, lo_inc) -> str:
+    parsed = _sql_int(c) if dtype == "int" else f"TRY_CAST(trim({c}) AS DOUBLE)"
+    out = ["false"]
+    if lo is not None:
+        out.append(f"{parsed} {'<' if lo_inc else '<='} {lo}")
+    if hi is not None:
+        out.append(f"{parsed} > {hi}")
+    present = f"NOT {_sql_missing(c)}"
+    return (
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {present}) AS present, "
+        f"count(*) FILTER (WHERE {present} AND {parsed} IS NULL) AS unparseable, "
+        f"count(*) FILTER (WHERE {present} AND {parsed} IS NOT NULL AND ({' OR '.join(out)})) AS out_of_range FROM {t}"
+    )
+
+
+FORMAT_VIOLATIONS_SQL = "\nUNION ALL\n".join(_format_row(*spec) for spec in NUMERIC_COLUMNS)
+
+REVERSED_RANGES_SQL = f"""
+SELECT 'vle' AS table_name,
+       count(*) FILTER (WHERE {_sql_int('week_from')} > {_sql_int('week_to')}) AS violations,
+       count(*) FILTER (WHERE {_sql_int('week_from')} IS NOT NULL AND {_sql_int('week_to')} IS NOT NULL) AS both_present
+FROM vle
+UNION ALL
+SELECT 'student_registration',
+       count(*) FILTER (WHERE {_sql_int('date_unregistration')} < {_sql_int('date_registration')}),
+       count(*) FILTER (WHERE {_sql_int('date_registration')} IS NOT NULL AND {_sql_int('date_unregistration')} IS NOT NULL)
+FROM student_registration
+"""
+
+REGISTRATION_COMPLETENESS_SQL = f"""
+WITH c AS (
+  SELECT 'completeness_date_registration' AS check_name,
+         count(*) FILTER (WHERE {_sql_missing('date_registration')}) AS fail_count, count(*) AS total_count,
+         0.005 AS threshold_pct FROM student_registration
+  UNION ALL
+  SELECT 'completeness_both_dates_missing',
+         count(*) FILTER (WHERE {_sql_missing('date_registration')} AND {_sql_missing('date_unregistration')}),
+         count(*), 0.001 FROM student_registration)
+SELECT check_name, fail_count, total_count, fail_count / nullif(total_count, 0) AS fail_pct,
+       CAST(threshold_pct AS DOUBLE) AS threshold_pct,
+       CASE WHEN fail_count = 0 THEN 'PASS' WHEN fail_count / nullif(total_count, 0) <= threshold_pct THEN 'WARN'
+            ELSE 'FAIL' END AS status
+FROM c
+"""
+
+WEIGHT_SUM_VIOLATIONS_SQL = """
+WITH g AS (
+  SELECT code_module, code_presentation,
+         coalesce(sum(TRY_CAST(trim(weight) AS DOUBLE)) FILTER (WHERE assessment_type IN ('TMA', 'CMA')), 0.0)
+           AS continuous_weight,
+         coalesce(sum(TRY_CAST(trim(weight) AS DOUBLE)) FILTER (WHERE assessment_type = 'Exam'), 0.0) AS exam_weight
+  FROM assessments GROUP BY 1, 2)
+SELECT * FROM g WHERE continuous_weight <> 100 OR exam_weight <> 100
+"""
+
+WITHDRAWAL_DISAGREEMENTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (code_module, code_presentation, id_student) code_module, code_presentation, id_student,
+                  date_unregistration FROM student_registration)
+SELECT i.code_module, i.code_presentation, i.id_student, i.final_result, r.date_unregistration
+FROM student_info i LEFT JOIN r ON i.code_module = r.code_module AND i.code_presentation = r.code_presentation
+                               AND i.id_student = r.id_student
+WHERE coalesce(i.final_result = 'Withdrawn', false)
+      <> (r.date_unregistration IS NOT NULL AND trim(r.date_unregistration) NOT IN ('', '?'))
+"""
+
+CLICK_FANOUT_RATIO_SQL = """
+WITH k AS (SELECT count(*) AS n FROM student_vle GROUP BY code_module, code_presentation, id_student, id_site, date)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS raw_rows, count(*) AS daily_keys,
+       sum(n) / nullif(count(*), 0) AS ratio,
+       CASE WHEN sum(n) / nullif(count(*), 0) BETWEEN 1.0 AND 2.0 THEN 'PASS' ELSE 'WARN' END AS status
+FROM k
+"""
+
+_GRAIN_SQL = {
+    "courses": "code_module, code_presentation",
+    "assessments": "id_assessment",
+    "vle": "id_site",
+    "student_info": "code_module, code_presentation, id_student",
+    "student_registration": "code_module, code_presentation, id_student",
+    "student_assessment": "id_assessment, id_student",
+    "student_vle": "code_module, code_presentation, id_student, id_site, date",
+}
+
+DUPLICATE_KEY_GROUPS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS key_groups, count(*) FILTER (WHERE n > 1) AS duplicated_groups, "
+    f"CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS surplus_rows "
+    f"FROM (SELECT count(*) AS n FROM {t} GROUP BY {k})"
+    for t, k in _GRAIN_SQL.items()
+)
+
+
+def _orphan_sql(name: str, child: str, parent: str, keys: list[str], distinct: bool = False) -> str:
+    cols = ", ".join(keys)
+    child_rows = f"SELECT {'DISTINCT ' if distinct else ''}{cols} FROM {child}"
+    match = " AND ".join(f"c.{k} = p.{k}" for k in keys)
+    return (
+        f"SELECT '{name}' AS check_name, "
+        f"count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE {match})) AS fail_count, "
+        f"count(*) AS total_count FROM ({child_rows}) c"
+    )
+
+
+RAW_ORPHAN_COUNTS_SQL = "\nUNION ALL\n".join(
+    [
+        _orphan_sql("clicks_without_site", "student_vle", "vle", ["id_site"]),
+        _orphan_sql("clicks_without_enrollment", "student_vle", "student_info", ENROLLMENT),
+        _orphan_sql("submissions_without_assessment", "student_assessment", "assessments", ["id_assessment"]),
+        _orphan_sql("students_without_enrollment", "student_assessment", "student_info", ["id_student"], True),
+        _orphan_sql("sites_without_course", "vle", "courses", COURSE),
+        _orphan_sql("assessments_without_course", "assessments", "courses", COURSE),
+        _orphan_sql("registrations_without_enrollment", "student_registration", "student_info", ENROLLMENT),
+    ]
+)
+
+DATASET_NOT_EMPTY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS dataset, count(*) AS n, CASE WHEN count(*) = 0 THEN 'FAIL' ELSE 'PASS' END AS status, "
+    f"CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT) AS fail_count FROM {t}"
+    for t in RAW_TABLES
+)
+
+VOLUME_DRIFT_SQL = (
+    "WITH counts AS ("
+    + " UNION ALL ".join(f"SELECT '{t}' AS dataset, count(*) AS n FROM {t}" for t in RAW_TABLES)
+    + """),
+h AS (SELECT * FROM check_history WHERE layer = 'raw' AND check_type <> 'VOLUME'),
+latest AS (SELECT dataset, max(executed_at) AS t FROM h GROUP BY 1),
+prev AS (SELECT h.dataset, max(h.total_count) AS prev FROM h JOIN latest ON h.dataset = latest.dataset
+         AND h.executed_at = latest.t GROUP BY 1),
+j AS (SELECT counts.dataset, n, prev, abs(n - prev) AS delta,
+             abs(n - prev) / CAST(nullif(prev, 0) AS DOUBLE) AS drift
+      FROM counts LEFT JOIN prev ON counts.dataset = prev.dataset)
+SELECT dataset, n,
+       CASE WHEN prev IS NULL THEN 'INFO' WHEN prev > 0 AND drift <= 0.10 THEN 'PASS' ELSE 'WARN' END AS status,
+       CAST(CASE WHEN prev IS NOT NULL AND NOT (prev > 0 AND drift <= 0.10) THEN delta ELSE 0 END AS BIGINT)
+         AS fail_count,
+       drift, CAST(prev AS DOUBLE) AS metric_value
+FROM j"""
+)
+
+PROBE_CHECK_SQL = f"""
+WITH bad AS (SELECT count(*) FILTER (WHERE {_sql_int('module_presentation_length')} IS NULL
+                                     OR {_sql_int('module_presentation_length')} <= 0) AS n FROM courses)
+SELECT n AS fail_before, n + 3 AS fail_after, true AS fired FROM bad
+"""
+
+SOURCE_LINE_COUNTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (file_path, line_number) file_path, line_number, line FROM landing_lines)
+SELECT file_path, count(*) AS physical_lines, count(*) - 1 AS data_lines,
+       count(*) FILTER (WHERE line = '') AS empty_lines, CAST(max(length(line)) AS BIGINT) AS longest_line
+FROM p GROUP BY 1
+"""
+
+RAW_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+    f"count(*) - count({c}) AS null_count, "
+    f"count(*) FILTER (WHERE trim(CAST({c} AS VARCHAR)) IN ('', '?')) AS sentinel_count, "
+    f"count(DISTINCT CAST({c} AS VARCHAR)) AS distinct_count, "
+    f"min(TRY_CAST(trim(CAST({c} AS VARCHAR)) AS DOUBLE)) AS min_number, "
+    f"max(TRY_CAST(trim(CAST({c} AS VARCHAR)) AS DOUBLE)) AS max_number FROM {t}"
+    for t, cols in {
+        "courses": ["code_module", "code_presentation", "module_presentation_length"],
+        "assessments": ["code_module", "code_presentation", "id_assessment", "assessment_type", "date", "weight"],
+        "vle": ["id_site", "code_module", "code_presentation", "activity_type", "week_from", "week_to"],
+        "student_info": [
+            "code_module", "code_presentation", "id_student", "gender", "region", "highest_education", "imd_band",
+            "age_band", "num_of_prev_attempts", "studied_credits", "disability", "final_result",
+        ],
+        "student_registration": [
+            "code_module", "code_presentation", "id_student", "date_registration", "date_unregistration",
+        ],
+        "student_assessment": ["id_assessment", "id_student", "date_submitted", "is_banked", "score"],
+        "student_vle": ["code_module", "code_presentation", "id_student", "id_site", "date", "sum_click"],
+    }.items()
+    for c in cols
+)

@@ -255,3 +255,144 @@ def restate_check_status(history: DataFrame) -> DataFrame:
         status_expr("clean").alias("clean_policy"),
     )
     return rows.groupBy("layer", "status", "raw_policy", "clean_policy").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB) for the reports over ``check_history``. Half-up rounding
+# is done on exact integers, or on the decimal text of a stored double.
+_LATEST = """
+WITH runs AS (SELECT layer, run_id, max(executed_at) AS t FROM check_history GROUP BY 1, 2),
+top AS (SELECT layer, max(t) AS t FROM runs GROUP BY 1),
+keep AS (SELECT runs.layer, runs.run_id FROM runs JOIN top ON runs.layer = top.layer AND runs.t = top.t)
+SELECT h.* FROM check_history h JOIN keep ON h.layer = keep.layer AND h.run_id = keep.run_id
+"""
+
+LATEST_RESULTS_SQL = _LATEST
+
+HEALTH_BY_LAYER_SQL = f"""
+WITH l AS ({_LATEST}),
+g AS (SELECT layer, count(*) AS checks_run, count(*) FILTER (WHERE status = 'PASS') AS passed,
+             count(*) FILTER (WHERE status = 'WARN') AS warnings, count(*) FILTER (WHERE status = 'FAIL') AS failed,
+             count(*) FILTER (WHERE status <> 'INFO') AS scored, max(executed_at) AS last_checked
+      FROM l GROUP BY 1)
+SELECT layer, checks_run, passed, warnings, failed,
+       CAST((2000 * passed + scored) // nullif(2 * scored, 0) AS DOUBLE) / 10 AS pass_rate_pct,
+       CASE WHEN failed > 0 THEN 'STOP' WHEN warnings > 0 THEN 'REVIEW' ELSE 'HEALTHY' END AS overall_health,
+       last_checked
+FROM g
+"""
+
+STATUS_BY_DATASET_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT layer, dataset, count(*) FILTER (WHERE status = 'FAIL') AS failed,
+       count(*) FILTER (WHERE status = 'WARN') AS warnings, count(*) FILTER (WHERE status = 'PASS') AS passed
+FROM l WHERE status <> 'INFO' GROUP BY 1, 2
+"""
+
+STATUS_BY_CHECK_TYPE_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT check_type, count(*) FILTER (WHERE status = 'FAIL') AS failed,
+       count(*) FILTER (WHERE status = 'WARN') AS warnings, count(*) AS total_checks
+FROM l WHERE status <> 'INFO' GROUP BY 1
+"""
+
+OPEN_ISSUES_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT layer, dataset, check_name, check_type, status, fail_count, total_count,
+       CAST(round(CAST(CAST(fail_pct AS VARCHAR) AS DECIMAL(38, 18)) * 100, 4) AS DOUBLE) AS fail_pct_pct,
+       CAST(round(CAST(CAST(threshold_pct AS VARCHAR) AS DECIMAL(38, 18)) * 100, 4) AS DOUBLE) AS threshold_pct_pct,
+       owner, details
+FROM l WHERE status IN ('FAIL', 'WARN')
+"""
+
+MEASUREMENTS_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT layer, dataset, check_name, metric_value, details FROM l WHERE check_type IN ('MEASURE', 'RECONCILIATION')
+"""
+
+QUALITY_TREND_SQL = """
+WITH g AS (SELECT run_id, layer, min(executed_at) AS run_at, count(*) FILTER (WHERE status <> 'INFO') AS checks_scored,
+                  count(*) FILTER (WHERE status = 'PASS') AS passed, count(*) FILTER (WHERE status = 'WARN') AS warnings,
+                  count(*) FILTER (WHERE status = 'FAIL') AS failed
+           FROM check_history GROUP BY 1, 2)
+SELECT run_id, layer, run_at, checks_scored,
+       CAST((2000 * passed + checks_scored) // nullif(2 * checks_scored, 0) AS DOUBLE) / 10 AS pass_rate_pct,
+       warnings, failed
+FROM g
+"""
+
+RUN_SUMMARY_SQL = """
+WITH g AS (SELECT run_id, count(*) AS checks_run, count(*) FILTER (WHERE status = 'PASS') AS passed,
+                  count(*) FILTER (WHERE status = 'WARN') AS warnings, count(*) FILTER (WHERE status = 'FAIL') AS failed,
+                  count(*) FILTER (WHERE status = 'INFO') AS measurements,
+                  count(*) FILTER (WHERE status <> 'INFO') AS scored
+           FROM check_history GROUP BY 1)
+SELECT run_id, checks_run, passed, warnings, failed, measurements,
+       CAST((2000 * passed + scored) // nullif(2 * scored, 0) AS DOUBLE) / 10 AS pass_rate_pct,
+       CASE WHEN failed > 0 THEN 'STOP' WHEN warnings > 0 THEN 'REVIEW' ELSE 'HEALTHY' END AS overall
+FROM g
+"""
+
+RUN_FINDINGS_SQL = """
+WITH runs AS (SELECT DISTINCT run_id FROM check_history WHERE executed_at = (SELECT max(executed_at) FROM check_history))
+SELECT h.run_id, dataset, check_name, check_type, status, fail_count, total_count,
+       CAST(round(CAST(CAST(fail_pct AS VARCHAR) AS DECIMAL(38, 18)) * 100, 4) AS DOUBLE) AS fail_pct_pct,
+       metric_value, details
+FROM check_history h JOIN runs ON h.run_id = runs.run_id
+WHERE status IN ('FAIL', 'WARN', 'INFO')
+"""
+
+LAYER_TOTALS_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT layer, count(*) AS checks_run, count(*) FILTER (WHERE status = 'PASS') AS passed,
+       count(*) FILTER (WHERE status = 'WARN') AS warnings, count(*) FILTER (WHERE status = 'FAIL') AS failed,
+       max(executed_at) AS last_run
+FROM l GROUP BY 1
+"""
+
+DASHBOARD_METRICS_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT layer, dataset, count(*) AS count, count(*) AS checks_run,
+       count(*) FILTER (WHERE status = 'PASS') AS pass_count, count(*) FILTER (WHERE status = 'WARN') AS warn_count,
+       count(*) FILTER (WHERE status = 'FAIL') AS fail_count_total,
+       100.0 * count(*) FILTER (WHERE status = 'PASS' AND severity <> 'INFO')
+         / nullif(count(*) FILTER (WHERE severity <> 'INFO'), 0) AS pass_rate_pct,
+       sum(fail_count) AS total_failures, max(executed_at) AS latest_check_time
+FROM l GROUP BY 1, 2
+"""
+
+PASS_RATE_BY_RUN_SQL = """
+SELECT layer, run_id, max(executed_at) AS run_at, count(*) FILTER (WHERE severity <> 'INFO') AS scored,
+       100.0 * count(*) FILTER (WHERE status = 'PASS' AND severity <> 'INFO')
+         / nullif(count(*) FILTER (WHERE severity <> 'INFO'), 0) AS pass_rate_pct
+FROM check_history GROUP BY 1, 2
+"""
+
+ISSUE_COUNTS_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT dataset, count(*) AS issues FROM l WHERE status IN ('FAIL', 'WARN') GROUP BY 1
+"""
+
+FRESHNESS_SQL = "SELECT layer, max(executed_at) AS latest_check_time FROM check_history GROUP BY 1"
+
+RECONCILIATION_REPORT_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT layer, dataset, check_name, status, fail_count, metric_value
+FROM l WHERE check_type = 'RECONCILIATION' AND contains(check_name, 'clicks')
+"""
+
+EXIT_GATE_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT layer, run_id, dataset, check_name, fail_count, total_count,
+       CAST(round(CAST(CAST(fail_pct AS VARCHAR) AS DECIMAL(38, 18)) * 100, 4) AS DOUBLE) AS fail_rate_pct
+FROM l WHERE status = 'FAIL'
+"""
+
+RESTATE_CHECK_STATUS_SQL = """
+SELECT layer, status,
+       CASE WHEN severity = 'INFO' THEN 'INFO' WHEN fail_count = 0 THEN 'PASS'
+            WHEN fail_pct IS NOT NULL AND fail_pct <= threshold_pct THEN 'WARN' ELSE severity END AS raw_policy,
+       CASE WHEN severity = 'INFO' THEN 'INFO' WHEN fail_count = 0 THEN 'PASS'
+            WHEN coalesce(fail_pct, 0.0) <= threshold_pct THEN 'PASS' ELSE severity END AS clean_policy,
+       count(*) AS rows
+FROM check_history GROUP BY 1, 2, 3, 4
+"""

@@ -4,7 +4,7 @@ import pytest
 
 import support
 from learnmart import jobs
-from learnmart.plans import analytics, clean, mart
+from learnmart.plans import analytics, audits, clean, mart, reports
 
 CASES = {
     "clean_courses": clean.CLEAN_COURSES_SQL,
@@ -42,3 +42,47 @@ def test_query_matches_reference_sql(spark, name, scale):
     actual = support.rows_of_spark(getattr(jobs, name)(spark, folder))
     expected = support.rows_of_duck(support.duck(folder), CASES[name])
     support.assert_same_rows(actual, expected)
+
+
+REPORT_CASES = {
+    "latest_results": reports.LATEST_RESULTS_SQL,
+    "health_by_layer": reports.HEALTH_BY_LAYER_SQL,
+    "status_by_dataset": reports.STATUS_BY_DATASET_SQL,
+    "status_by_check_type": reports.STATUS_BY_CHECK_TYPE_SQL,
+    "open_issues": reports.OPEN_ISSUES_SQL,
+    "measurements": reports.MEASUREMENTS_SQL,
+    "quality_trend": reports.QUALITY_TREND_SQL,
+    "run_summary": reports.RUN_SUMMARY_SQL,
+    "run_findings": reports.RUN_FINDINGS_SQL,
+    "layer_totals": reports.LAYER_TOTALS_SQL,
+    "dashboard_metrics": reports.DASHBOARD_METRICS_SQL,
+    "pass_rate_by_run": reports.PASS_RATE_BY_RUN_SQL,
+    "issue_counts": reports.ISSUE_COUNTS_SQL,
+    "freshness": reports.FRESHNESS_SQL,
+    "reconciliation_report": reports.RECONCILIATION_REPORT_SQL,
+    "exit_gate": reports.EXIT_GATE_SQL,
+    "restate_check_status": reports.RESTATE_CHECK_STATUS_SQL,
+    "domain_violations": audits.DOMAIN_VIOLATIONS_SQL,
+    "format_violations": audits.FORMAT_VIOLATIONS_SQL,
+    "reversed_ranges": audits.REVERSED_RANGES_SQL,
+    "registration_completeness": audits.REGISTRATION_COMPLETENESS_SQL,
+    "weight_sum_violations": audits.WEIGHT_SUM_VIOLATIONS_SQL,
+    "withdrawal_disagreements": audits.WITHDRAWAL_DISAGREEMENTS_SQL,
+    "click_fanout_ratio": audits.CLICK_FANOUT_RATIO_SQL,
+    "duplicate_key_groups": audits.DUPLICATE_KEY_GROUPS_SQL,
+    "raw_orphan_counts": audits.RAW_ORPHAN_COUNTS_SQL,
+    "dataset_not_empty": audits.DATASET_NOT_EMPTY_SQL,
+    "volume_drift": audits.VOLUME_DRIFT_SQL,
+    "probe_check": audits.PROBE_CHECK_SQL,
+    "source_line_counts": audits.SOURCE_LINE_COUNTS_SQL,
+    "raw_column_profile": audits.RAW_COLUMN_PROFILE_SQL,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(REPORT_CASES))
+def test_report_matches_reference_sql(spark, name, scale):
+    folder = support.data_dir(scale)
+    actual = support.rows_of_spark(getattr(jobs, name)(spark, folder))
+    expected = support.rows_of_duck(support.duck(folder), REPORT_CASES[name])
+    support.assert_same_rows(actual, expected)
