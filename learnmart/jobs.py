@@ -334,19 +334,19 @@ def _mart_tables(layers: Layers) -> dict[str, DataFrame]:
 
 
 def fact_key_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.fact_key_resolution(_stored_mart_tables(_refreshed_mart(spark, source_dir)))
+    return audits.fact_key_resolution(_mart_tables(_layers(spark, source_dir)))
 
 
 def mart_key_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.mart_key_tests(_stored_mart_tables(_refreshed_mart(spark, source_dir)))
+    return audits.mart_key_tests(_mart_tables(_layers(spark, source_dir)))
 
 
 def unreferenced_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.unreferenced_dimension_rows(_stored_mart_tables(_refreshed_mart(spark, source_dir)))
+    return audits.unreferenced_dimension_rows(_mart_tables(_layers(spark, source_dir)))
 
 
 def course_conformance_two_paths(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.course_conformance_two_paths(_stored_mart_tables(_refreshed_mart(spark, source_dir)))
+    return audits.course_conformance_two_paths(_mart_tables(_layers(spark, source_dir)))
 
 
 def weight_sum_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -364,16 +364,20 @@ def null_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def click_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = _refreshed_mart(spark, source_dir)
-    return audits.click_total_reconciliation(
-        layers.raw("student_vle"), layers.stored_clean("student_vle"), layers.stored_mart("fact_activity")
-    )
+    layers = _layers(spark, source_dir)
+    return audits.click_total_reconciliation(layers.raw("student_vle"), layers.clean_student_vle, layers.activity_rows)
 
 
 def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = _refreshed_mart(spark, source_dir)
-    clean_tables = {name: layers.stored_clean(name) for name in RAW_TABLES}
-    return audits.row_count_reconciliation(layers.raw_tables(), clean_tables, _stored_mart_tables(layers))
+    layers = _layers(spark, source_dir)
+    marts = {
+        "dim_student_enrollment": layers.dim_student_enrollment,
+        "dim_assessment": layers.dim_assessment,
+        "dim_site": layers.dim_site,
+        "fact_assessment": layers.submission_rows,
+        "fact_activity": layers.activity_rows,
+    }
+    return audits.row_count_reconciliation(layers.raw_tables(), layers.clean_tables(), marts)
 
 
 def volume_drift(spark: SparkSession, source_dir: str) -> DataFrame:

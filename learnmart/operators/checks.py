@@ -340,6 +340,9 @@ def evaluate_block(block: Block) -> DataFrame:
             parts.append(c.evaluate(block.data).select(*_meta(c), "fail_count", "total_count", "metric_value").withColumn(
                 "dataset", F.lit(block.dataset)
             ))
+    if not parts:
+        empty = T.StructType([RESULT_SCHEMA[c] for c in _RAW_COLUMNS if c in RESULT_SCHEMA.fieldNames()])
+        return block.data.sparkSession.createDataFrame([], empty).select(*_RAW_COLUMNS)
     return reduce(lambda a, b: a.unionByName(b), parts).select(*_RAW_COLUMNS)
 
 

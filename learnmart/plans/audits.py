@@ -743,3 +743,167 @@ RAW_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     }.items()
     for c in cols
 )
+
+
+# Reference SQL (DuckDB) for the audits over the clean layer and the mart,
+# composed from the clean and mart SQL.
+def _clean_mart_sql():
+    from learnmart.plans import clean as c
+    from learnmart.plans import mart as m
+
+    return dict(
+        ca=c.CLEAN_ASSESSMENTS_SQL, cv=c.CLEAN_VLE_SQL, ci=c.CLEAN_STUDENT_INFO_SQL,
+        cr=c.CLEAN_STUDENT_REGISTRATION_SQL, cs=c.CLEAN_STUDENT_ASSESSMENT_SQL, cc=c.CLEAN_STUDENT_VLE_SQL,
+        ccourses=c.CLEAN_COURSES_SQL,
+        de=m.DIM_STUDENT_ENROLLMENT_SQL, da=m.DIM_ASSESSMENT_SQL, ds=m.DIM_SITE_SQL,
+        fs=m.FACT_ASSESSMENT_SQL, fa=m.FACT_ACTIVITY_SQL,
+    )
+
+
+_S = _clean_mart_sql()
+
+FLAG_AGREEMENT_SQL = """
+SELECT 'assessments' AS table_name, 'has_missing_due_date' AS flag,
+       count(*) FILTER (WHERE has_missing_due_date <> (due_day_offset IS NULL)) AS disagreements, count(*) AS total
+FROM ({ca})
+UNION ALL SELECT 'vle', 'has_missing_week_boundaries',
+       count(*) FILTER (WHERE has_missing_week_boundaries <> (week_from IS NULL OR week_to IS NULL)), count(*)
+FROM ({cv})
+UNION ALL SELECT 'student_info', 'has_missing_imd_band',
+       count(*) FILTER (WHERE has_missing_imd_band <> (imd_band IS NULL)), count(*) FROM ({ci})
+UNION ALL SELECT 'student_registration', 'completed_course',
+       count(*) FILTER (WHERE completed_course <> (date_unregistration IS NULL)), count(*) FROM ({cr})
+""".format(**_S)
+
+NULL_CONSERVATION_SQL = """
+WITH r AS (
+  SELECT 'assessments' AS t, 'date' AS c, (SELECT count(*) FILTER (WHERE date = '?') FROM assessments) AS s,
+         (SELECT count(*) FILTER (WHERE due_day_offset IS NULL) FROM ({ca})) AS n
+  UNION ALL SELECT 'vle', 'week_from', (SELECT count(*) FILTER (WHERE week_from = '?') FROM vle),
+         (SELECT count(*) FILTER (WHERE week_from IS NULL) FROM ({cv}))
+  UNION ALL SELECT 'vle', 'week_to', (SELECT count(*) FILTER (WHERE week_to = '?') FROM vle),
+         (SELECT count(*) FILTER (WHERE week_to IS NULL) FROM ({cv}))
+  UNION ALL SELECT 'student_info', 'imd_band', (SELECT count(*) FILTER (WHERE imd_band = '?') FROM student_info),
+         (SELECT count(*) FILTER (WHERE imd_band IS NULL) FROM ({ci}))
+  UNION ALL SELECT 'student_registration', 'date_registration',
+         (SELECT count(*) FILTER (WHERE date_registration = '?') FROM student_registration),
+         (SELECT count(*) FILTER (WHERE date_registration IS NULL) FROM ({cr}))
+  UNION ALL SELECT 'student_registration', 'date_unregistration',
+         (SELECT count(*) FILTER (WHERE date_unregistration = '?') FROM student_registration),
+         (SELECT count(*) FILTER (WHERE date_unregistration IS NULL) FROM ({cr}))
+  UNION ALL SELECT 'student_assessment', 'score',
+         (SELECT count(*) FILTER (WHERE score = '?') FROM student_assessment),
+         (SELECT count(*) FILTER (WHERE score IS NULL) FROM ({cs})))
+SELECT t AS table_name, c AS column_name, s AS raw_sentinels, n AS clean_nulls, s = n AS conserved FROM r
+""".format(**_S)
+
+CLICK_TOTAL_RECONCILIATION_SQL = """
+WITH t AS (
+  SELECT (SELECT CAST(sum(CASE WHEN regexp_full_match(trim(sum_click), '[+-]?[0-9]+')
+                          THEN TRY_CAST(trim(sum_click) AS BIGINT) END) AS BIGINT) FROM student_vle) AS raw_total,
+         (SELECT CAST(sum(sum_click) AS BIGINT) FROM ({cc})) AS clean_total,
+         (SELECT CAST(sum(total_clicks) AS BIGINT) FROM ({fa})) AS mart_total)
+SELECT raw_total, clean_total, mart_total,
+       CASE WHEN clean_total IS NOT DISTINCT FROM raw_total THEN 'PASS' ELSE 'FAIL' END AS clean_status,
+       CASE WHEN mart_total IS NOT DISTINCT FROM clean_total AND mart_total IS NOT DISTINCT FROM raw_total
+            THEN 'PASS' ELSE 'FAIL' END AS mart_status
+FROM t
+""".format(**_S)
+
+REFRESH_MART_SQL = """
+SELECT 'dim_student_enrollment' AS table_name, (SELECT count(*) FROM student_info) AS row_count
+UNION ALL SELECT 'dim_assessment', (SELECT count(*) FROM assessments)
+UNION ALL SELECT 'dim_site', (SELECT count(*) FROM vle)
+UNION ALL SELECT 'fact_assessment', (SELECT count(*) FROM student_assessment)
+UNION ALL SELECT 'fact_activity', (SELECT count(*) FROM ({cc}))
+""".format(**_S)
+
+ROW_COUNT_RECONCILIATION_SQL = """
+WITH c AS (
+  SELECT 'courses' AS dataset, (SELECT count(*) FROM courses) AS raw_rows, (SELECT count(*) FROM courses) AS clean_rows,
+         CAST(NULL AS BIGINT) AS mart_rows
+  UNION ALL SELECT 'assessments', (SELECT count(*) FROM assessments), (SELECT count(*) FROM assessments),
+         (SELECT count(*) FROM assessments)
+  UNION ALL SELECT 'vle', (SELECT count(*) FROM vle), (SELECT count(*) FROM vle), (SELECT count(*) FROM vle)
+  UNION ALL SELECT 'student_info', (SELECT count(*) FROM student_info), (SELECT count(*) FROM student_info),
+         (SELECT count(*) FROM student_info)
+  UNION ALL SELECT 'student_registration', (SELECT count(*) FROM student_registration),
+         (SELECT count(*) FROM student_registration), NULL
+  UNION ALL SELECT 'student_assessment', (SELECT count(*) FROM student_assessment),
+         (SELECT count(*) FROM student_assessment), (SELECT count(*) FROM student_assessment)
+  UNION ALL SELECT 'student_vle', (SELECT count(*) FROM student_vle), (SELECT count(*) FROM ({cc})),
+         (SELECT count(*) FROM ({cc})))
+SELECT dataset, raw_rows, clean_rows, mart_rows,
+       CASE WHEN (CASE WHEN dataset = 'student_vle' THEN clean_rows > raw_rows ELSE clean_rows <> raw_rows END)
+              OR (mart_rows IS NOT NULL AND mart_rows <> clean_rows) THEN 'FAIL' ELSE 'PASS' END AS status
+FROM c
+""".format(**_S)
+
+FACT_KEY_RESOLUTION_SQL = """
+WITH e AS ({de}), a AS ({da}), s AS ({ds}), fs AS ({fs}), fa AS ({fa})
+SELECT 'fact_assessment' AS fact, 'student_enrollment_key' AS key_column,
+       count(*) FILTER (WHERE student_enrollment_key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE student_enrollment_key IS NULL OR student_enrollment_key NOT IN
+                        (SELECT student_enrollment_key FROM e WHERE student_enrollment_key IS NOT NULL)) AS unresolved,
+       count(*) AS total FROM fs
+UNION ALL SELECT 'fact_assessment', 'assessment_key', count(*) FILTER (WHERE assessment_key IS NULL),
+       count(*) FILTER (WHERE assessment_key IS NULL OR assessment_key NOT IN
+                        (SELECT assessment_key FROM a WHERE assessment_key IS NOT NULL)), count(*) FROM fs
+UNION ALL SELECT 'fact_activity', 'student_enrollment_key', count(*) FILTER (WHERE student_enrollment_key IS NULL),
+       count(*) FILTER (WHERE student_enrollment_key IS NULL OR student_enrollment_key NOT IN
+                        (SELECT student_enrollment_key FROM e WHERE student_enrollment_key IS NOT NULL)), count(*) FROM fa
+UNION ALL SELECT 'fact_activity', 'site_key', count(*) FILTER (WHERE site_key IS NULL),
+       count(*) FILTER (WHERE site_key IS NULL OR site_key NOT IN (SELECT site_key FROM s WHERE site_key IS NOT NULL)),
+       count(*) FROM fa
+""".format(**_S)
+
+_KEY_TEST_TABLES = {
+    "dim_student_enrollment": "de", "dim_assessment": "da", "dim_site": "ds",
+    "fact_assessment": "fs", "fact_activity": "fa",
+}
+
+MART_KEY_TESTS_SQL = "WITH " + ", ".join(
+    f"{alias} AS ({_S[alias]})" for alias in ("de", "da", "ds", "fs", "fa")
+) + "\n" + "\nUNION ALL\n".join(
+    (
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_null' AS test, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM {_KEY_TEST_TABLES[t]}"
+        if test == "not_null"
+        else f"SELECT '{t}', '{c}', 'unique', CAST(count(*) AS BIGINT) FROM "
+        f"(SELECT {c} FROM {_KEY_TEST_TABLES[t]} WHERE {c} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
+    )
+    for t, c, test in MART_KEY_TESTS
+)
+
+UNREFERENCED_DIMENSION_ROWS_SQL = """
+WITH e AS ({de}), a AS ({da}), s AS ({ds}), fs AS ({fs}), fa AS ({fa})
+SELECT 'dim_student_enrollment' AS dataset,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM fa WHERE fa.student_enrollment_key = e.student_enrollment_key))
+         AS unreferenced,
+       count(*) AS dimension_rows FROM e
+UNION ALL SELECT 'dim_assessment',
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM fs WHERE fs.assessment_key = a.assessment_key)), count(*) FROM a
+UNION ALL SELECT 'dim_site',
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM fa WHERE fa.site_key = s.site_key)), count(*) FROM s
+""".format(**_S)
+
+COURSE_CONFORMANCE_TWO_PATHS_SQL = """
+WITH e AS ({de}), a AS ({da}), s AS ({ds}), fs AS ({fs}), fa AS ({fa})
+SELECT 'fact_assessment' AS dataset,
+       count(*) FILTER (WHERE e.code_module IS DISTINCT FROM a.code_module
+                           OR e.code_presentation IS DISTINCT FROM a.code_presentation) AS mismatches,
+       count(*) AS checked
+FROM fs JOIN e ON fs.student_enrollment_key = e.student_enrollment_key JOIN a ON fs.assessment_key = a.assessment_key
+UNION ALL
+SELECT 'fact_activity',
+       count(*) FILTER (WHERE e.code_module IS DISTINCT FROM s.code_module
+                           OR e.code_presentation IS DISTINCT FROM s.code_presentation),
+       count(*)
+FROM fa JOIN e ON fa.student_enrollment_key = e.student_enrollment_key JOIN s ON fa.site_key = s.site_key
+""".format(**_S)
+
+FREQUENT_SITES_SQL = """
+WITH s AS (SELECT CAST(id_site AS BIGINT) AS id_site, count(*) / (SELECT count(*) FROM student_vle) AS share_estimate
+           FROM student_vle GROUP BY 1)
+SELECT * FROM s WHERE share_estimate >= 0.01
+"""

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from learnmart.plans import analytics, clean, mart
-from learnmart.sources import RAW_TABLES, TableSource, read_table, replace_table
+from learnmart.sources import RAW_TABLES, TableSource, read_table, replace_table, replace_tables
 
 MART_TABLES = ("dim_student_enrollment", "dim_assessment", "dim_site", "fact_assessment", "fact_activity")
 
@@ -150,8 +150,9 @@ class StoredLayers(Layers):
     def refresh_clean(self) -> DataFrame:
         """Write the seven clean tables (assessments before submissions) and return the clean summary."""
         root = self.layer_root("clean")
-        for name in RAW_TABLES:
-            replace_table(self.clean(name), root, name)
+        # Clean assessments feed the submissions' due days, but inside one plan, so
+        # all seven tables can be written side by side.
+        replace_tables({name: self.clean(name) for name in RAW_TABLES}, root)
         stored = {name: read_table(self.spark, root, name) for name in RAW_TABLES}
         return clean.clean_summary(self.raw_tables(), stored)
 
@@ -168,8 +169,7 @@ class StoredLayers(Layers):
             "dim_assessment": mart.dim_assessment(self.stored_clean("assessments")),
             "dim_site": mart.dim_site(self.stored_clean("vle")),
         }
-        for name, df in dims.items():
-            replace_table(df, root, name)
+        replace_tables(dims, root)
         enroll = read_table(self.spark, root, "dim_student_enrollment")
         facts = {
             "fact_assessment": mart.fact_assessment(
@@ -179,8 +179,7 @@ class StoredLayers(Layers):
                 self.stored_clean("student_vle"), enroll, read_table(self.spark, root, "dim_site")
             ),
         }
-        for name, df in facts.items():
-            replace_table(df, root, name)
+        replace_tables(facts, root)
         return analytics.union_all(
             [
                 read_table(self.spark, root, name).groupBy().count().selectExpr(

@@ -7,6 +7,7 @@ from learnmart.sources.tables import (
     read_table,
     replace_scope,
     replace_table,
+    replace_tables,
     table_path,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "read_table",
     "replace_scope",
     "replace_table",
+    "replace_tables",
     "table_path",
 ]

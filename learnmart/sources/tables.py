@@ -8,6 +8,7 @@ block touches, so other runs in a log survive a rerun.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -66,6 +67,17 @@ def replace_scope(df: DataFrame, root: str, name: str, scope: Sequence[str]) ->
     return path
 
 
+def replace_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4) -> None:
+    """Replace several independent tables, submitting their write jobs concurrently.
+
+    Spark schedules jobs from several threads side by side, so small tables do
+    not wait for one another and a large one keeps the cluster busy meanwhile.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        for future in [pool.submit(replace_table, df, root, name) for name, df in tables.items()]:
+            future.result()
+
+
 class TableSource:
     """Reads the raw tables of a warehouse from one folder of Parquet tables."""
 

@@ -96,3 +96,17 @@ def course_week_clicks(spark: SparkSession, path: str) -> DataFrame:
         F.sum("rows").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("students"),
     )
+
+
+# Reference SQL (DuckDB): the final state of the per-course-week stream.
+STREAM_COURSE_WEEK_CLICKS_SQL = """
+WITH t AS (
+  SELECT code_module, code_presentation, id_student,
+         CASE WHEN regexp_full_match(trim(date), '[+-]?[0-9]+') THEN TRY_CAST(trim(date) AS INTEGER) END AS d,
+         CASE WHEN regexp_full_match(trim(sum_click), '[+-]?[0-9]+') THEN TRY_CAST(trim(sum_click) AS INTEGER) END AS c
+  FROM student_vle)
+SELECT code_module, code_presentation,
+       CAST(CASE WHEN d < 0 THEN 0 ELSE floor(d / 7) + 1 END AS BIGINT) AS course_week_number,
+       CAST(sum(c) AS BIGINT) AS clicks, count(*) AS rows, count(DISTINCT id_student) AS students
+FROM t GROUP BY 1, 2, 3
+"""
