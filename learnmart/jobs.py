@@ -19,6 +19,7 @@ from learnmart.plans.layers import MART_TABLES, Layers, StoredLayers
 from learnmart.session import checkpoint, work_dir
 from learnmart.sources import RAW_TABLES, TableSource, read_table, replace_table
 from learnmart.sources import landing
+from learnmart.sources.clustered import read_clustered, write_clustered
 from learnmart.sources.ingest import load_all, load_batch, loaded_totals
 from learnmart.sources.results import read_results, store_results
 from learnmart.streaming import clicks
@@ -472,6 +473,16 @@ def stream_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_stream(spark, _stream_path(source_dir, "landing_lines"), f"{work}/raw", f"{work}/checkpoint")
 
 
+def write_clustered_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the raw click table partitioned by course, the hot course spread over several files."""
+    clicks_raw = TableSource(spark, source_dir).raw("student_vle")
+    path = f"{work_dir(spark, 'clustered')}/student_vle"
+    write_clustered(
+        clicks_raw, path, ["code_module", "code_presentation"], ["id_student", "id_site", "date", "sum_click"]
+    )
+    return read_clustered(spark, path, clicks_raw.schema)
+
+
 # -- streaming aggregates ------------------------------------------------------
 def _click_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
     path = _stream_path(source_dir, "student_vle")

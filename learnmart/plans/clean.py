@@ -142,9 +142,9 @@ def clean_student_vle(clicks: DataFrame) -> DataFrame:
     """Collapse click rows to one row per enrollment, site and day.
 
     The day is parsed before grouping so that ``07`` and ``7`` are one day.
-    About 1.4 raw rows share a daily key, so a map-side partial sum saves
-    little; shuffling once on the enrollment key instead serves both this
-    grouping and the enrollment lookup of the activity fact.
+    The map-side partial sum collapses repeated rows before the shuffle, and
+    the shuffle hashes all five keys, so a hot enrollment or site, or a large
+    group of copied rows, is spread over many tasks.
     """
     keys = ["id_student", "code_module", "code_presentation", "id_site", "date"]
     typed = clicks.select(
@@ -155,9 +155,7 @@ def clean_student_vle(clicks: DataFrame) -> DataFrame:
         to_int("date").alias("date"),
         to_int("sum_click").alias("sum_click"),
     )
-    # Hash on the enrollment key first: the daily grouping is satisfied by it, and the
-    # enrollment lookup that follows in the mart reuses the same partitioning.
-    grouped = typed.repartition("id_student", "code_module", "code_presentation").groupBy(*keys).agg(
+    grouped = typed.groupBy(*keys).agg(
         F.sum("sum_click").alias("_clicks"), (F.count(F.lit(1)) > 1).alias("_merged")
     )
     return grouped.select(
