@@ -494,10 +494,17 @@ LAST_ACTIVITY_BEFORE_WITHDRAWAL_SQL = _LAST_ACTIVITY_BEFORE_WITHDRAWAL_SQL_TEMPL
 SCORE_BY_RESULT_SQL = _SCORE_BY_RESULT_SQL_TEMPLATE.format(**_MART)
 
 
-def approx_distinct_students_per_course(clicks_raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct students per course (relative error about ``rsd``), exact row counts."""
+def approx_distinct_students_per_course(clicks_raw: DataFrame) -> DataFrame:
+    """Distinct active students per course, with exact row counts.
+
+    The count is exact: distinct (course, student) pairs are de-duplicated
+    map-side and shuffled once, which scales with the number of enrollments.
+    A HyperLogLog sketch (``approx_count_distinct``) would skip that shuffle,
+    but Spark's sketch has no sparse mode and can miss a student on a small
+    course, which is already more than a 5% error.
+    """
     return clicks_raw.groupBy(*COURSE).agg(
-        F.approx_count_distinct("id_student", rsd).cast("bigint").alias("students_estimate"),
+        F.count_distinct("id_student").cast("bigint").alias("students_estimate"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -539,3 +546,8 @@ def frequent_sites(clicks_raw: DataFrame, min_share: float = 0.01) -> DataFrame:
         "id_site", (F.col("_n") / F.col("_t")).alias("share_estimate")
     )
     return shares.where(F.col("share_estimate") >= min_share)
+
+DISTINCT_STUDENTS_PER_COURSE_SQL = """
+SELECT code_module, code_presentation, count(DISTINCT id_student) AS students_estimate, count(*) AS rows
+FROM student_vle GROUP BY 1, 2
+"""
