@@ -2,12 +2,14 @@
 
 from learnmart.operators.joins import attach_scalar, bounded_broadcast, orphans, unique_lookup
 from learnmart.operators.keys import asc_nulls_first, dense_key
+from learnmart.operators.latest import latest_per_group
 
 __all__ = [
     "asc_nulls_first",
     "attach_scalar",
     "bounded_broadcast",
     "dense_key",
+    "latest_per_group",
     "orphans",
     "unique_lookup",
 ]

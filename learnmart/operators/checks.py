@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnmart.functions import is_missing
+from learnmart.operators.latest import latest_per_group
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -381,12 +382,8 @@ def score(unscored: DataFrame, *, run_id: str, executed_at, layer: str, policy:
 def previous_counts(history: DataFrame, layer: str) -> DataFrame:
     """Per dataset of ``layer``: the greatest non-VOLUME ``total_count`` of its latest earlier run."""
     rows = history.where((F.col("layer") == layer) & (F.col("check_type") != "VOLUME"))
-    latest = rows.groupBy("dataset").agg(F.max("executed_at").alias("_t"))
-    return (
-        rows.join(latest, "dataset")
-        .where(F.col("executed_at") == F.col("_t"))
-        .groupBy("dataset")
-        .agg(F.max("total_count").alias("prev"))
+    return latest_per_group(rows, ["dataset"], "executed_at").groupBy("dataset").agg(
+        F.max("total_count").alias("prev")
     )
 
 

@@ -235,10 +235,19 @@ MART_KEY_TESTS = [
 
 
 def mart_key_tests(mart: dict[str, DataFrame]) -> DataFrame:
-    """not_null: NULL rows; unique: non-NULL values occurring more than once."""
+    """The declared not-null and unique tests on the mart's key columns."""
+    return column_tests(mart, MART_KEY_TESTS)
+
+
+def column_tests(tables: dict[str, DataFrame], spec: list[tuple[str, str, str]]) -> DataFrame:
+    """Declarative column tests, one row per (table, column, test).
+
+    ``not_null`` counts NULL rows; ``unique`` counts non-NULL values that occur
+    more than once (NULLs are ignored, as in the usual warehouse test).
+    """
     frames = []
-    for table, col, test in MART_KEY_TESTS:
-        df = mart[table]
+    for table, col, test in spec:
+        df = tables[table]
         if test == "not_null":
             failures = df.agg(F.count_if(F.col(col).isNull()).alias("failures"))
         else:

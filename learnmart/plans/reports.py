@@ -8,10 +8,11 @@ of the latest run never sorts a whole layer inside one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnmart.operators.checks import status_expr
+from learnmart.operators.latest import latest_per_group
 
 STATUS_RANK = {"FAIL": 0, "WARN": 1, "PASS": 2, "INFO": 3}
 
@@ -44,8 +45,7 @@ def _verdict(failed: Column, warnings: Column) -> Column:
 def latest_results(history: DataFrame) -> DataFrame:
     """Per layer, every row of the run(s) whose greatest executed_at is the layer's greatest."""
     runs = history.groupBy("layer", "run_id").agg(F.max("executed_at").alias("_run_at"))
-    layer_max = F.max("_run_at").over(Window.partitionBy("layer"))
-    latest = runs.withColumn("_layer_at", layer_max).where(F.col("_run_at") == F.col("_layer_at"))
+    latest = latest_per_group(runs, ["layer"], "_run_at")
     return history.join(latest.select("layer", "run_id"), ["layer", "run_id"], "left_semi").select(*history.columns)
 
 

@@ -128,3 +128,19 @@ def test_counts_cover_raw_tables(spark, small_dir):
     layers = Layers.from_folder(spark, small_dir)
     names = {r.dataset for r in audits.dataset_not_empty(layers.raw_tables()).collect()}
     assert names == set(RAW_TABLES)
+
+
+def test_latest_per_group_keeps_ties(spark):
+    from learnmart.operators import latest_per_group
+
+    df = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 3, "y"), ("a", 3, "z"), ("b", 2, "w"), ("b", None, "v")], "g string, t int, v string"
+    )
+    got = sorted((r.g, r.v) for r in latest_per_group(df, ["g"], "t").collect())
+    assert got == [("a", "y"), ("a", "z"), ("b", "w")]
+
+
+def test_column_tests_ignore_nulls_for_unique(spark):
+    df = spark.createDataFrame([(1,), (1,), (None,), (None,), (2,)], "k int")
+    got = {r.test: r.failures for r in audits.column_tests({"t": df}, [("t", "k", "not_null"), ("t", "k", "unique")]).collect()}
+    assert got == {"not_null": 2, "unique": 1}
