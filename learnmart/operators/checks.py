@@ -290,17 +290,6 @@ class Block:
     rows: DataFrame | None = None
 
 
-def _meta(check: Check) -> list[Column]:
-    return [
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.check_type).alias("check_type"),
-        F.lit(check.severity).alias("severity"),
-        F.lit(float(check.threshold)).alias("threshold_pct"),
-        F.lit(check.owner).alias("owner"),
-        F.lit(check.details).alias("details"),
-    ]
-
-
 _RAW_COLUMNS = [
     "dataset",
     "check_name",
@@ -314,37 +303,82 @@ _RAW_COLUMNS = [
     "metric_value",
 ]
 
+_META_SCHEMA = T.StructType(
+    [
+        T.StructField("_cid", T.IntegerType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("check_name", T.StringType()),
+        T.StructField("check_type", T.StringType()),
+        T.StructField("severity", T.StringType()),
+        T.StructField("threshold_pct", T.DoubleType()),
+        T.StructField("owner", T.StringType()),
+        T.StructField("details", T.StringType()),
+    ]
+)
+
 
-def evaluate_block(block: Block) -> DataFrame:
-    """Unscored result rows of one dataset: row-level checks fused into one aggregate."""
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union by name, folded as a balanced tree so each step analyses a small plan."""
+    frames = list(frames)
+    while len(frames) > 1:
+        frames = [
+            frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames) else frames[i]
+            for i in range(0, len(frames), 2)
+        ]
+    return frames[0]
+
+
+def _measurements(block: Block, ids: Sequence[int]) -> list[DataFrame]:
+    """(check id, fail_count, total_count, metric_value) rows for the checks of a block."""
     parts: list[DataFrame] = []
-    fused = [c for c in block.checks if c.row_level]
+    fused = [(cid, c) for cid, c in zip(ids, block.checks) if c.row_level]
     if fused:
         aggs = [F.count(F.lit(1)).alias("_total")]
-        for i, c in enumerate(fused):
+        for cid, c in fused:
             fail = F.count_if(c.failing) if c.failing is not None else F.lit(0).cast("bigint")
-            aggs.append(fail.alias(f"_f{i}"))
-            aggs.append((c.metric if c.metric is not None else F.lit(None)).cast("double").alias(f"_m{i}"))
+            aggs.append(fail.alias(f"_f{cid}"))
+            if c.metric is not None:
+                aggs.append(c.metric.cast("double").alias(f"_m{cid}"))
         wide = block.data.agg(*aggs)
         structs = [
             F.struct(
-                *_meta(c),
-                F.col(f"_f{i}").cast("bigint").alias("fail_count"),
+                F.lit(cid).alias("_cid"),
+                F.col(f"_f{cid}").cast("bigint").alias("fail_count"),
                 F.col("_total").cast("bigint").alias("total_count"),
-                F.col(f"_m{i}").alias("metric_value"),
+                (F.col(f"_m{cid}") if c.metric is not None else F.lit(None).cast("double")).alias("metric_value"),
             )
-            for i, c in enumerate(fused)
+            for cid, c in fused
         ]
-        parts.append(wide.select(F.inline(F.array(*structs))).withColumn("dataset", F.lit(block.dataset)))
-    for c in block.checks:
+        parts.append(wide.select(F.inline(F.array(*structs))))
+    for cid, c in zip(ids, block.checks):
         if not c.row_level:
-            parts.append(c.evaluate(block.data).select(*_meta(c), "fail_count", "total_count", "metric_value").withColumn(
-                "dataset", F.lit(block.dataset)
-            ))
+            parts.append(
+                c.evaluate(block.data).select(F.lit(cid).alias("_cid"), "fail_count", "total_count", "metric_value")
+            )
+    return parts
+
+
+def _evaluate(blocks: Sequence[Block]) -> DataFrame:
+    """Unscored result rows of every block; check metadata is joined once by check id."""
+    spark = blocks[0].data.sparkSession
+    meta, parts, next_id = [], [], 0
+    for block in blocks:
+        ids = list(range(next_id, next_id + len(block.checks)))
+        next_id += len(block.checks)
+        for cid, c in zip(ids, block.checks):
+            meta.append((cid, block.dataset, c.name, c.check_type, c.severity, float(c.threshold), c.owner, c.details))
+        parts.extend(_measurements(block, ids))
     if not parts:
-        empty = T.StructType([RESULT_SCHEMA[c] for c in _RAW_COLUMNS if c in RESULT_SCHEMA.fieldNames()])
-        return block.data.sparkSession.createDataFrame([], empty).select(*_RAW_COLUMNS)
-    return reduce(lambda a, b: a.unionByName(b), parts).select(*_RAW_COLUMNS)
+        empty = T.StructType([f for f in RESULT_SCHEMA.fields if f.name in _RAW_COLUMNS])
+        return spark.createDataFrame([], empty).select(*_RAW_COLUMNS)
+    # One metadata row per declared check: the broadcast is bounded by the suite's size.
+    metadata = F.broadcast(spark.createDataFrame(meta, _META_SCHEMA))
+    return union_all(parts).join(metadata, "_cid").select(*_RAW_COLUMNS)
+
+
+def evaluate_block(block: Block) -> DataFrame:
+    """Unscored result rows of one dataset: row-level checks fused into one aggregate."""
+    return _evaluate([block])
 
 
 def status_expr(policy: str = "raw") -> Column:
@@ -440,9 +474,8 @@ def run_suite(
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Evaluate every block, add not-empty and volume rows per dataset, and score."""
-    unscored = reduce(lambda a, b: a.unionByName(b), [evaluate_block(b) for b in blocks])
-    counts = reduce(
-        lambda a, b: a.unionByName(b),
+    unscored = _evaluate(blocks)
+    counts = union_all(
         [
             (b.rows if b.rows is not None else b.data).agg(F.count(F.lit(1)).alias("n")).select(
                 F.lit(b.dataset).alias("dataset"), "n"

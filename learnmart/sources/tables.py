@@ -84,6 +84,10 @@ class TableSource:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """The table as a DataFrame; its file listing and schema are read once per source."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
