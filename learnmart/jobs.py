@@ -429,11 +429,11 @@ AUDIT_COLUMNS = [
 def ingest_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every landed file once into raw tables and return the batch's audit rows.
 
-    The gate (``ingest_gate``) is what stops a pipeline on a FAIL row; the audit
-    itself is always recorded.
+    The rows are returned for inspection; ``load_batch`` with its default gate
+    raises instead when a file FAILs, which is how the pipeline stops.
     """
     raw_root = work_dir(spark, "raw")
-    return load_batch(_landing_lines(spark, source_dir), raw_root).select(*AUDIT_COLUMNS)
+    return load_batch(_landing_lines(spark, source_dir), raw_root, gate=False).select(*AUDIT_COLUMNS)
 
 
 def ingest_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -459,7 +459,7 @@ def ingest_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame
     """Stop a load midway, resume it, run it again; report files and rows per dataset."""
     lines = _landing_lines(spark, source_dir)
     raw_root = work_dir(spark, "raw")
-    load_batch(lines, raw_root, max_files=2, commit=False)  # interrupted before its commit record
+    load_batch(lines, raw_root, max_files=2, commit=False, gate=False)  # interrupted before its commit record
     load_all(lines, raw_root, batch_files=2, max_batches=1)  # stopped after one committed batch
     load_all(lines, raw_root, batch_files=4)  # resumed to the end
     load_all(lines, raw_root)  # a rerun adds nothing

@@ -279,6 +279,70 @@ def reconcile_sum(
     return Check(name, "RECONCILIATION", evaluate=run, **kw)
 
 
+def group_total(name: str, keys: Sequence[str], totals: dict[str, Column], violation: Column, **kw) -> Check:
+    """Groups whose aggregated ``totals`` meet ``violation``; the total is the number of groups."""
+
+    def run(df: DataFrame) -> DataFrame:
+        groups = df.groupBy(*keys).agg(*[expr.alias(alias) for alias, expr in totals.items()])
+        return _one_row(groups, F.count_if(violation), F.count(F.lit(1)))
+
+    return Check(name, kw.pop("check_type", "CONSISTENCY"), evaluate=run, **kw)
+
+
+def cross_table(
+    name: str, other: DataFrame, keys: Sequence[str], violation: Column, *, how: str = "left", **kw
+) -> Check:
+    """Rows where two tables disagree on one fact, joined on ``keys`` (``other`` is de-duplicated)."""
+    keys = list(keys)
+
+    def run(df: DataFrame) -> DataFrame:
+        side = other.dropDuplicates(keys)
+        return _one_row(df.join(side, keys, how), F.count_if(F.coalesce(violation, F.lit(False))), F.count(F.lit(1)))
+
+    return Check(name, kw.pop("check_type", "CONSISTENCY"), evaluate=run, **kw)
+
+
+def two_paths(
+    name: str, first: DataFrame, first_key: str, second: DataFrame, second_key: str, attrs: Sequence[str], **kw
+) -> Check:
+    """Fact rows reaching two dimensions whose ``attrs`` differ; only rows resolving both keys count."""
+
+    def run(df: DataFrame) -> DataFrame:
+        a = first.select(first_key, *[F.col(c).alias(f"_a_{c}") for c in attrs])
+        b = second.select(second_key, *[F.col(c).alias(f"_b_{c}") for c in attrs])
+        j = df.select(first_key, second_key).join(a, first_key).join(b, second_key)
+        differs = reduce(lambda x, y: x | y, [~F.col(f"_a_{c}").eqNullSafe(F.col(f"_b_{c}")) for c in attrs])
+        return _one_row(j, F.count_if(differs), F.count(F.lit(1)))
+
+    return Check(name, kw.pop("check_type", "CONSISTENCY"), evaluate=run, **kw)
+
+
+def unreferenced(name: str, fact: DataFrame, key: str, **kw) -> Check:
+    """Measures dimension rows whose ``key`` no fact row points to (metric), out of all rows."""
+
+    def run(df: DataFrame) -> DataFrame:
+        used = fact.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_used", F.lit(True))
+        j = df.select(key).join(used, key, "left")
+        return _one_row(j, F.lit(0), F.count(F.lit(1)), F.count_if(F.col("_used").isNull()))
+
+    kw.setdefault("severity", "INFO")
+    return Check(name, kw.pop("check_type", "MEASURE"), evaluate=run, **kw)
+
+
+def table_exists(name: str, table: str, present: set[str], **kw) -> Check:
+    """Fails (1 of 1) when ``table`` is not among the ``present`` table names."""
+    missing = 0 if table in present else 1
+
+    def run(df: DataFrame) -> DataFrame:
+        return df.sparkSession.range(1).select(
+            F.lit(missing).cast("bigint").alias("fail_count"),
+            F.lit(1).cast("bigint").alias("total_count"),
+            F.lit(None).cast("double").alias("metric_value"),
+        )
+
+    return Check(name, kw.pop("check_type", "REFERENTIAL"), evaluate=run, **kw)
+
+
 # -- evaluation ---------------------------------------------------------------------
 @dataclass(frozen=True)
 class Block:

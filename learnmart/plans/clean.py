@@ -7,11 +7,11 @@ Columns carry a ``comment`` in their metadata, which Parquet keeps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnmart.functions import any_sentinel, is_sentinel, recode, sentinel_to_null, to_double, to_int, to_long
-from learnmart.operators import unique_lookup
+from learnmart.operators import collapse_duplicates, flag_group_total, unique_lookup
 
 WITHDRAWN = "Withdrawn"
 
@@ -51,9 +51,8 @@ def clean_assessments(assessments: DataFrame) -> DataFrame:
         to_double("weight").alias("weight"),
         is_sentinel("date").alias("has_missing_due_date"),
     )
-    total = F.sum("weight").over(Window.partitionBy(*keys))
-    any_null_key = F.col(keys[0]).isNull() | F.col(keys[1]).isNull() | F.col(keys[2]).isNull()
-    invalid = F.when(any_null_key, F.lit(False)).otherwise(F.coalesce(F.abs(total - 100) > 0.01, F.lit(False)))
+    typed = flag_group_total(typed, keys, "weight", 100.0, 0.01, "_invalid")
+    invalid = F.col("_invalid")
     return typed.select(
         _c(F.col("id_assessment"), "id_assessment", "assessment id"),
         _c(F.col("code_module"), "code_module", "module code"),
@@ -155,9 +154,7 @@ def clean_student_vle(clicks: DataFrame) -> DataFrame:
         to_int("date").alias("date"),
         to_int("sum_click").alias("sum_click"),
     )
-    grouped = typed.groupBy(*keys).agg(
-        F.sum("sum_click").alias("_clicks"), (F.count(F.lit(1)) > 1).alias("_merged")
-    )
+    grouped = collapse_duplicates(typed, keys, ["sum_click"], "_merged").withColumnRenamed("sum_click", "_clicks")
     return grouped.select(
         _c(F.col("id_student"), "id_student", "student id"),
         _c(F.col("code_module"), "code_module", "module code"),

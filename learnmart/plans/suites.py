@@ -49,32 +49,6 @@ def raw_blocks(raw: dict[str, DataFrame]) -> list[Block]:
     courses, assessments, vle = raw["courses"], raw["assessments"], raw["vle"]
     info, reg, subs, clicks = raw["student_info"], raw["student_registration"], raw["student_assessment"], raw["student_vle"]
 
-    def weight_sums(df: DataFrame) -> DataFrame:
-        w = to_double("weight")
-        t = F.col("assessment_type")
-        groups = df.groupBy(*COURSE).agg(
-            F.coalesce(F.sum(F.when(t.isin("TMA", "CMA"), w)), F.lit(0.0)).alias("cont"),
-            F.coalesce(F.sum(F.when(t == "Exam", w)), F.lit(0.0)).alias("exam"),
-        )
-        bad = (F.col("cont") != 100) | (F.col("exam") != 100)
-        return groups.agg(
-            F.count_if(bad).cast("bigint").alias("fail_count"),
-            F.count(F.lit(1)).cast("bigint").alias("total_count"),
-            F.lit(None).cast("double").alias("metric_value"),
-        )
-
-    def withdrawal_agreement(df: DataFrame) -> DataFrame:
-        r = reg.select(*ENROLLMENT, "date_unregistration").dropDuplicates(ENROLLMENT)
-        j = df.select(*ENROLLMENT, "final_result").join(r, ENROLLMENT, "left")
-        day = F.col("date_unregistration")
-        present = day.isNotNull() & ~F.trim(day).isin("", "?")
-        withdrawn = F.coalesce(F.col("final_result") == "Withdrawn", F.lit(False))
-        return j.agg(
-            F.count_if(withdrawn != present).cast("bigint").alias("fail_count"),
-            F.count(F.lit(1)).cast("bigint").alias("total_count"),
-            F.lit(None).cast("double").alias("metric_value"),
-        )
-
     length = _int("module_presentation_length")
     weight = to_double("weight")
     score = to_double("score")
@@ -92,7 +66,16 @@ def raw_blocks(raw: dict[str, DataFrame]) -> list[Block]:
             ck.in_range("range_weight_0_100", weight, 0, 100, null_fails=True),
             ck.parses("format_date_numeric", ["date"]),
             ck.rule("missing_date_only_on_exams", is_missing("date") & (F.col("assessment_type") != "Exam")),
-            ck.dataset_check("weight_sums_per_presentation", "CONSISTENCY", weight_sums, severity="WARN"),
+            ck.group_total(
+                "weight_sums_per_presentation",
+                COURSE,
+                {
+                    "cont": F.coalesce(F.sum(F.when(F.col("assessment_type").isin("TMA", "CMA"), weight)), F.lit(0.0)),
+                    "exam": F.coalesce(F.sum(F.when(F.col("assessment_type") == "Exam", weight)), F.lit(0.0)),
+                },
+                (F.col("cont") != 100) | (F.col("exam") != 100),
+                severity="WARN",
+            ),
             ck.measure("measure_missing_due_date", F.count_if(is_missing("date"))),
         ]),
         Block("vle", vle, [
@@ -161,8 +144,13 @@ def raw_blocks(raw: dict[str, DataFrame]) -> list[Block]:
             ck.foreign_key("fk_to_student_info", info, ENROLLMENT),
         ]),
         Block("cross_table", info, [
-            ck.dataset_check(
-                "withdrawal_flag_agrees_with_date", "CONSISTENCY", withdrawal_agreement, severity="WARN",
+            ck.cross_table(
+                "withdrawal_flag_agrees_with_date",
+                reg.select(*ENROLLMENT, "date_unregistration"),
+                ENROLLMENT,
+                F.coalesce(F.col("final_result") == "Withdrawn", F.lit(False))
+                != (F.col("date_unregistration").isNotNull() & ~F.trim(F.col("date_unregistration")).isin("", "?")),
+                severity="WARN",
                 threshold=0.01,
             ),
             ck.foreign_key("enrollment_keys_match_registration", reg, ENROLLMENT),
@@ -188,19 +176,6 @@ def clean_blocks(clean: dict[str, DataFrame], raw: dict[str, DataFrame]) -> list
             "fail_count", "total_count", F.lit(None).cast("double").alias("metric_value")
         )
 
-    def withdrawal_agreement(df: DataFrame) -> DataFrame:
-        j = df.select(*ENROLLMENT, "final_result").join(
-            reg.select(*ENROLLMENT, "completed_course").dropDuplicates(ENROLLMENT), ENROLLMENT
-        )
-        withdrawn = F.col("final_result") == "Withdrawn"
-        completed = F.col("completed_course")
-        bad = (withdrawn & completed) | (~withdrawn & ~completed)
-        return j.agg(
-            F.count_if(bad).cast("bigint").alias("fail_count"),
-            F.count(F.lit(1)).cast("bigint").alias("total_count"),
-            F.lit(None).cast("double").alias("metric_value"),
-        )
-
     blocks = [
         Block("courses", courses, [
             ck.unique("unique_module_presentation", COURSE),
@@ -289,7 +264,14 @@ def clean_blocks(clean: dict[str, DataFrame], raw: dict[str, DataFrame]) -> list
     )
     blocks.append(
         Block("cross_table", info, [
-            ck.dataset_check("withdrawal_flag_agrees_with_date", "CONSISTENCY", withdrawal_agreement, severity="WARN"),
+            ck.cross_table(
+                "withdrawal_flag_agrees_with_date",
+                reg.select(*ENROLLMENT, "completed_course"),
+                ENROLLMENT,
+                (F.col("final_result") == "Withdrawn") == F.col("completed_course"),
+                how="inner",
+                severity="WARN",
+            ),
         ])
     )
     return blocks
@@ -305,47 +287,6 @@ def mart_blocks(
     enroll, assess, site = mart["dim_student_enrollment"], mart["dim_assessment"], mart["dim_site"]
     fa, fact = mart["fact_assessment"], mart["fact_activity"]
 
-    def unreferenced(fact_df: DataFrame, key: str) -> ck.Evaluator:
-        def run(df: DataFrame) -> DataFrame:
-            used = fact_df.select(key).where(F.col(key).isNotNull()).distinct()
-            n = df.select(key).join(used, key, "left_anti").agg(F.count(F.lit(1)).alias("m"))
-            return n.select(
-                F.lit(0).cast("bigint").alias("fail_count"),
-                F.lit(0).cast("bigint").alias("total_count"),
-                F.col("m").cast("double").alias("metric_value"),
-            ).drop("total_count").crossJoin(df.agg(F.count(F.lit(1)).cast("bigint").alias("total_count"))).select(
-                "fail_count", "total_count", "metric_value"
-            )
-
-        return run
-
-    def two_paths(dim_other: DataFrame, other_key: str) -> ck.Evaluator:
-        def run(df: DataFrame) -> DataFrame:
-            e = enroll.select("student_enrollment_key", F.col("code_module").alias("_em"),
-                              F.col("code_presentation").alias("_ep"))
-            o = dim_other.select(other_key, F.col("code_module").alias("_om"), F.col("code_presentation").alias("_op"))
-            j = df.select("student_enrollment_key", other_key).join(e, "student_enrollment_key").join(o, other_key)
-            bad = ~F.col("_em").eqNullSafe(F.col("_om")) | ~F.col("_ep").eqNullSafe(F.col("_op"))
-            return j.agg(
-                F.count_if(bad).cast("bigint").alias("fail_count"),
-                F.count(F.lit(1)).cast("bigint").alias("total_count"),
-                F.lit(None).cast("double").alias("metric_value"),
-            )
-
-        return run
-
-    def table_exists(name: str) -> ck.Evaluator:
-        present = name in tables
-
-        def run(df: DataFrame) -> DataFrame:
-            return df.sparkSession.range(1).select(
-                F.lit(0 if present else 1).cast("bigint").alias("fail_count"),
-                F.lit(1).cast("bigint").alias("total_count"),
-                F.lit(None).cast("double").alias("metric_value"),
-            )
-
-        return run
-
     def resolves(dim: DataFrame, key: str, name: str) -> ck.Check:
         # A NULL key counts as unresolved.
         return ck.foreign_key(name, dim, [key])
@@ -365,8 +306,7 @@ def mart_blocks(
             ck.in_domain("domain_final_result", "final_result", FINAL_RESULTS),
             ck.in_domain("domain_imd_band_format", "imd_band", IMD_BANDS, severity="WARN"),
             ck.measure("measure_distinct_students", F.count_distinct("id_student")),
-            ck.dataset_check("measure_enrollments_with_zero_activity", "MEASURE",
-                             unreferenced(fact, "student_enrollment_key"), severity="INFO"),
+            ck.unreferenced("measure_enrollments_with_zero_activity", fact, "student_enrollment_key"),
         ]),
         Block("dim_assessment", assess, [
             ck.unique("unique_surrogate_key", ["assessment_key"]),
@@ -374,8 +314,7 @@ def mart_blocks(
             ck.not_null("not_null_keys", ["assessment_key", "id_assessment", *COURSE]),
             ck.reconcile_count("rowcount_matches_clean", clean["assessments"], "delta"),
             ck.in_domain("domain_assessment_type", "assessment_type", ASSESSMENT_TYPES),
-            ck.dataset_check("measure_assessments_with_no_submissions", "MEASURE",
-                             unreferenced(fa, "assessment_key"), severity="INFO"),
+            ck.unreferenced("measure_assessments_with_no_submissions", fa, "assessment_key"),
         ]),
         Block("dim_site", site, [
             ck.unique("unique_surrogate_key", ["site_key"]),
@@ -383,8 +322,7 @@ def mart_blocks(
             ck.not_null("not_null_keys", ["site_key", "id_site"]),
             ck.reconcile_count("rowcount_matches_clean", clean["vle"], "delta"),
             ck.in_domain("domain_activity_type", "activity_type", ACTIVITY_TYPES, severity="WARN"),
-            ck.dataset_check("measure_sites_with_no_activity", "MEASURE", unreferenced(fact, "site_key"),
-                             severity="INFO"),
+            ck.unreferenced("measure_sites_with_no_activity", fact, "site_key"),
         ]),
         Block("fact_assessment", fa, [
             ck.unique("unique_surrogate_key", ["fact_assessment_key"]),
@@ -398,8 +336,8 @@ def mart_blocks(
                              F.round(F.col("score"), 2), metric="self"),
             ck.measure("measure_banked_scores", F.count_if(F.col("is_banked") == 1)),
             ck.measure("measure_null_scores", F.count_if(F.col("score").isNull())),
-            ck.dataset_check("conformance_module_agrees_both_paths", "CONSISTENCY",
-                             two_paths(assess, "assessment_key")),
+            ck.two_paths("conformance_module_agrees_both_paths", enroll, "student_enrollment_key", assess,
+                         "assessment_key", COURSE),
         ]),
         Block("fact_activity", fact, [
             ck.unique("unique_surrogate_key", ["fact_activity_key"]),
@@ -413,7 +351,8 @@ def mart_blocks(
                         lo_inclusive=False),
             ck.reconcile_sum("reconcile_clicks_vs_clean", F.col("total_clicks"), clean["student_vle"],
                              F.col("sum_click"), mode="delta", metric="self"),
-            ck.dataset_check("conformance_module_agrees_both_paths", "CONSISTENCY", two_paths(site, "site_key")),
+            ck.two_paths("conformance_module_agrees_both_paths", enroll, "student_enrollment_key", site, "site_key",
+                         COURSE),
         ]),
         Block("cross_layer", fact, [
             ck.reconcile_sum("clicks_raw_to_mart", F.col("total_clicks"), raw["student_vle"], raw_clicks,
@@ -423,6 +362,6 @@ def mart_blocks(
             layer_count("assessments_raw_to_mart", assess, raw["assessments"]),
             layer_count("sites_raw_to_mart", site, raw["vle"]),
             ck.measure("measure_activity_day_range", F.min("activity_date")),
-            ck.dataset_check("dim_course_exists", "REFERENTIAL", table_exists("dim_course"), severity="WARN"),
+            ck.table_exists("dim_course_exists", "dim_course", tables, severity="WARN"),
         ]),
     ]

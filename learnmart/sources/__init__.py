@@ -4,6 +4,8 @@ from learnmart.sources.tables import (
     RAW_TABLES,
     TableSource,
     append_table,
+    conform,
+    drop_lineage,
     read_table,
     replace_scope,
     replace_table,
@@ -15,6 +17,8 @@ __all__ = [
     "RAW_TABLES",
     "TableSource",
     "append_table",
+    "conform",
+    "drop_lineage",
     "read_table",
     "replace_scope",
     "replace_table",

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The seven raw datasets of the warehouse, in load order.
@@ -67,6 +68,21 @@ def replace_scope(df: DataFrame, root: str, name: str, scope: Sequence[str]) ->
     return path
 
 
+def conform(df: DataFrame, columns: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Select ``(name, type, comment)`` columns with explicit try-casts and column comments.
+
+    A value that does not fit its type becomes NULL instead of failing the load.
+    """
+    return df.select(
+        *[F.col(name).try_cast(dtype).alias(name, metadata={"comment": comment}) for name, dtype, comment in columns]
+    )
+
+
+def drop_lineage(df: DataFrame) -> DataFrame:
+    """Drop the ``_``-prefixed lineage and bookkeeping columns of a raw table."""
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
+
+
 def replace_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4) -> None:
     """Replace several independent tables, submitting their write jobs concurrently.
 

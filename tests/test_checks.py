@@ -144,3 +144,34 @@ def test_column_tests_ignore_nulls_for_unique(spark):
     df = spark.createDataFrame([(1,), (1,), (None,), (None,), (2,)], "k int")
     got = {r.test: r.failures for r in audits.column_tests({"t": df}, [("t", "k", "not_null"), ("t", "k", "unique")]).collect()}
     assert got == {"not_null": 2, "unique": 1}
+
+
+def test_generic_dataset_checks(spark):
+    facts = spark.createDataFrame([(1, 10), (2, 20), (None, 10)], "a_key bigint, b_key bigint")
+    dim_a = spark.createDataFrame([(1, "X"), (2, "Y"), (3, "Z")], "a_key bigint, course string")
+    dim_b = spark.createDataFrame([(10, "X"), (20, "Q")], "b_key bigint, course string")
+    checks = [
+        ck.two_paths("paths", dim_a, "a_key", dim_b, "b_key", ["course"]),
+        ck.unreferenced("unused", facts, "a_key"),
+        ck.table_exists("exists", "dim_c", {"dim_a"}),
+        ck.group_total("totals", ["course"], {"n": F.count(F.lit(1))}, F.col("n") > 1),
+        ck.cross_table("cross", dim_b.withColumn("other", F.col("b_key")), ["course"], F.col("other").isNull()),
+    ]
+    got = _one(spark, ck.Block("t", facts, checks[:1]))["paths"]
+    assert (got.fail_count, got.total_count) == (1, 2)
+    unused = _one(spark, ck.Block("t", dim_a, checks[1:2]))["unused"]
+    assert (unused.metric_value, unused.status) == (1.0, "INFO")
+    assert _one(spark, ck.Block("t", dim_a, checks[2:3]))["exists"].fail_count == 1
+    assert _one(spark, ck.Block("t", dim_b, checks[3:4]))["totals"].fail_count == 0
+    cross = _one(spark, ck.Block("t", dim_a, checks[4:]))["cross"]
+    assert (cross.fail_count, cross.total_count) == (2, 3)
+
+
+def test_collapse_and_group_flags(spark):
+    from learnmart.operators import collapse_duplicates, flag_group_total
+
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 5), (None, 1)], "k string, v int")
+    got = {r.k: (r.v, r.merged) for r in collapse_duplicates(df, ["k"], ["v"], "merged").collect()}
+    assert got == {"a": (3, True), "b": (5, False), None: (1, False)}
+    flagged = {(r.k, r.v): r.off for r in flag_group_total(df, ["k"], "v", 3.0, 0.01, "off").collect()}
+    assert flagged == {("a", 1): False, ("a", 2): False, ("b", 5): True, (None, 1): False}
