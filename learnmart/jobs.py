@@ -43,34 +43,42 @@ def _refreshed_mart(spark: SparkSession, source_dir: str) -> StoredLayers:
 
 # -- clean layer ---------------------------------------------------------------
 def clean_courses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Courses with the length typed and the presentation split into year and season."""
     return _layers(spark, source_dir).clean_courses
 
 
 def clean_assessments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed assessments: missing due day as NULL, flags for the gap and for weight totals that miss 100."""
     return _layers(spark, source_dir).clean_assessments
 
 
 def clean_student_assessment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed submissions with NULL for missing scores and a flag for submissions after the due day."""
     return _layers(spark, source_dir).clean_student_assessment
 
 
 def clean_student_info(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standardised demographics, repaired bands and results aligned with unregistration, each repair flagged."""
     return _layers(spark, source_dir).clean_student_info
 
 
 def clean_student_registration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed registration days, enrollment duration, and a mark for enrollments never unregistered."""
     return _layers(spark, source_dir).clean_student_registration
 
 
 def clean_student_vle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw click rows collapsed to one row per enrollment, site and day, merged rows flagged."""
     return _layers(spark, source_dir).clean_student_vle
 
 
 def clean_vle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Online resources with typed week ranges and a flag for a missing boundary."""
     return _layers(spark, source_dir).clean_vle
 
 
 def clean_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw and clean row counts per table with the number of quality-flagged clean rows."""
     return _layers(spark, source_dir).clean_summary()
 
 
@@ -81,26 +89,32 @@ def refresh_clean_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- mart layer ----------------------------------------------------------------
 def dim_student_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enrollment dimension under a dense key ordered by student and course."""
     return _layers(spark, source_dir).dim_student_enrollment
 
 
 def dim_assessment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The assessment dimension under a dense key ordered by assessment id."""
     return _layers(spark, source_dir).dim_assessment
 
 
 def dim_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The online-resource dimension under a dense key ordered by site id."""
     return _layers(spark, source_dir).dim_site
 
 
 def dim_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The course dimension under a dense key ordered by module and presentation."""
     return _layers(spark, source_dir).dim_course
 
 
 def fact_assessment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The submission fact: each clean submission resolved to assessment and enrollment keys."""
     return _layers(spark, source_dir).fact_assessment
 
 
 def fact_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily activity fact: each collapsed click row resolved to enrollment and site keys."""
     return _layers(spark, source_dir).fact_activity
 
 
@@ -129,44 +143,53 @@ def activity_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def activity_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each activity type's share of its course's clicks."""
     layers = _layers(spark, source_dir)
     return analytics.activity_type_share(layers.activity_rows, layers.dim_student_enrollment, layers.dim_site)
 
 
 def weekly_active_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct active students and clicks per course and course week."""
     layers = _layers(spark, source_dir)
     return analytics.weekly_active_students(layers.activity_rows, layers.dim_student_enrollment)
 
 
 def withdrawal_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Withdrawal counts, rates and mean unregistration day per value of each demographic attribute."""
     return analytics.withdrawal_patterns(_layers(spark, source_dir).dim_student_enrollment)
 
 
 def assessment_failure_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of scores below the pass mark per module and assessment type."""
     layers = _layers(spark, source_dir)
     return analytics.assessment_failure_rates(layers.clean_student_assessment, layers.clean_assessments)
 
 
 def engagement_score_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per course, the correlation between total clicks and weighted assessment score."""
     return analytics.engagement_score_correlation(_layers(spark, source_dir).engagement_performance)
 
 
 def late_submission_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per assessment: submissions, late submissions, late rate and mean days late."""
     layers = _layers(spark, source_dir)
     return analytics.late_submission_rates(layers.clean_assessments, layers.clean_student_assessment)
 
 
 def last_activity_before_withdrawal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For withdrawn enrollments, when online activity stopped relative to unregistration."""
     layers = _layers(spark, source_dir)
     return analytics.last_activity_before_withdrawal(layers.dim_student_enrollment, layers.activity_rows)
 
 
 def score_by_result(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean score and banked share per final result and assessment type."""
     layers = _layers(spark, source_dir)
     return analytics.score_by_result(layers.submission_rows, layers.dim_student_enrollment, layers.dim_assessment)
 
 
 def top_sites_by_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 online resources with the most raw clicks, with course and activity type."""
     layers = _layers(spark, source_dir)
     return analytics.top_sites_by_clicks(layers.raw("student_vle"), layers.raw("vle"))
 
@@ -227,62 +250,77 @@ def _history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per layer, every result row of its most recent check run (tied runs kept)."""
     return reports.latest_results(_history(spark, source_dir))
 
 
 def health_by_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per layer's latest run: status counts, pass rate, verdict and last check time."""
     return reports.health_by_layer(reports.latest_results(_history(spark, source_dir)))
 
 
 def status_by_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed, warned and passed checks per layer and dataset in the latest runs."""
     return reports.status_by_dataset(reports.latest_results(_history(spark, source_dir)))
 
 
 def status_by_check_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed and warned checks per check type in the latest runs."""
     return reports.status_by_check_type(reports.latest_results(_history(spark, source_dir)))
 
 
 def open_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failing and warning checks of the latest runs, worst first, rates as percentages."""
     return reports.open_issues(reports.latest_results(_history(spark, source_dir)))
 
 
 def measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recorded measurements and reconciliation figures of the latest runs."""
     return reports.measurements(reports.latest_results(_history(spark, source_dir)))
 
 
 def quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every stored run: start time, scored checks, pass rate, warnings and failures."""
     return reports.quality_trend(_history(spark, source_dir))
 
 
 def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status counts, measurement count, pass rate and verdict of every stored run."""
     return reports.run_summary(_history(spark, source_dir))
 
 
 def run_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures, warnings and measurements of the most recent run, worst first."""
     return reports.run_findings(_history(spark, source_dir))
 
 
 def layer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks run, passed, warned, failed and last run time per layer (latest runs)."""
     return reports.layer_totals(reports.latest_results(_history(spark, source_dir)))
 
 
 def dashboard_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monitoring dashboard's eight named measures per layer and dataset."""
     return reports.dashboard_metrics(reports.latest_results(_history(spark, source_dir)))
 
 
 def pass_rate_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's pass rate (severity INFO excluded) for every stored run."""
     return reports.pass_rate_by_run(_history(spark, source_dir))
 
 
 def issue_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open issues (failures and warnings) per dataset in the latest runs."""
     return reports.issue_counts(reports.latest_results(_history(spark, source_dir)))
 
 
 def freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each layer was last checked."""
     return reports.freshness(_history(spark, source_dir))
 
 
 def reconciliation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The click-total reconciliation results of each layer's latest run."""
     return reports.reconciliation_report(reports.latest_results(_history(spark, source_dir)))
 
 
@@ -292,6 +330,7 @@ def exit_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def restate_check_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored status recomputed under both scoring policies, tallied against the stored one."""
     return reports.restate_check_status(_history(spark, source_dir))
 
 
@@ -311,22 +350,27 @@ def store_check_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- audits --------------------------------------------------------------------
 def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw categorical values outside their accepted sets, per table and column."""
     return audits.domain_violations(_layers(spark, source_dir).raw_tables())
 
 
 def format_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw numeric text that is present but unparseable or out of range, per column."""
     return audits.format_violations(_layers(spark, source_dir).raw_tables())
 
 
 def reversed_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose start exceeds their end: site week ranges and registration periods."""
     return audits.reversed_ranges(_layers(spark, source_dir).raw_tables())
 
 
 def registration_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing registration days scored against their tolerances."""
     return audits.registration_completeness(_layers(spark, source_dir).raw_tables())
 
 
 def flag_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean quality flags that disagree with the columns they describe."""
     return audits.flag_agreement(_layers(spark, source_dir).clean_tables())
 
 
@@ -335,41 +379,50 @@ def _mart_tables(layers: Layers) -> dict[str, DataFrame]:
 
 
 def fact_key_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact foreign keys that are NULL or point at no dimension row."""
     return audits.fact_key_resolution(_mart_tables(_layers(spark, source_dir)))
 
 
 def mart_key_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The declared not-null and unique tests on mart key columns."""
     return audits.mart_key_tests(_mart_tables(_layers(spark, source_dir)))
 
 
 def unreferenced_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension rows no fact points to: inactive enrollments, unsubmitted assessments, unused sites."""
     return audits.unreferenced_dimension_rows(_mart_tables(_layers(spark, source_dir)))
 
 
 def course_conformance_two_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose course differs between the two dimensions they reference."""
     return audits.course_conformance_two_paths(_mart_tables(_layers(spark, source_dir)))
 
 
 def weight_sum_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Courses whose continuous-assessment or exam weights do not add up to 100."""
     return audits.weight_sum_violations(_layers(spark, source_dir).raw("assessments"))
 
 
 def withdrawal_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw enrollments whose final result and unregistration day disagree about withdrawal."""
     layers = _layers(spark, source_dir)
     return audits.withdrawal_disagreements(layers.raw("student_info"), layers.raw("student_registration"))
 
 
 def null_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every raw missing-value marker became exactly one clean NULL, per column."""
     layers = _layers(spark, source_dir)
     return audits.null_conservation(layers.raw_tables(), layers.clean_tables())
 
 
 def click_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total clicks in raw, clean and mart with PASS/FAIL comparisons."""
     layers = _layers(spark, source_dir)
     return audits.click_total_reconciliation(layers.raw("student_vle"), layers.clean_student_vle, layers.activity_rows)
 
 
 def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of each dataset across raw, clean and mart, with a status."""
     layers = _layers(spark, source_dir)
     marts = {
         "dim_student_enrollment": layers.dim_student_enrollment,
@@ -382,31 +435,38 @@ def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def volume_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw table's row count against the previous raw check run, warning above 10% change."""
     layers = _layers(spark, source_dir)
     return audits.volume_drift(layers.raw_tables(), layers.raw("check_history"))
 
 
 def dataset_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """FAIL for any raw table without rows, since other checks pass vacuously on it."""
     return audits.dataset_not_empty(_layers(spark, source_dir).raw_tables())
 
 
 def probe_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Proof that the course-length check fires: known-bad probe rows add exactly three failures."""
     return audits.probe_check(_layers(spark, source_dir).raw("courses"))
 
 
 def duplicate_key_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw table: grain keys, keys occurring more than once, and surplus rows."""
     return audits.duplicate_key_groups(_layers(spark, source_dir).raw_tables())
 
 
 def raw_orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows whose references find no parent row."""
     return audits.raw_orphan_counts(_layers(spark, source_dir).raw_tables())
 
 
 def click_fanout_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw click rows per daily key, with PASS inside the accepted 1.0-2.0 band."""
     return audits.click_fanout_ratio(_layers(spark, source_dir).raw("student_vle"))
 
 
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw column: rows, NULLs, sentinels, distinct values and numeric range."""
     return audits.raw_column_profile(_layers(spark, source_dir).raw_tables())
 
 
@@ -443,6 +503,7 @@ def ingest_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_line_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Physical, data and empty lines and the longest line per landed file."""
     return landing.source_line_counts(_landing_lines(spark, source_dir))
 
 
@@ -510,24 +571,29 @@ def stream_course_week_clicks(spark: SparkSession, source_dir: str) -> DataFrame
 
 # -- approximate statistics, models and the gated pipeline -----------------------
 def approx_distinct_students_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct active students and click rows per course."""
     return analytics.approx_distinct_students_per_course(_layers(spark, source_dir).raw("student_vle"))
 
 
 def approx_click_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile clicks per click row for each activity type."""
     layers = _layers(spark, source_dir)
     return analytics.approx_click_quantiles(layers.raw("student_vle"), layers.raw("vle"))
 
 
 def frequent_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Online resources holding at least 1% of all click rows, with their shares."""
     return analytics.frequent_sites(_layers(spark, source_dir).raw("student_vle"))
 
 
 def engagement_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrollments grouped into engagement profiles by k-means over weekly click patterns."""
     layers = _layers(spark, source_dir)
     return models.engagement_clusters(layers.activity_rows, layers.dim_student_enrollment)
 
 
 def withdrawal_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Withdrawal risk for odd student ids from a model trained on even ones, using days 0-28 only."""
     layers = _layers(spark, source_dir)
     feats = models.early_features(
         layers.clean_student_info,
