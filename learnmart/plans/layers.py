@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from learnmart.plans import analytics, clean, mart
-from learnmart.sources import RAW_TABLES, TableSource, read_table, replace_table, replace_tables
+from learnmart.sources import RAW_TABLES, TableSource, build_and_write, read_table, replace_table, replace_tables
 
 MART_TABLES = ("dim_student_enrollment", "dim_assessment", "dim_site", "fact_assessment", "fact_activity")
 
@@ -160,26 +160,35 @@ class StoredLayers(Layers):
         return read_table(self.spark, self.layer_root("clean"), name)
 
     def refresh_mart(self) -> DataFrame:
-        """Write the five mart tables, dimensions first, and return their row counts."""
+        """Write the five mart tables, dimensions first, and return their row counts.
+
+        The three dimensions are built and written side by side, then the two
+        facts; each build runs its own Spark jobs (key assignment, write).
+        """
         root = self.layer_root("mart")
-        info = self.stored_clean("student_info")
-        reg = self.stored_clean("student_registration")
-        dims = {
-            "dim_student_enrollment": mart.dim_student_enrollment(info, reg),
-            "dim_assessment": mart.dim_assessment(self.stored_clean("assessments")),
-            "dim_site": mart.dim_site(self.stored_clean("vle")),
-        }
-        replace_tables(dims, root)
+        clean_table = self.stored_clean
+        build_and_write(
+            {
+                "dim_student_enrollment": lambda: mart.dim_student_enrollment(
+                    clean_table("student_info"), clean_table("student_registration")
+                ),
+                "dim_assessment": lambda: mart.dim_assessment(clean_table("assessments")),
+                "dim_site": lambda: mart.dim_site(clean_table("vle")),
+            },
+            root,
+        )
         enroll = read_table(self.spark, root, "dim_student_enrollment")
-        facts = {
-            "fact_assessment": mart.fact_assessment(
-                self.stored_clean("student_assessment"), read_table(self.spark, root, "dim_assessment"), enroll
-            ),
-            "fact_activity": mart.fact_activity(
-                self.stored_clean("student_vle"), enroll, read_table(self.spark, root, "dim_site")
-            ),
-        }
-        replace_tables(facts, root)
+        build_and_write(
+            {
+                "fact_assessment": lambda: mart.fact_assessment(
+                    clean_table("student_assessment"), read_table(self.spark, root, "dim_assessment"), enroll
+                ),
+                "fact_activity": lambda: mart.fact_activity(
+                    clean_table("student_vle"), enroll, read_table(self.spark, root, "dim_site")
+                ),
+            },
+            root,
+        )
         return analytics.union_all(
             [
                 read_table(self.spark, root, name).groupBy().count().selectExpr(

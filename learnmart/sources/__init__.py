@@ -4,6 +4,7 @@ from learnmart.sources.tables import (
     RAW_TABLES,
     TableSource,
     append_table,
+    build_and_write,
     conform,
     drop_lineage,
     read_table,
@@ -17,6 +18,7 @@ __all__ = [
     "RAW_TABLES",
     "TableSource",
     "append_table",
+    "build_and_write",
     "conform",
     "drop_lineage",
     "read_table",

@@ -7,7 +7,7 @@ block touches, so other runs in a log survive a rerun.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +94,21 @@ def replace_tables(tables: dict[str, DataFrame], root: str, parallelism: int = 4
             future.result()
 
 
+def build_and_write(builders: dict[str, Callable[[], DataFrame]], root: str, parallelism: int = 4) -> None:
+    """Build and replace several independent tables side by side, one thread per table.
+
+    Use this when building a table runs jobs of its own (key assignment,
+    size checks), so those jobs overlap as well as the writes.
+    """
+
+    def run(name: str) -> None:
+        replace_table(builders[name](), root, name)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(builders)))) as pool:
+        for future in [pool.submit(run, name) for name in builders]:
+            future.result()
+
+
 class TableSource:
     """Reads the raw tables of a warehouse from one folder of Parquet tables."""
 
