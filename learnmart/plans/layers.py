@@ -8,6 +8,7 @@ dimension and fact rows rather than recomputing the pipeline.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,28 +102,44 @@ class Layers:
 
     @cached_property
     def fact_assessment(self) -> DataFrame:
+        self.prepare("dim_assessment", "dim_student_enrollment")
         return mart.fact_assessment(self.clean_student_assessment, self.dim_assessment, self.dim_student_enrollment)
 
     @cached_property
     def fact_activity(self) -> DataFrame:
+        self.prepare("dim_student_enrollment", "dim_site")
         return mart.fact_activity(self.clean_student_vle, self.dim_student_enrollment, self.dim_site)
 
     @cached_property
     def activity_rows(self) -> DataFrame:
         """Resolved activity facts without their surrogate key (all that analytics read)."""
+        self.prepare("dim_student_enrollment", "dim_site")
         return mart.resolve_activity(self.clean_student_vle, self.dim_student_enrollment, self.dim_site)
 
     @cached_property
     def submission_rows(self) -> DataFrame:
         """Resolved submission facts without their surrogate key."""
+        self.prepare("dim_assessment", "dim_student_enrollment")
         return mart.resolve_submissions(self.clean_student_assessment, self.dim_assessment, self.dim_student_enrollment)
 
     def mart(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def prepare(self, *names: str) -> None:
+        """Build the named layers side by side (each build runs its own jobs, e.g. key assignment)."""
+        pending = [n for n in names if n not in self.__dict__]
+        if len(pending) < 2:
+            for n in pending:
+                getattr(self, n)
+            return
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            for future in [pool.submit(getattr, self, n) for n in pending]:
+                future.result()
+
     # -- analytics ---------------------------------------------------------
     @cached_property
     def engagement_performance(self) -> DataFrame:
+        self.prepare("dim_student_enrollment", "dim_assessment", "dim_site")
         return analytics.engagement_performance(
             self.dim_student_enrollment, self.dim_assessment, self.activity_rows, self.submission_rows
         )
