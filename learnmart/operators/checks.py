@@ -190,16 +190,19 @@ def foreign_key(
     pkeys = list(parent_keys or keys)
 
     def run(df: DataFrame) -> DataFrame:
-        child = df.select(*keys)
-        if distinct:
-            child = child.distinct()
+        # Child rows are first reduced to (key, rows) with a map-side partial count, so
+        # only distinct keys reach the anti-join's shuffle however many rows share one.
+        child = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        weight = F.lit(1) if distinct else F.col("_rows")
         par = parent.select(*[F.col(p).alias(k) for p, k in zip(pkeys, keys)]).where(
             reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
         ).distinct()
-        missing = child.join(par, keys, "left_anti").agg(F.count(F.lit(1)).alias("fail_count"))
-        total = child.agg(F.count(F.lit(1)).alias("total_count"))
+        missing = child.join(par, keys, "left_anti").agg(F.coalesce(F.sum(weight), F.lit(0)).alias("fail_count"))
+        total = child.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("total_count"))
         return missing.crossJoin(total).select(
-            "fail_count", "total_count", F.lit(None).cast("double").alias("metric_value")
+            F.col("fail_count").cast("bigint"),
+            F.col("total_count").cast("bigint"),
+            F.lit(None).cast("double").alias("metric_value"),
         )
 
     return Check(name, kw.pop("check_type", "REFERENTIAL"), evaluate=run, **kw)

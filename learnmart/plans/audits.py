@@ -488,12 +488,12 @@ def duplicate_key_groups(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def _orphan_count(name: str, child: DataFrame, parent: DataFrame, keys: list[str], distinct: bool = False) -> DataFrame:
-    c = child.select(*keys)
-    if distinct:
-        c = c.distinct()
+    # Distinct child keys with their row counts: only keys are shuffled to the anti-join.
+    c = child.groupBy(*keys).agg(_count_all().alias("_rows"))
+    weight = F.lit(1) if distinct else F.col("_rows")
     p = parent.select(*keys).where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])).distinct()
-    missing = c.join(p, keys, "left_anti").agg(_count_all().alias("fail_count"))
-    total = c.agg(_count_all().alias("total_count"))
+    missing = c.join(p, keys, "left_anti").agg(F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("fail_count"))
+    total = c.agg(F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("total_count"))
     return missing.crossJoin(total).select(F.lit(name).alias("check_name"), "fail_count", "total_count")
 
 
