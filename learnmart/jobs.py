@@ -142,6 +142,11 @@ def activity_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_analytics(spark, "activity_over_time", _layers(spark, source_dir).activity_over_time)
 
 
+def course_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per course: enrollments, active share, clicks, pass and withdrawal rates and mean weighted score."""
+    return analytics.course_summary(_layers(spark, source_dir).engagement_performance)
+
+
 def activity_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each activity type's share of its course's clicks."""
     layers = _layers(spark, source_dir)

@@ -551,3 +551,45 @@ DISTINCT_STUDENTS_PER_COURSE_SQL = """
 SELECT code_module, code_presentation, count(DISTINCT id_student) AS students_estimate, count(*) AS rows
 FROM student_vle GROUP BY 1, 2
 """
+
+
+def course_summary(engagement: DataFrame) -> DataFrame:
+    """Per course: enrollments, share active online, clicks, pass and withdrawal rates, mean score.
+
+    Built on the engagement table (one row per enrollment), so it is one
+    grouped aggregate with a partial (map-side) phase; the hot course is
+    summed across tasks before the shuffle.
+    """
+    result = F.col("final_result")
+    out = engagement.groupBy(*COURSE).agg(
+        F.count(F.lit(1)).alias("enrollments"),
+        F.count_if(F.col("active_days") > 0).alias("active_enrollments"),
+        F.sum("total_clicks").cast("bigint").alias("total_clicks"),
+        F.count_if(result.isin("Pass", "Distinction")).alias("_passed"),
+        F.count_if(result == "Withdrawn").alias("_withdrawn"),
+        F.avg("avg_score_weighted").alias("mean_weighted_score"),
+    )
+    n = F.col("enrollments").cast("double")
+    return out.select(
+        *COURSE,
+        "enrollments",
+        "active_enrollments",
+        "total_clicks",
+        (F.col("total_clicks") / n).alias("clicks_per_enrollment"),
+        (F.col("_passed") / n).alias("pass_rate"),
+        (F.col("_withdrawn") / n).alias("withdrawal_rate"),
+        "mean_weighted_score",
+    )
+
+
+COURSE_SUMMARY_SQL = f"""
+WITH ep AS ({ENGAGEMENT_PERFORMANCE_SQL})
+SELECT code_module, code_presentation, count(*) AS enrollments,
+       count(*) FILTER (WHERE active_days > 0) AS active_enrollments,
+       CAST(sum(total_clicks) AS BIGINT) AS total_clicks,
+       sum(total_clicks) / count(*) AS clicks_per_enrollment,
+       count(*) FILTER (WHERE final_result IN ('Pass', 'Distinction')) / count(*) AS pass_rate,
+       count(*) FILTER (WHERE final_result = 'Withdrawn') / count(*) AS withdrawal_rate,
+       avg(avg_score_weighted) AS mean_weighted_score
+FROM ep GROUP BY 1, 2
+"""

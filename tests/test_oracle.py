@@ -26,6 +26,7 @@ CASES = {
     "engagement_performance": analytics.ENGAGEMENT_PERFORMANCE_SQL,
     "activity_over_time": analytics.ACTIVITY_OVER_TIME_SQL,
     "activity_type_share": analytics.ACTIVITY_TYPE_SHARE_SQL,
+    "course_summary": analytics.COURSE_SUMMARY_SQL,
     "weekly_active_students": analytics.WEEKLY_ACTIVE_STUDENTS_SQL,
     "withdrawal_patterns": analytics.WITHDRAWAL_PATTERNS_SQL,
     "assessment_failure_rates": analytics.ASSESSMENT_FAILURE_RATES_SQL,
