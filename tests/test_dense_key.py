@@ -25,3 +25,13 @@ def test_dense_key_on_empty_and_single_rows(spark):
     assert dense_key(empty, asc_nulls_first("k"), "key").count() == 0
     one = spark.createDataFrame([(5,)], "k bigint")
     assert [r.key for r in dense_key(one, asc_nulls_first("k"), "key").collect()] == [1]
+
+
+def test_dense_key_is_stable_over_shuffled_input(spark):
+    # Input whose partition order comes from a shuffle: keys must depend on values only.
+    df = spark.range(2000).select((F.col("id") % 97).alias("k"), F.col("id").alias("tie")).repartition(9, "tie")
+    keyed = dense_key(df, asc_nulls_first("k", "tie"), "key")
+    first = {(r.k, r.tie): r.key for r in keyed.collect()}
+    again = {(r.k, r.tie): r.key for r in keyed.collect()}
+    rebuilt = {(r.k, r.tie): r.key for r in dense_key(df, asc_nulls_first("k", "tie"), "key").collect()}
+    assert first == again == rebuilt
