@@ -18,5 +18,10 @@ def latest_per_group(df: DataFrame, group: Sequence[str], ts: str) -> DataFrame:
     """Rows whose ``ts`` equals the greatest ``ts`` of their group (all tied rows are kept)."""
     group = list(group)
     newest = df.groupBy(*group).agg(F.max(ts).alias("_newest"))
-    out = df.join(newest, group) if group else df.crossJoin(newest)
-    return out.where(F.col(ts) == F.col("_newest")).select(*df.columns)
+    if not group:
+        return df.crossJoin(newest).where(F.col(ts) == F.col("_newest")).select(*df.columns)
+    # NULL group keys form a group too, so they are matched null-safely.
+    renamed = newest.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], "_newest")
+    cond = [df[g].eqNullSafe(renamed[f"_g{i}"]) for i, g in enumerate(group)]
+    out = df.join(renamed, cond)
+    return out.where(F.col(ts) == F.col("_newest")).select(*[df[c] for c in df.columns])

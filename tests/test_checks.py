@@ -175,3 +175,10 @@ def test_collapse_and_group_flags(spark):
     assert got == {"a": (3, True), "b": (5, False), None: (1, False)}
     flagged = {(r.k, r.v): r.off for r in flag_group_total(df, ["k"], "v", 3.0, 0.01, "off").collect()}
     assert flagged == {("a", 1): False, ("a", 2): False, ("b", 5): True, (None, 1): False}
+
+
+def test_latest_per_group_keeps_null_groups(spark):
+    from learnmart.operators import latest_per_group
+
+    df = spark.createDataFrame([(None, 1, "a"), (None, 2, "b"), ("x", 5, "c")], "g string, t int, v string")
+    assert sorted(r.v for r in latest_per_group(df, ["g"], "t").collect()) == ["b", "c"]
