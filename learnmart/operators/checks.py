@@ -346,6 +346,27 @@ def table_exists(name: str, table: str, present: set[str], **kw) -> Check:
     return Check(name, kw.pop("check_type", "REFERENTIAL"), evaluate=run, **kw)
 
 
+def probe(check: Check, df: DataFrame, bad_rows: DataFrame) -> DataFrame:
+    """Prove a row-level check fires: its failures on ``df`` and on ``df`` plus known-bad rows.
+
+    Returns one row: ``fail_before``, ``fail_after`` and ``fired`` (every probe row failed).
+    """
+    if check.failing is None:
+        raise ValueError(f"check {check.name} has no row predicate to probe")
+    before = df.agg(F.count_if(check.failing).alias("fail_before"))
+    after = df.unionByName(bad_rows).agg(F.count_if(check.failing).alias("fail_after"))
+    probes = bad_rows.agg(F.count(F.lit(1)).alias("_probes"))
+    return (
+        before.crossJoin(after)
+        .crossJoin(probes)
+        .select(
+            "fail_before",
+            "fail_after",
+            ((F.col("fail_after") - F.col("fail_before")) == F.col("_probes")).alias("fired"),
+        )
+    )
+
+
 # -- evaluation ---------------------------------------------------------------------
 @dataclass(frozen=True)
 class Block:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnmart.functions import is_missing, to_double, to_int
+from learnmart.operators import checks as ck
 from learnmart.operators.checks import status_expr
 from learnmart.plans.suites import (
     ACTIVITY_TYPES,
@@ -440,8 +441,9 @@ def volume_drift(raw: dict[str, DataFrame], history: DataFrame, layer: str = "ra
 def probe_check(courses_raw: DataFrame) -> DataFrame:
     """Prove the course-length check fires: add three known-bad copies of the first row."""
     length = to_int("module_presentation_length")
-    bad = length.isNull() | (length <= 0)
+    check = ck.in_range("range_length_positive", length, 0, None, null_fails=True, lo_inclusive=False)
     first = courses_raw.limit(1)
+    # Probe values: zero, the missing-value marker and text that is not a number.
     probes = [("ZZ1", "0"), ("ZZ2", "?"), ("ZZ3", "abc")]
     probe_rows = _union(
         [
@@ -449,11 +451,7 @@ def probe_check(courses_raw: DataFrame) -> DataFrame:
             for m, v in probes
         ]
     )
-    before = courses_raw.agg(F.count_if(bad).alias("fail_before"))
-    after = courses_raw.unionByName(probe_rows).agg(F.count_if(bad).alias("fail_after"))
-    return before.crossJoin(after).select(
-        "fail_before", "fail_after", ((F.col("fail_after") - F.col("fail_before")) == 3).alias("fired")
-    )
+    return ck.probe(check, courses_raw, probe_rows)
 
 
 # Declared grain of each raw table.

@@ -182,3 +182,10 @@ def test_latest_per_group_keeps_null_groups(spark):
 
     df = spark.createDataFrame([(None, 1, "a"), (None, 2, "b"), ("x", 5, "c")], "g string, t int, v string")
     assert sorted(r.v for r in latest_per_group(df, ["g"], "t").collect()) == ["b", "c"]
+
+
+def test_probe_on_any_row_check(spark):
+    good = spark.createDataFrame([("a", "M"), ("b", "F")], "id string, g string")
+    bad = spark.createDataFrame([("x", "X"), ("y", "?")], "id string, g string")
+    r = ck.probe(ck.in_domain("domain_gender", "g", ["M", "F"]), good, bad).first()
+    assert (r.fail_before, r.fail_after, r.fired) == (0, 2, True)
