@@ -4,8 +4,9 @@
 Instead the rows are range-partitioned on the full sort key (Spark samples the
 key, so a hot leading value is split by the tie-breaking columns), sorted
 inside each partition and tagged with their position. The tagged rows are
-checkpointed so that retries and the second pass see identical partitions; a
-per-partition row count (one row per partition, so its size is bounded by the
+written once as Parquet in the shared checkpoint folder, so retries and the
+second pass see identical partitions; a per-partition row count (reading only
+the tag column; one row per partition, so its size is bounded by the
 partition count) then gives each partition its offset.
 """
 
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnmart.session import checkpoint
+from learnmart.session import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the record number in its lower 33 bits
 
@@ -37,7 +38,7 @@ def dense_key(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame
         .sortWithinPartitions(*order_by)
         .withColumn("_dk_id", F.monotonically_increasing_id())
     )
-    tagged = checkpoint(tagged)
+    tagged = materialize(tagged, "dense-key")
     part = F.shiftright(F.col("_dk_id"), _POSITION_BITS)
     position = F.col("_dk_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = tagged.groupBy(part.alias("_dk_part")).agg(F.count(F.lit(1)).alias("_dk_rows"))

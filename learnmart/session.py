@@ -42,3 +42,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()``, but the copy is columnar and compressed,
+    so later passes that need a few columns read only those.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
