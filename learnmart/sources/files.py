@@ -41,6 +41,7 @@ def _csv_options(reader):
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", RESCUED)
         .option("enforceSchema", False)
+        .option("recursiveFileLookup", True)
     )
 
 
@@ -74,5 +75,5 @@ def ingest_csv_once(
 
 def count_source_lines(spark: SparkSession, path: str) -> DataFrame:
     """Physical lines per file minus its header line (a blank line counts as a line)."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("source_path"))
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(F.col("_metadata.file_path").alias("source_path"))
     return lines.groupBy("source_path").agg((F.count(F.lit(1)) - 1).alias("source_data_lines"))

@@ -61,3 +61,24 @@ def test_clustered_clicks_job_returns_the_table(spark, small_dir):
     raw = spark.read.parquet(os.path.join(small_dir, "student_vle.parquet"))
     assert out.columns == raw.columns
     assert out.exceptAll(raw).count() == 0 and raw.exceptAll(out).count() == 0
+
+
+def test_landing_line_table_from_files(spark, tmp_path):
+    from learnmart.sources.landing import read_landing_files
+
+    src = str(tmp_path / "landing" / "studentVle" / "drop_1")
+    _write(src, "a.csv", [HEADER, "AAA,2020J,1,2,7,3", "", "AAA,2020J,1,2,8,3"])
+    rows = sorted(read_landing_files(spark, str(tmp_path / "landing")).collect(), key=lambda r: r.line_number)
+    assert [r.line_number for r in rows] == [1, 2, 3, 4]
+    assert [r.line for r in rows] == [HEADER, "AAA,2020J,1,2,7,3", "", "AAA,2020J,1,2,8,3"]
+    assert rows[0].file_path.endswith("landing/studentVle/drop_1/a.csv") and rows[0].modified_at is not None
+
+
+def test_conform_and_drop_lineage(spark):
+    from learnmart.sources import conform, drop_lineage
+
+    df = spark.createDataFrame([("7", "x", "f.csv")], "n string, s string, _source_file string")
+    typed = conform(drop_lineage(df), [("n", "int", "a number"), ("s", "int", "not a number")])
+    assert typed.columns == ["n", "s"]
+    assert tuple(typed.first()) == (7, None)
+    assert typed.schema["n"].metadata["comment"] == "a number"
