@@ -82,3 +82,21 @@ def test_conform_and_drop_lineage(spark):
     assert typed.columns == ["n", "s"]
     assert tuple(typed.first()) == (7, None)
     assert typed.schema["n"].metadata["comment"] == "a number"
+
+
+def test_landing_files_load_once_into_raw(spark, tmp_path):
+    from learnmart.sources.ingest import load_batch, loaded_totals, read_raw
+    from learnmart.sources.landing import read_landing_files
+
+    landing_root = str(tmp_path / "landing")
+    _write(f"{landing_root}/studentVle/drop_1", "a.csv", [HEADER, "AAA,2020J,1,2,7,3", '"AAA",2020J,1,2,8,3,9'])
+    raw_root = str(tmp_path / "raw")
+    audit = load_batch(read_landing_files(spark, landing_root), raw_root).first()
+    assert (audit.dataset, audit.rows_loaded, audit.rows_rescued, audit.status) == ("studentVle", 2, 1, "WARN")
+    _write(f"{landing_root}/studentVle/drop_2", "b.csv", [HEADER, "BBB,2020J,1,2,1,1"])
+    load_batch(read_landing_files(spark, landing_root), raw_root)
+    load_batch(read_landing_files(spark, landing_root), raw_root)  # nothing new
+    rows = read_raw(spark, raw_root, "student_vle")
+    assert rows.count() == 3
+    assert {r.code_module for r in rows.collect()} == {"AAA", "BBB"}
+    assert loaded_totals(spark, raw_root).first().files == 2
