@@ -167,11 +167,10 @@ def unique_non_null(name: str, col: str, **kw) -> Check:
     """Non-NULL values occurring more than once (NULLs are ignored)."""
 
     def run(df: DataFrame) -> DataFrame:
-        groups = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-        total = df.agg(F.count(F.lit(1)).alias("t"))
-        return _one_row(groups, F.count_if(F.col("_n") > 1), F.lit(0)).drop("total_count").crossJoin(
-            total.select(F.col("t").alias("total_count"))
-        ).select("fail_count", "total_count", "metric_value")
+        # NULLs form one group that is counted in the total but never as a repeat.
+        groups = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+        repeated = F.count_if(F.col(col).isNotNull() & (F.col("_n") > 1))
+        return _one_row(groups, repeated, F.coalesce(F.sum("_n"), F.lit(0)))
 
     return Check(name, "UNIQUE", evaluate=run, **kw)
 
@@ -197,11 +196,10 @@ def foreign_key(
         par = parent.select(*[F.col(p).alias(k) for p, k in zip(pkeys, keys)]).where(
             reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
         ).distinct()
-        missing = child.join(par, keys, "left_anti").agg(F.coalesce(F.sum(weight), F.lit(0)).alias("fail_count"))
-        total = child.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("total_count"))
-        return missing.crossJoin(total).select(
-            F.col("fail_count").cast("bigint"),
-            F.col("total_count").cast("bigint"),
+        joined = child.join(par.withColumn("_found", F.lit(True)), keys, "left")
+        return joined.agg(
+            F.coalesce(F.sum(F.when(F.col("_found").isNull(), weight)), F.lit(0)).cast("bigint").alias("fail_count"),
+            F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("total_count"),
             F.lit(None).cast("double").alias("metric_value"),
         )
 

@@ -265,10 +265,12 @@ def unreferenced_dimension_rows(mart: dict[str, DataFrame]) -> DataFrame:
     """Dimension rows that no fact row points to."""
 
     def one(name: str, dim: DataFrame, fact: DataFrame, key: str) -> DataFrame:
-        used = fact.select(key).where(F.col(key).isNotNull()).distinct()
-        n = dim.select(key).join(used, key, "left_anti").agg(_count_all().alias("unreferenced"))
-        total = dim.agg(_count_all().alias("dimension_rows"))
-        return n.crossJoin(total).select(F.lit(name).alias("dataset"), "unreferenced", "dimension_rows")
+        used = fact.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_used", F.lit(True))
+        return dim.select(key).join(used, key, "left").agg(
+            F.lit(name).alias("dataset"),
+            F.count_if(F.col("_used").isNull()).alias("unreferenced"),
+            _count_all().alias("dimension_rows"),
+        )
 
     return _union(
         [
@@ -490,9 +492,12 @@ def _orphan_count(name: str, child: DataFrame, parent: DataFrame, keys: list[str
     c = child.groupBy(*keys).agg(_count_all().alias("_rows"))
     weight = F.lit(1) if distinct else F.col("_rows")
     p = parent.select(*keys).where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])).distinct()
-    missing = c.join(p, keys, "left_anti").agg(F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("fail_count"))
-    total = c.agg(F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("total_count"))
-    return missing.crossJoin(total).select(F.lit(name).alias("check_name"), "fail_count", "total_count")
+    joined = c.join(p.withColumn("_found", F.lit(True)), keys, "left")
+    return joined.agg(
+        F.lit(name).alias("check_name"),
+        F.coalesce(F.sum(F.when(F.col("_found").isNull(), weight)), F.lit(0)).cast("bigint").alias("fail_count"),
+        F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("total_count"),
+    )
 
 
 def raw_orphan_counts(raw: dict[str, DataFrame]) -> DataFrame:

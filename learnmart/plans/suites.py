@@ -166,14 +166,17 @@ def clean_blocks(clean: dict[str, DataFrame], raw: dict[str, DataFrame]) -> list
     )
 
     def submission_enrollment(df: DataFrame) -> DataFrame:
+        # Submissions reach their course through the assessment, then look for the enrollment.
         via = df.select("id_student", "id_assessment").join(
-            assessments.select("id_assessment", *COURSE).dropDuplicates(["id_assessment"]), "id_assessment"
+            assessments.select("id_assessment", *COURSE).dropDuplicates(["id_assessment"]), "id_assessment", "left"
         )
-        keys = info.select(*ENROLLMENT).distinct()
-        missing = via.join(keys, ENROLLMENT, "left_anti").agg(F.count(F.lit(1)).alias("fail_count"))
-        total = df.agg(F.count(F.lit(1)).alias("total_count"))
-        return missing.crossJoin(total).select(
-            "fail_count", "total_count", F.lit(None).cast("double").alias("metric_value")
+        keys = info.select(*ENROLLMENT).distinct().withColumn("_found", F.lit(True))
+        # Only submissions whose assessment is known can be checked this way.
+        reached = F.col("code_module").isNotNull() | F.col("code_presentation").isNotNull()
+        return via.join(keys, ENROLLMENT, "left").agg(
+            F.count_if(reached & F.col("_found").isNull()).cast("bigint").alias("fail_count"),
+            F.count(F.lit(1)).cast("bigint").alias("total_count"),
+            F.lit(None).cast("double").alias("metric_value"),
         )
 
     blocks = [
