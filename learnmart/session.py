@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +35,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+#: Work folders named by this process; only these may be deleted.
+_work_dirs: set[str] = set()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for tables written by one job, under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/learnmart/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/learnmart/{name}-{uuid.uuid4().hex[:12]}"
+    _work_dirs.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``work_dir`` named in this process, once nothing reads it any more."""
+    if path not in _work_dirs:
+        raise ValueError(f"not a work folder of this process: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _work_dirs.discard(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -53,3 +70,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` materialised for the time of a ``with`` block; the copy goes when the block ends."""
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        discard(spark, path)
