@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from learnmart.llm.blocks import RangeHash, RangeHasher, mix, spread, utf8_blocks
 from learnmart.llm.tables import store
+from learnmart.session import temporary_table
 
 LENGTH = 200
 DEPTHS = (32, 64, 128)
@@ -202,11 +203,11 @@ def repeated_ranges(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     """Byte ranges of each text that strings of 200 bytes with an equal elsewhere cover; they may overlap."""
     rows = _rows(docs, doc_id, text)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    anchors = store(rows.mapInArrow(_find_anchors, f"doc_id {kind}, text_key long, at long, bucket long, around long"), "anchors")
-
-    buckets = anchors.groupBy("bucket").agg(F.count("*").alias("size"), F.min("around").alias("low"), F.max("around").alias("high"))
-    buckets = buckets.where("size > 1").select("bucket", (F.col("low") != F.col("high")).alias("mixed"))
-    shared = store(anchors.join(buckets, "bucket"), "shared-anchors")
+    found = rows.mapInArrow(_find_anchors, f"doc_id {kind}, text_key long, at long, bucket long, around long")
+    with temporary_table(found, "anchors") as anchors:
+        buckets = anchors.groupBy("bucket").agg(F.count("*").alias("size"), F.min("around").alias("low"), F.max("around").alias("high"))
+        buckets = buckets.where("size > 1").select("bucket", (F.col("low") != F.col("high")).alias("mixed"))
+        shared = store(anchors.join(buckets, "bucket"), "shared-anchors")
     # One of several equal surroundings stands for them where the bucket has others too.
     place = F.struct(*_KEY, "at")
     same = shared.where("mixed").groupBy("bucket", "around").agg(F.count("*").alias("equal"), F.min(place).alias("first"))
