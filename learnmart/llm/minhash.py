@@ -4,15 +4,16 @@ A document is its set of word shingles. Each shingle's hash picks one of 128
 registers, and a register keeps its smallest hash in compressed form: the
 number of leading zeros and ten bits of mantissa, two bytes in all. Registers
 are cut into bands; documents that agree on a whole band are candidates.
-Comparing the registers of a candidate pair, corrected for registers that agree
-by accident, estimates its similarity, and pairs well below the threshold go.
-The rest is confirmed on the full shingle sets, so every link is exact.
-
-Documents with equal sets count as one text from the start. Within a band, each
-text is compared with the band's first one rather than with all others. What
-this leaves apart although it shares a band is then compared pair by pair, so
-that no link between two groups is lost, while a large group of near copies
-costs a number of comparisons in proportion to its size.
+Comparing their registers, corrected for registers that agree by accident,
+estimates how similar they are.
+
+Documents with equal sets count as one text from the start. Each text is then
+compared with the first one of every band that it is in, and estimates well
+below the threshold are dropped. What hangs together through the rest is a
+cluster. Links are decided inside clusters, on the full shingle sets, so each
+one is exact: a product of two blocks of sets gives the common shingles of all
+their pairs at once. Only as many links leave a block as it takes to connect
+its texts, and a large cluster is cut into blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ from learnmart.llm.tables import store
 REGISTERS = 128
 BAND = 4
 MANTISSA_BITS = 10
-# Five standard deviations of the estimate at a similarity of 0.8.
-ESTIMATE_MARGIN = 0.18
+# Texts of one cluster are near its first ones, not always near enough for a link. The margin is eight
+# standard deviations of the estimate.
+ESTIMATE_MARGIN = 0.3
+BLOCK_SHINGLES = 500_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
@@ -139,23 +142,73 @@ def _full_sets(words: int):
     return run
 
 
-class _Verifier:
-    """Tells which candidate pairs are links, first by their sketches and then by their full sets."""
+def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one that it hangs together with through links among ``sets``."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    # A shingle of a single set is in no intersection.
+    shared = count[column] > 1
+    row, column = row[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    width = max(1, min(8192, 8_000_000 // len(sets)))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [first, first + width])
+        grid = np.zeros((len(sets), width), np.float32)
+        grid[row[a:b], column[a:b] - first] = 1
+        common += grid @ grid.T
+    linked = common * 100 >= (sizes[:, None] + sizes - common) * percent
+    np.fill_diagonal(linked, True)
+    names = np.arange(len(sets))
+    while True:
+        lower = np.where(linked, names, len(sets)).min(1)
+        lower = lower[lower]
+        if (lower == names).all():
+            return names
+        names = lower
+
+
+def _links(percent: int):
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        clusters, ids = block["cluster"].to_pylist(), block["set_id"].to_pylist()
+        members: dict[bytes, dict[bytes, int]] = {}
+        for k, (c, i) in enumerate(zip(clusters, ids)):
+            members.setdefault(c, {})[i] = k
+        column = block["shingles"]
+        column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
+        bounds, values = column.offsets.to_numpy(), column.values.to_numpy()
+        a, b = [], []
+        for places in members.values():
+            names = [*places]
+            first = connect([values[bounds[k] : bounds[k + 1]] for k in places.values()], percent)
+            for k in np.flatnonzero(first != np.arange(len(first))).tolist():
+                a.append(names[first[k]])
+                b.append(names[k])
+        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+    return run
 
-    def __init__(self, texts: DataFrame, sets: DataFrame, percent: int):
-        self.texts, self.sets, self.percent = texts, sets, percent
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        for end in ("a", "b"):
-            pairs = pairs.join(self.texts.select(F.col("set_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("registers").alias(f"r_{end}")), end)
-        # The larger set holds at least the shared shingles, so sizes alone rule out many pairs.
-        near = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * self.percent)
-        near = near.where(_estimate("r_a", "r_b", "n_a", "n_b") >= self.percent / 100 - ESTIMATE_MARGIN).select("a", "b")
-        for end in ("a", "b"):
-            near = near.join(self.sets.select(F.col("set_id").alias(end), F.col("shingles").alias(f"s_{end}")), end)
-        shared = F.size(F.array_intersect("s_a", "s_b"))
-        union = F.size("s_a") + F.size("s_b") - shared
-        return store(near.where(shared * 100 >= union * self.percent).select("a", "b").distinct(), "links")
+def exact_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the texts of each cluster; ``sets`` has cluster, set_id and shingles.
+
+    Small clusters share a task's group. A cluster of more than
+    ``BLOCK_SHINGLES`` shingles is dealt over several blocks, and each two of
+    them meet in a group of their own.
+    """
+    sized = sets.groupBy("cluster").agg(F.sum(F.size("shingles")).alias("total"), F.count("*").alias("texts")).where("texts > 1")
+    blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
+    total = sized.agg(F.sum("total")).first()[0] or 0
+    bins = max(1, total // BLOCK_SHINGLES)
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    rows = sets.join(sized.select("cluster", blocks.alias("blocks")), "cluster").withColumn("own", own)
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    group = F.when(F.col("blocks") > 1, F.xxhash64("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins)))
+    return rows.withColumn("bin", group).select("bin", "low", "high", "cluster", "set_id", "shingles").groupBy("bin", "low", "high").applyInArrow(_links(percent), "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -177,24 +230,17 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, doc_i
 
     bands = texts.select("set_id", F.explode(_bands("registers")).alias("band"))
     heads = bands.groupBy("band").agg(F.min("set_id").alias("head"), F.count("*").alias("size")).where("size > 1")
-    shared = store(bands.join(heads, "band").select("band", "set_id", "head"), "bands")
+    pairs = bands.join(heads, "band").where("set_id <> head").select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("set_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("registers").alias(f"r_{end}")), end)
+    near = _estimate("r_a", "r_b", "n_a", "n_b") >= percent / 100 - ESTIMATE_MARGIN
+    clusters = connected_components(pairs.where(near).select("a", "b"))
 
-    # Only texts that share a band can have links. Their full sets are needed several times.
-    wanted = texts.join(shared.select("set_id").distinct(), "set_id", "left_semi").select(F.col("doc_id").alias("wanted"))
+    wanted = texts.join(clusters, F.col("set_id") == F.col("node")).select(F.col("doc_id").alias("wanted"))
     bodies = docs.select(F.col(doc_id).alias("wanted"), F.col(text).alias("text")).join(wanted.distinct(), "wanted", "left_semi")
-    sets = store(bodies.select(_full_sets(words)("text").alias("s")).select("s.*").where("set_id IS NOT NULL"), "shingles")
-    verifier = _Verifier(texts, sets, percent)
-
-    first = verifier.links(shared.where("set_id <> head").select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct())
-    groups = connected_components(first)
-    joined = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("band", "set_id", "head", F.coalesce("component", "set_id").alias("group"))
-    apart = joined.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("band")
-    apart = store(joined.join(apart, "band"), "apart")
-    other = apart.select("band", F.col("set_id").alias("b"), F.col("group").alias("group_b"), F.col("head").alias("head_b"))
-    pairs = apart.withColumnRenamed("set_id", "a").join(other, "band").where("group < group_b AND a <> head AND b <> head")
-    second = verifier.links(pairs.select("a", "b").distinct())
-
-    classes = connected_components(first.union(second))
+    sets = bodies.select(_full_sets(words)("text").alias("s")).select("s.*")
+    sets = store(sets.join(clusters, F.col("set_id") == F.col("node")).select(F.col("component").alias("cluster"), "set_id", "shingles"), "shingles")
+    classes = connected_components(exact_links(sets, percent))
     classes = texts.select("set_id", "doc_id").join(classes.withColumnRenamed("node", "set_id"), "set_id")
     smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = classes.join(smallest, "component").select("set_id", "component_id")
