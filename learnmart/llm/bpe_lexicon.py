@@ -234,6 +234,8 @@ def share_lexicon(spark: SparkSession, words: Iterable[tuple[bytes, list[int]]])
     """Compile a lexicon, send it to every executor as a file and return the file's name."""
     data = compile_lexicon(words)
     name = f"lexicon-{hashlib.sha256(data.tobytes()).hexdigest()[:16]}.npy"
+    if any(f.endswith(f"/{name}") for f in spark.sparkContext.listFiles):
+        return name
     folder = tempfile.mkdtemp(prefix="lexicon-")
     np.save(os.path.join(folder, name), data)
     spark.sparkContext.addFile(os.path.join(folder, name))
