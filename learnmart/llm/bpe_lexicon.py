@@ -27,10 +27,9 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from learnmart.llm.blocks import spread
-from learnmart.llm.tokenizer_files import read_tokenizer
+from learnmart.llm.tokenizer_files import load_tokenizer, read_tokenizer
 
 CACHED_CHARS = 1 << 23
 BLOCK_CHARS = 1 << 20
@@ -134,9 +133,7 @@ class Codec:
     """Encodes and decodes texts as the tokenizer does, and remembers the words it has seen."""
 
     def __init__(self, spec: str, lexicon: Lexicon):
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(spec)
         self.lexicon = lexicon
         model = json.loads(spec)
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
@@ -214,7 +211,7 @@ class Codec:
 
 def vocabulary_words(spec: str) -> list[tuple[bytes, list[int]]]:
     """The frequent words of a vocabulary: those that it encodes as their own single token."""
-    tokenizer = Tokenizer.from_str(spec)
+    tokenizer = load_tokenizer(spec)
     letters = byte_alphabet()
     special = {t["content"] for t in json.loads(spec)["added_tokens"]}
     words = {}

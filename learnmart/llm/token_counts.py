@@ -21,9 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from learnmart.llm.tokenizer_files import read_tokenizer
+from learnmart.llm.tokenizer_files import load_tokenizer, read_tokenizer
 
 CHUNK = 1 << 16
 OVERLAP = 1 << 8
@@ -38,9 +37,7 @@ class WordCounts:
     """Number of tokens of each word, as the tokenizer gives them for the word alone."""
 
     def __init__(self, spec: str):
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(spec)
         self.known: dict[str, int] = {}
         self.chars = 0
 
