@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from learnmart.llm.blocks import RangeHasher, mix, runs, utf8_blocks
 from learnmart.llm.components import connected_components
@@ -111,7 +112,7 @@ def _set_id(hashes: np.ndarray) -> bytes | None:
     return np.array([hashes.sum(dtype=np.uint64), mix(hashes).sum(dtype=np.uint64)]).tobytes()
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def _bands(registers: pa.Array) -> pa.Array:
     grid = np.frombuffer(b"".join(registers.to_pylist()), "<u2").reshape(len(registers), -1, BAND)
     keys = np.arange(grid.shape[1], dtype=np.uint64)[None]
@@ -123,7 +124,7 @@ def _bands(registers: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys[filled]))
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def _estimate(a: pa.Array, b: pa.Array, sizes_a: pa.Array, sizes_b: pa.Array) -> pa.Array:
     grid = lambda x: np.frombuffer(b"".join(x.to_pylist()), "<u2").reshape(len(x), REGISTERS)
     return pa.array(estimate_jaccard(grid(a), grid(b), sizes_a.to_numpy(zero_copy_only=False), sizes_b.to_numpy(zero_copy_only=False)))

@@ -32,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from learnmart.llm.blocks import RangeHash, RangeHasher, mix, spread, utf8_blocks
 from learnmart.llm.tables import store
@@ -182,7 +183,13 @@ def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([c.slice(k, 100_000) for c in columns], names=[*_KEY, "start", "end", "bucket", "known"])
 
 
-@F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+_RESULT = (
+    T.StructType().add("n_bytes", T.LongType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
+    .add("kept_sha256", T.StringType()).add("kept", T.BinaryType())
+)
+
+
+@F.arrow_udf(_RESULT)
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     out = []
     for text, a, b in zip(texts, starts, ends):

@@ -29,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from learnmart.llm.blocks import runs, utf8_blocks
 from learnmart.llm.tables import store
@@ -128,7 +129,11 @@ def least_bin(tested: int, counts: dict[int, int], fdr: float) -> int:
     return least
 
 
-_SPANS = "known array<struct<start:int,kind:int,end:int>>, random array<struct<start:int,end:int,bin:int>>"
+def _spans(*names: str) -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField(n, T.IntegerType()) for n in names]))
+
+
+_SPANS = T.StructType().add("known", _spans("start", "kind", "end")).add("random", _spans("start", "end", "bin"))
 
 
 @F.arrow_udf(_SPANS)
