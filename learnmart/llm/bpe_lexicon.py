@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from learnmart.llm.blocks import spread
 from learnmart.llm.tokenizer_files import load_tokenizer, read_tokenizer
 
-CACHED_CHARS = 1 << 23
-BLOCK_CHARS = 1 << 20
+CACHED_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 19
 
 # The split pattern of byte-level BPE vocabularies.
 _PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")

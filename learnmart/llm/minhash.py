@@ -140,7 +140,8 @@ def _full_sets(words: int):
             values = np.concatenate(sets or [np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.StructArray.from_arrays([pa.array([*map(_set_id, sets)], pa.binary()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))], names=["set_id", "shingles"])
 
-    return run
+    # Otherwise the optimiser would also run it on all texts, to filter them before they meet the clusters.
+    return run.asNondeterministic()
 
 
 def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:

@@ -41,7 +41,6 @@ from learnmart.session import temporary_table
 LENGTH = 200
 DEPTHS = (32, 64, 128)
 _STEP = LENGTH - DEPTHS[-1]
-_BLOCK = 1 << 20
 _LAST = np.uint64(2**64 - 1)
 
 
@@ -124,7 +123,7 @@ def _rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = RangeHasher()
     for batch in batches:
-        for first, data, offsets in utf8_blocks(batch["text"], _BLOCK):
+        for first, data, offsets in utf8_blocks(batch["text"]):
             shard = Shard(data, offsets, hasher)
             at = shard.anchors
             row = np.searchsorted(offsets, at, "right") - 1
@@ -144,7 +143,7 @@ def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         parts: list[tuple[np.ndarray, ...]] = []  # row, start, end, identifier
         settled: list[tuple[np.ndarray, ...]] = []
         lists = {k: batch[k] for k in ("open", "closed")}
-        for first, data, offsets in utf8_blocks(batch["text"], _BLOCK):
+        for first, data, offsets in utf8_blocks(batch["text"]):
             shard = Shard(data, offsets, hasher)
             found = {}
             for k, column in lists.items():

@@ -26,7 +26,7 @@ from learnmart.llm.tokenizer_files import load_tokenizer, read_tokenizer
 
 CHUNK = 1 << 16
 OVERLAP = 1 << 8
-CACHED_CHARS = 1 << 23
+CACHED_CHARS = 1 << 22
 
 # White space as Unicode defines it. str.split() also splits at the separators U+001C to U+001F.
 _WORD = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")

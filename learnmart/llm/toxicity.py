@@ -31,7 +31,7 @@ LEARN_ROWS = 20_000
 MIN_STEM, MAX_STEM = 4, 16
 MIN_FUZZY = 5
 CONTEXT = 48
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 MAX_CLEAN_NEAR = 0.001
 # What a direct, a quoted, a misspelt and a misspelt quoted hit weigh.
 HIT_WEIGHTS = (1.0, 0.25, 1.0, 0.25)
