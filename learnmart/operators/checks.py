@@ -264,8 +264,9 @@ def reconcile_sum(
     """
 
     def run(df: DataFrame) -> DataFrame:
-        a = df.agg(F.sum(value).alias("s"))
-        b = other.agg(F.sum(other_value).alias("o"))
+        # Sums of doubles depend on the order of rows; decimals add up exactly.
+        a = df.agg(F.sum(value.cast("decimal(28,8)")).alias("s"))
+        b = other.agg(F.sum(other_value.cast("decimal(28,8)")).alias("o"))
         j = a.crossJoin(b)
         if mode == "delta":
             fail = F.coalesce(F.abs(F.col("s") - F.col("o")), F.when(F.col("s").eqNullSafe(F.col("o")), 0).otherwise(1))
@@ -347,7 +348,7 @@ def table_exists(name: str, table: str, present: set[str], **kw) -> Check:
 def probe(check: Check, df: DataFrame, bad_rows: DataFrame) -> DataFrame:
     """Prove a row-level check fires: its failures on ``df`` and on ``df`` plus known-bad rows.
 
-    Returns one row: ``fail_before``, ``fail_after`` and ``fired`` (every probe row failed).
+    Returns one row: ``fail_before``, ``fail_after`` and ``fired`` (there are probe rows, and every one failed).
     """
     if check.failing is None:
         raise ValueError(f"check {check.name} has no row predicate to probe")
@@ -360,7 +361,7 @@ def probe(check: Check, df: DataFrame, bad_rows: DataFrame) -> DataFrame:
         .select(
             "fail_before",
             "fail_after",
-            ((F.col("fail_after") - F.col("fail_before")) == F.col("_probes")).alias("fired"),
+            ((F.col("_probes") > 0) & ((F.col("fail_after") - F.col("fail_before")) == F.col("_probes"))).alias("fired"),
         )
     )
 

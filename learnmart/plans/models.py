@@ -17,23 +17,20 @@ from pyspark.sql import functions as F
 from learnmart.functions import course_week, to_double, to_int, to_long
 from learnmart.operators import bounded_broadcast, unique_lookup
 from learnmart.plans.suites import ACTIVITY_TYPES
+from learnmart.session import materialize
 
 ENROLLMENT = ["code_module", "code_presentation", "id_student"]
 
-# Weekly click profiles cover course weeks 0 (before the start) to 39; later weeks fold into the last.
-PROFILE_WEEKS = 40
-
 
 def weekly_profiles(activity: DataFrame, dim_enroll: DataFrame) -> DataFrame:
     """One row per enrollment with log-scaled clicks per course week (zeros for inactive enrollments)."""
-    week = F.least(course_week("activity_date"), F.lit(PROFILE_WEEKS - 1))
-    per_week = (
-        activity.where(F.col("student_enrollment_key").isNotNull() & F.col("activity_date").isNotNull())
-        .groupBy("student_enrollment_key", week.alias("wk"))
-        .agg(F.sum("total_clicks").alias("c"))
-    )
-    wide = per_week.groupBy("student_enrollment_key").pivot("wk", list(range(PROFILE_WEEKS))).agg(F.first("c"))
-    weeks = [F.coalesce(F.col(str(w)), F.lit(0)).cast("double") for w in range(PROFILE_WEEKS)]
+    rows = activity.where(F.col("student_enrollment_key").isNotNull())
+    per_week = rows.groupBy("student_enrollment_key", course_week("activity_date").alias("wk")).agg(F.sum("total_clicks").alias("c"))
+    # Every week up to the last one with clicks has a place; clicks without a day count in the total only.
+    places = list(range((per_week.agg(F.max("wk")).first()[0] or 0) + 1))
+    wide = per_week.groupBy("student_enrollment_key").pivot("wk", places).agg(F.first("c"))
+    wide = wide.join(per_week.groupBy("student_enrollment_key").agg(F.sum("c").alias("_total")), "student_enrollment_key")
+    weeks = [F.coalesce(F.col(str(w)), F.lit(0)).cast("double") for w in places]
     base = dim_enroll.select("student_enrollment_key", "id_student", "code_module", "code_presentation")
     rows = base.join(wide, "student_enrollment_key", "left")
     return rows.select(
@@ -41,7 +38,7 @@ def weekly_profiles(activity: DataFrame, dim_enroll: DataFrame) -> DataFrame:
         "id_student",
         "code_module",
         "code_presentation",
-        sum(weeks).cast("bigint").alias("total_clicks"),
+        F.coalesce("_total", F.lit(0)).cast("bigint").alias("total_clicks"),
         sum([F.when(w > 0, 1).otherwise(0) for w in weeks]).alias("active_weeks"),
         array_to_vector(F.array(*[F.log1p(w) for w in weeks])).alias("features"),
     )
@@ -53,8 +50,9 @@ def engagement_clusters(activity: DataFrame, dim_enroll: DataFrame, k: int = 4,
     Clusters are renumbered by mean total clicks (0 = least engaged) so labels
     are stable across runs.
     """
-    profiles = weekly_profiles(activity, dim_enroll)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features", predictionCol="_c").fit(profiles)
+    profiles = materialize(weekly_profiles(activity, dim_enroll), "profiles")
+    # Without a tolerance, training ends when no centre moves any more.
+    model = KMeans(k=k, seed=seed, maxIter=10_000, tol=0.0, featuresCol="features", predictionCol="_c").fit(profiles)
     scored = model.transform(profiles)
     order = scored.groupBy("_c").agg(F.avg("total_clicks").alias("_m"))
     ranks = order.select("_c", F.row_number().over(_rank_window()).alias("_r"))
