@@ -57,30 +57,41 @@ def grade_probabilities(value: np.ndarray, thresholds: np.ndarray) -> np.ndarray
     return 1 / (1 + np.exp(np.clip(thresholds - value[:, None], -40, 40)))
 
 
-def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, rounds: int = 300, penalty: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ordered thresholds that make the ratings likeliest, by gradient steps of adapted size."""
-    w, gaps = np.zeros(x.shape[1]), np.zeros(grades - 1)
+def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, passes: int = 40, batch: int = 256, penalty: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ordered thresholds that make the ratings likeliest, by gradient steps of adapted size.
+
+    Each step reads one small batch of rows, and steps shrink towards the end.
+    Short tables are passed over more often, for 300 steps at least.
+    """
+    w, gaps = np.zeros(x.shape[1], x.dtype), np.zeros(grades - 1)
     gaps[0] = -1.0
     sizes = [np.zeros_like(w), np.zeros_like(gaps)]
     speeds = [np.zeros_like(w), np.zeros_like(gaps)]
-    for step in range(1, rounds + 1):
+    batches = -(-len(x) // batch)
+    steps, draw = max(300, passes * batches), np.random.default_rng(0)
+    for step in range(1, steps + 1):
+        if step % batches == 1 or batches == 1:
+            order = draw.permutation(len(x))
+        first = (step - 1) % batches * batch
+        some, known = x[order[first : first + batch]], grade[order[first : first + batch]]
         # Thresholds grow by positive amounts, so they stay in order.
         thresholds = np.cumsum(np.concatenate([gaps[:1], np.exp(gaps[1:])]))
-        above = np.column_stack([np.ones(len(x)), grade_probabilities(x @ w, thresholds), np.zeros(len(x))])
-        rows = np.arange(len(x))
-        likely = np.maximum(above[rows, grade] - above[rows, grade + 1], 1e-12)
+        above = np.column_stack([np.ones(len(some)), grade_probabilities(some @ w, thresholds), np.zeros(len(some))])
+        rows = np.arange(len(some))
+        likely = np.maximum(above[rows, known] - above[rows, known + 1], 1e-12)
         slope = above * (1 - above)
-        by_value = (slope[rows, grade] - slope[rows, grade + 1]) / likely
-        by_threshold = np.zeros((len(x), grades + 1))
-        by_threshold[rows, grade] -= slope[rows, grade] / likely
-        by_threshold[rows, grade + 1] += slope[rows, grade + 1] / likely
+        by_value = ((slope[rows, known] - slope[rows, known + 1]) / likely).astype(x.dtype)
+        by_threshold = np.zeros((len(some), grades + 1))
+        by_threshold[rows, known] -= slope[rows, known] / likely
+        by_threshold[rows, known + 1] += slope[rows, known + 1] / likely
         inner = by_threshold[:, 1:-1].mean(0)
         tail = np.cumsum(inner[::-1])[::-1]
         tail[1:] *= np.exp(gaps[1:])
-        for k, (target, up) in enumerate(((w, x.T @ by_value / len(x) - penalty * w), (gaps, tail))):
+        rate = 0.1 * (1 - (step - 1) / steps)
+        for k, (target, up) in enumerate(((w, by_value @ some / len(some) - penalty * w), (gaps, tail))):
             speeds[k] = 0.9 * speeds[k] + 0.1 * up
             sizes[k] = 0.99 * sizes[k] + 0.01 * up**2
-            target += 0.05 * (speeds[k] / (1 - 0.9**step)) / (np.sqrt(sizes[k] / (1 - 0.99**step)) + 1e-8)
+            target += rate * (speeds[k] / (1 - 0.9**step)) / (np.sqrt(sizes[k] / (1 - 0.99**step)) + 1e-8)
     return w, np.cumsum(np.concatenate([gaps[:1], np.exp(gaps[1:])]))
 
 
