@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnmart.operators.checks import run_suite
-from learnmart.plans import analytics, audits, models, pipeline, reports, suites
+from learnmart.plans import analytics, audits, landed, models, pipeline, progress, reports, suites
 from learnmart.plans.layers import MART_TABLES, Layers, StoredLayers
 from learnmart.session import checkpoint, work_dir
 from learnmart.sources import RAW_TABLES, TableSource, read_table, replace_table
@@ -125,6 +125,13 @@ def refresh_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.refresh_mart()
 
 
+def dim_course_in_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild clean then mart tables with the course dimension among them; report their row counts."""
+    layers = _stored(spark, source_dir)
+    layers.refresh_clean()
+    return layers.refresh_mart(with_courses=True)
+
+
 # -- analytics -----------------------------------------------------------------
 def _write_analytics(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     root = work_dir(spark, "analytics")
@@ -159,6 +166,24 @@ def weekly_active_students(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.weekly_active_students(layers.activity_rows, layers.dim_student_enrollment)
 
 
+def activity_by_course_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity per tenth of the course that has passed, to compare courses of different length."""
+    layers = _layers(spark, source_dir)
+    return progress.activity_by_course_progress(layers.activity_rows, layers.dim_course)
+
+
+def longest_activity_break(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each enrollment's longest break in online activity and the day before it."""
+    layers = _layers(spark, source_dir)
+    return progress.longest_activity_break(layers.dim_student_enrollment, layers.activity_rows)
+
+
+def weekly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per course and week, how many enrollments leave and what share remains."""
+    layers = _layers(spark, source_dir)
+    return progress.weekly_retention(layers.dim_student_enrollment, layers.dim_course)
+
+
 def withdrawal_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Withdrawal counts, rates and mean unregistration day per value of each demographic attribute."""
     return analytics.withdrawal_patterns(_layers(spark, source_dir).dim_student_enrollment)
@@ -250,6 +275,35 @@ def mart_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store_block(spark, results, run_id)
 
 
+def mart_suite_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status of every mart check on a freshly built mart, with what a violation means."""
+    return mart_quality_suite(spark, source_dir).select("dataset", "check_name", "status", "details")
+
+
+def successive_check_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the raw checks twice into one log, each run judged against the one stored before it."""
+    layers = _layers(spark, source_dir)
+    raw = layers.raw_tables()
+    log = work_dir(spark, "quality")
+    store_results(layers.raw("check_history"), log)
+    runs = []
+    for run in (1, 2):
+        history = read_results(spark, log)
+        run_id, at = _new_run()
+        last = history.agg(F.max("executed_at").cast("double")).first()[0] or 0
+        at = datetime.datetime.fromtimestamp(max(int(at.timestamp()), int(last) + 1), datetime.timezone.utc)
+        # Judged before this run's results join the log.
+        volumes = checkpoint(audits.volume_drift(raw | {"cross_table": raw["student_info"]}, history))
+        store_results(
+            run_suite(suites.raw_blocks(raw), layer="raw", run_id=run_id, executed_at=at, policy="raw", history=history), log
+        )
+        runs.append(volumes.select(
+            F.lit(run).alias("run"), "dataset", F.col("n").alias("row_count"),
+            F.col("metric_value").cast("bigint").alias("previous_count"), "status",
+        ))
+    return runs[0].unionByName(runs[1])
+
+
 def _history(spark: SparkSession, source_dir: str) -> DataFrame:
     return TableSource(spark, source_dir).raw("check_history")
 
@@ -319,6 +373,16 @@ def issue_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.issue_counts(reports.latest_results(_history(spark, source_dir)))
 
 
+def pass_rate_by_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's pass rate (severity INFO excluded) of each layer's latest run."""
+    return reports.pass_rate_by_layer(reports.latest_results(_history(spark, source_dir)))
+
+
+def issue_counts_by_check_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open issues (failures and warnings) per check type in the latest runs."""
+    return reports.issue_counts_by_check_type(reports.latest_results(_history(spark, source_dir)))
+
+
 def freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each layer was last checked."""
     return reports.freshness(_history(spark, source_dir))
@@ -512,6 +576,16 @@ def source_line_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.source_line_counts(_landing_lines(spark, source_dir))
 
 
+def resent_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed files that repeat another file under a new path, whose records would count twice."""
+    return landing.resent_files(_landing_lines(spark, source_dir))
+
+
+def landing_to_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed clicks carried through raw, clean and mart into weekly activity, beside the stored ones."""
+    return landed.landing_to_activity(_stored(spark, source_dir), _landing_lines(spark, source_dir))
+
+
 def parse_click_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw click rows parsed from the landed click extracts, with lineage and surplus fields."""
     lines = _landing_lines(spark, source_dir)

@@ -71,15 +71,31 @@ class Check:
         return self.evaluate is None
 
 
+# What a violation means, for reports; a check may bring its own text.
+def _any(cols: Sequence[str]) -> str:
+    return " or ".join(cols)
+
+
+def _words(name: str) -> str:
+    return name.removeprefix("measure_").replace("_", " ")
+
+
+def _bounds(lo: float | None, hi: float | None, lo_inclusive: bool) -> str:
+    low = None if lo is None else f"{'at least' if lo_inclusive else 'more than'} {lo}"
+    return " and ".join(x for x in (low, None if hi is None else f"at most {hi}") if x)
+
+
 # -- row-level constructors -------------------------------------------------------
 def not_null(name: str, cols: Sequence[str], **kw) -> Check:
     pred = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+    kw.setdefault("details", f"these rows cannot be identified or used: no value in {_any(cols)}")
     return Check(name, "NOT_NULL", failing=pred, **kw)
 
 
 def completeness(name: str, cols: Sequence[str], threshold: float, **kw) -> Check:
     """Rows where every listed column is missing (NULL, blank or ``?``)."""
     pred = reduce(lambda a, b: a & b, [is_missing(c) for c in cols])
+    kw.setdefault("details", f"more rows than tolerated have nothing in {_any(cols)}")
     return Check(name, "NOT_NULL", threshold=threshold, failing=pred, **kw)
 
 
@@ -100,6 +116,7 @@ def in_range(
     if hi is not None:
         out = out | (value > hi)
     pred = (value.isNull() | out) if null_fails else out
+    kw.setdefault("details", f"impossible values: {_bounds(lo, hi, lo_inclusive)} is expected" + (", and a missing value counts as impossible" if null_fails else ""))
     return Check(name, kw.pop("check_type", "RANGE"), failing=pred, **kw)
 
 
@@ -107,6 +124,7 @@ def in_domain(name: str, col: str, values: Sequence[str], *, null_fails: bool =
     c = F.col(col)
     outside = ~c.isin(*values)
     pred = (c.isNull() | outside) if null_fails else outside
+    kw.setdefault("details", f"{col} holds values outside its {len(values)} accepted ones, so groups by it split or miss rows")
     return Check(name, kw.pop("check_type", "DOMAIN"), failing=pred, **kw)
 
 
@@ -115,32 +133,38 @@ def parses(name: str, cols: Sequence[str], dtype: str = "int", **kw) -> Check:
     pred = reduce(
         lambda a, b: a | b, [(~is_missing(c)) & F.col(c).try_cast(dtype).isNull() for c in cols]
     )
+    kw.setdefault("details", f"text in {_any(cols)} is no number and would become NULL")
     return Check(name, "FORMAT", failing=pred, **kw)
 
 
 def no_sentinel(name: str, cols: Sequence[str], **kw) -> Check:
     pred = reduce(lambda a, b: a | b, [F.trim(F.col(c)).isin("", "?") for c in cols])
+    kw.setdefault("details", f"blank or placeholder text stands in {_any(cols)}, where a value is required")
     return Check(name, "DOMAIN", failing=pred, **kw)
 
 
 def ordered(name: str, lo: Column, hi: Column, **kw) -> Check:
     """Both bounds present and ``lo > hi``."""
     pred = lo.isNotNull() & hi.isNotNull() & (lo > hi)
+    kw.setdefault("details", "the start lies after the end")
     return Check(name, kw.pop("check_type", "CONSISTENCY"), failing=pred, **kw)
 
 
 def flag_agrees(name: str, flag: str, condition: Column, **kw) -> Check:
     pred = ~F.col(flag).eqNullSafe(condition)
+    kw.setdefault("details", f"{flag} contradicts the column that it describes")
     return Check(name, "CONSISTENCY", failing=pred, **kw)
 
 
 def rule(name: str, violation: Column, check_type: str = "CONSISTENCY", **kw) -> Check:
+    kw.setdefault("details", f"rows break the rule {_words(name)}")
     return Check(name, check_type, failing=F.coalesce(violation, F.lit(False)), **kw)
 
 
 def measure(name: str, metric: Column, check_type: str = "MEASURE", **kw) -> Check:
     """Records an aggregate in ``metric_value``; always INFO with no failures."""
     kw.setdefault("severity", "INFO")
+    kw.setdefault("details", f"recorded to compare runs, without a pass mark: {_words(name)}")
     return Check(name, check_type, metric=metric, **kw)
 
 
@@ -160,6 +184,7 @@ def unique(name: str, keys: Sequence[str], **kw) -> Check:
         groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         return _one_row(groups, F.count_if(F.col("_n") > 1), F.coalesce(F.sum("_n"), F.lit(0)))
 
+    kw.setdefault("details", f"several rows share one key ({', '.join(keys)}), so joins on it multiply rows")
     return Check(name, "UNIQUE", evaluate=run, **kw)
 
 
@@ -172,6 +197,7 @@ def unique_non_null(name: str, col: str, **kw) -> Check:
         repeated = F.count_if(F.col(col).isNotNull() & (F.col("_n") > 1))
         return _one_row(groups, repeated, F.coalesce(F.sum("_n"), F.lit(0)))
 
+    kw.setdefault("details", f"a value of {col} occurs in several rows")
     return Check(name, "UNIQUE", evaluate=run, **kw)
 
 
@@ -203,11 +229,13 @@ def foreign_key(
             F.lit(None).cast("double").alias("metric_value"),
         )
 
+    kw.setdefault("details", f"rows point at no existing row by {', '.join(keys)}, so joins lose them")
     return Check(name, kw.pop("check_type", "REFERENTIAL"), evaluate=run, **kw)
 
 
 def dataset_check(name: str, check_type: str, run: Evaluator, **kw) -> Check:
     """A check whose evaluation is an arbitrary one-row aggregate of the dataset."""
+    kw.setdefault("details", f"rows break the rule {_words(name)}")
     return Check(name, check_type, evaluate=run, **kw)
 
 
@@ -224,6 +252,7 @@ def fanout(name: str, keys: Sequence[str], lo: float, hi: float, **kw) -> Check:
             F.col("r").alias("metric_value"),
         )
 
+    kw.setdefault("details", f"rows per key ({', '.join(keys)}) leave the usual {lo} to {hi}: rows were repeated or lost")
     return Check(name, "RANGE", evaluate=run, **kw)
 
 
@@ -251,6 +280,7 @@ def reconcile_count(name: str, other: DataFrame, mode: str = "equal", **kw) -> C
             F.col("m").cast("double").alias("metric_value"),
         )
 
+    kw.setdefault("details", "rows were lost or added between two layers")
     return Check(name, "RECONCILIATION", evaluate=run, **kw)
 
 
@@ -278,6 +308,7 @@ def reconcile_sum(
             F.col("s" if metric == "self" else "o").cast("double").alias("metric_value"),
         )
 
+    kw.setdefault("details", "a total changed between two layers: rows were lost, repeated or altered")
     return Check(name, "RECONCILIATION", evaluate=run, **kw)
 
 
@@ -288,6 +319,7 @@ def group_total(name: str, keys: Sequence[str], totals: dict[str, Column], viola
         groups = df.groupBy(*keys).agg(*[expr.alias(alias) for alias, expr in totals.items()])
         return _one_row(groups, F.count_if(violation), F.count(F.lit(1)))
 
+    kw.setdefault("details", f"totals per {', '.join(keys)} do not add up as they must")
     return Check(name, kw.pop("check_type", "CONSISTENCY"), evaluate=run, **kw)
 
 
@@ -301,6 +333,7 @@ def cross_table(
         side = other.dropDuplicates(keys)
         return _one_row(df.join(side, keys, how), F.count_if(F.coalesce(violation, F.lit(False))), F.count(F.lit(1)))
 
+    kw.setdefault("details", f"two tables contradict each other about the same {', '.join(keys)}")
     return Check(name, kw.pop("check_type", "CONSISTENCY"), evaluate=run, **kw)
 
 
@@ -316,6 +349,7 @@ def two_paths(
         differs = reduce(lambda x, y: x | y, [~F.col(f"_a_{c}").eqNullSafe(F.col(f"_b_{c}")) for c in attrs])
         return _one_row(j, F.count_if(differs), F.count(F.lit(1)))
 
+    kw.setdefault("details", f"a fact row reaches different {', '.join(attrs)} by its two dimensions, so reports disagree")
     return Check(name, kw.pop("check_type", "CONSISTENCY"), evaluate=run, **kw)
 
 
@@ -328,6 +362,7 @@ def unreferenced(name: str, fact: DataFrame, key: str, **kw) -> Check:
         return _one_row(j, F.lit(0), F.count(F.lit(1)), F.count_if(F.col("_used").isNull()))
 
     kw.setdefault("severity", "INFO")
+    kw.setdefault("details", f"rows that no fact refers to by {key}; recorded to compare runs")
     return Check(name, kw.pop("check_type", "MEASURE"), evaluate=run, **kw)
 
 
@@ -342,6 +377,7 @@ def table_exists(name: str, table: str, present: set[str], **kw) -> Check:
             F.lit(None).cast("double").alias("metric_value"),
         )
 
+    kw.setdefault("details", f"the table {table} is missing, so queries that need it cannot run")
     return Check(name, kw.pop("check_type", "REFERENTIAL"), evaluate=run, **kw)
 
 
@@ -512,12 +548,12 @@ def volume_rows(counts: DataFrame, history: DataFrame | None, layer: str, tolera
     """Not-empty and volume-drift rows for each dataset of ``counts`` (dataset, n).
 
     Not empty: FAIL when n is 0. Drift: INFO without an earlier count, PASS when
-    |n - prev| / prev <= tolerance, else WARN with |n - prev| failures (growth
-    from 0 warns with an undefined rate); ``metric_value`` holds prev.
+    |n - prev| / prev <= tolerance, else WARN with |n - prev| failures, 1 at least (a
+    previous count of 0 warns with an undefined rate); ``metric_value`` holds prev.
     """
     not_empty = counts.select(
         "dataset",
-        F.lit("dataset_not_empty").alias("check_name"),
+        F.lit("row_count_not_empty").alias("check_name"),
         F.lit("VOLUME").alias("check_type"),
         F.lit("FAIL").alias("severity"),
         F.lit(0.0).alias("threshold_pct"),
@@ -538,13 +574,13 @@ def volume_rows(counts: DataFrame, history: DataFrame | None, layer: str, tolera
     sev = F.when(F.col("prev").isNull(), F.lit("INFO")).otherwise(F.lit("WARN"))
     vol = j.select(
         "dataset",
-        F.lit("volume_drift_vs_previous_run").alias("check_name"),
+        F.lit("volume_stable_vs_previous_run").alias("check_name"),
         F.lit("VOLUME").alias("check_type"),
         sev.alias("severity"),
         F.lit(tolerance).alias("threshold_pct"),
         F.lit("data-platform").alias("owner"),
         F.lit("row count against the previous run of this layer").alias("details"),
-        F.when(F.col("prev").isNull() | within, 0).otherwise(delta).cast("bigint").alias("fail_count"),
+        F.when(F.col("prev").isNull() | within, 0).otherwise(F.greatest(delta, F.lit(1))).cast("bigint").alias("fail_count"),
         F.coalesce(F.col("prev"), F.col("n")).cast("bigint").alias("total_count"),
         F.col("prev").cast("double").alias("metric_value"),
     )

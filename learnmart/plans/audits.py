@@ -406,7 +406,7 @@ def row_count_reconciliation(
 
 def raw_counts(raw: dict[str, DataFrame]) -> DataFrame:
     return _union(
-        [raw[name].agg(_count_all().alias("n")).select(F.lit(name).alias("dataset"), "n") for name in RAW_TABLES]
+        [table.agg(_count_all().alias("n")).select(F.lit(name).alias("dataset"), "n") for name, table in raw.items()]
     )
 
 

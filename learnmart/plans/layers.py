@@ -176,16 +176,20 @@ class StoredLayers(Layers):
     def stored_clean(self, name: str) -> DataFrame:
         return read_table(self.spark, self.layer_root("clean"), name)
 
-    def refresh_mart(self) -> DataFrame:
+    def refresh_mart(self, *, with_courses: bool = False) -> DataFrame:
         """Write the five mart tables, dimensions first, and return their row counts.
 
+        ``with_courses`` adds the course dimension as a sixth table.
+
         The three dimensions are built and written side by side, then the two
         facts; each build runs its own Spark jobs (key assignment, write).
         """
         root = self.layer_root("mart")
         clean_table = self.stored_clean
+        courses = {"dim_course": lambda: mart.dim_course(clean_table("courses"))} if with_courses else {}
         build_and_write(
-            {
+            courses
+            | {
                 "dim_student_enrollment": lambda: mart.dim_student_enrollment(
                     clean_table("student_info"), clean_table("student_registration")
                 ),
@@ -211,7 +215,7 @@ class StoredLayers(Layers):
                 read_table(self.spark, root, name).groupBy().count().selectExpr(
                     f"'{name}' AS table_name", "count AS row_count"
                 )
-                for name in MART_TABLES
+                for name in (*MART_TABLES, *courses)
             ]
         )
 

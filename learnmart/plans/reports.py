@@ -230,6 +230,19 @@ def issue_counts(latest: DataFrame) -> DataFrame:
     )
 
 
+def pass_rate_by_layer(latest: DataFrame) -> DataFrame:
+    """The dashboard's pass rate (severity INFO excluded) per layer."""
+    scored = latest.where(F.col("severity") != "INFO")
+    out = scored.groupBy("layer").agg(F.count(F.lit(1)).alias("scored"), _count("PASS").alias("_passed"))
+    return out.select("layer", "scored", _pct(F.col("_passed"), F.col("scored"), None).alias("pass_rate_pct"))
+
+
+def issue_counts_by_check_type(latest: DataFrame) -> DataFrame:
+    return latest.where(F.col("status").isin("FAIL", "WARN")).groupBy("check_type").agg(
+        F.count(F.lit(1)).alias("issues")
+    )
+
+
 def freshness(history: DataFrame) -> DataFrame:
     return history.groupBy("layer").agg(F.max("executed_at").alias("latest_check_time"))
 
@@ -268,6 +281,15 @@ SELECT h.* FROM check_history h JOIN keep ON h.layer = keep.layer AND h.run_id =
 
 LATEST_RESULTS_SQL = _LATEST
 
+PASS_RATE_BY_LAYER_SQL = f"""
+SELECT layer, count(*) AS scored, 100.0 * count(*) FILTER (WHERE status = 'PASS') / count(*) AS pass_rate_pct
+FROM ({_LATEST}) WHERE severity <> 'INFO' GROUP BY 1
+"""
+
+ISSUE_COUNTS_BY_CHECK_TYPE_SQL = f"""
+SELECT check_type, count(*) AS issues FROM ({_LATEST}) WHERE status IN ('FAIL', 'WARN') GROUP BY 1
+"""
+
 HEALTH_BY_LAYER_SQL = f"""
 WITH l AS ({_LATEST}),
 g AS (SELECT layer, count(*) AS checks_run, count(*) FILTER (WHERE status = 'PASS') AS passed,

@@ -297,7 +297,7 @@ def mart_blocks(
     def layer_count(name: str, table: DataFrame, raw_table: DataFrame) -> ck.Check:
         # Row delta between a raw table and the mart table built from it.
         delta = ck.reconcile_count(name, raw_table, "delta")
-        return ck.Check(name, "RECONCILIATION", evaluate=lambda _df: delta.evaluate(table))
+        return ck.Check(name, "RECONCILIATION", details=delta.details, evaluate=lambda _df: delta.evaluate(table))
 
     raw_clicks = to_int("sum_click")
     return [

@@ -122,3 +122,7 @@ class TableSource:
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Let readers of this source see further rows of a table; the stored table stays as it is."""
+        self._tables[name] = self.raw(name).unionByName(rows, allowMissingColumns=True)

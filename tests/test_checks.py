@@ -66,7 +66,7 @@ def test_volume_drift_cases(spark):
         [("a", 100, "UNIQUE", AT), ("b", 100, "UNIQUE", AT), ("c", 0, "UNIQUE", AT), ("b", 999, "VOLUME", AT)],
         "dataset string, total_count bigint, check_type string, executed_at timestamp",
     ).withColumn("layer", F.lit("raw"))
-    rows = ck.volume_rows(counts, history, "raw").where(F.col("check_name") == "volume_drift_vs_previous_run")
+    rows = ck.volume_rows(counts, history, "raw").where(F.col("check_name") == "volume_stable_vs_previous_run")
     scored = ck.score(rows, run_id="r", executed_at=AT, layer="raw", policy="raw")
     got = {r.dataset: (r.status, r.fail_count) for r in scored.collect()}
     assert got == {"a": ("PASS", 0), "b": ("WARN", 11), "c": ("WARN", 5), "d": ("INFO", 0)}

@@ -4,8 +4,8 @@ import pytest
 
 import support
 from learnmart import jobs
-from learnmart.plans import analytics, audits, clean, mart, reports
-from learnmart.sources import ingest
+from learnmart.plans import analytics, audits, clean, mart, progress, reports
+from learnmart.sources import ingest, landing
 from learnmart.streaming import clicks
 
 CASES = {
@@ -92,6 +92,12 @@ REPORT_CASES = {
     "approx_distinct_students_per_course": analytics.DISTINCT_STUDENTS_PER_COURSE_SQL,
     "stream_daily_click_collapse": clean.CLEAN_STUDENT_VLE_SQL,
     "stream_course_week_clicks": clicks.STREAM_COURSE_WEEK_CLICKS_SQL,
+    "activity_by_course_progress": progress.ACTIVITY_BY_COURSE_PROGRESS_SQL,
+    "longest_activity_break": progress.LONGEST_ACTIVITY_BREAK_SQL,
+    "weekly_retention": progress.WEEKLY_RETENTION_SQL,
+    "pass_rate_by_layer": reports.PASS_RATE_BY_LAYER_SQL,
+    "issue_counts_by_check_type": reports.ISSUE_COUNTS_BY_CHECK_TYPE_SQL,
+    "resent_landing_files": landing.RESENT_FILES_SQL,
     "ingest_restart_after_stop": ingest.LOADED_PER_DATASET_SQL,
 }
 
