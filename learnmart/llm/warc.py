@@ -58,11 +58,10 @@ def write_archive(
     records = records.withColumn("refers_to", F.when(revisit, F.col("first_id")))
     records.select("digest", _header().alias("header")).write.parquet(f"{path}/records")
 
-    stored = rows.withColumn("digest", F.sha2("payload", 256)).select("page_id", "digest", "payload")
-    keep = firsts.select(F.col("digest").alias("kept_digest"), "first_id")
-    stored = stored.join(keep, (F.col("digest") == F.col("kept_digest")) & F.col("page_id").eqNullSafe(F.col("first_id")), "left_semi")
-    # Only rows that repeat both id and payload are still double here.
-    stored.dropDuplicates(["digest"]).select("digest", "payload").write.parquet(f"{path}/payloads")
+    # Equal digests stand for equal bytes, so any copy will do. Each task drops its own copies before
+    # the payloads are shuffled, which happens once.
+    stored = rows.select(F.sha2("payload", 256).alias("digest"), "payload")
+    stored.dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
 
 
 def _header() -> Column:
