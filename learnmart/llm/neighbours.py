@@ -3,12 +3,14 @@
 A table cuts space into cells: each of a few random directions is divided into
 strips of equal width, and a vector's strips name its bucket. Near vectors
 often share a bucket, and otherwise mostly lie just across a border. A query
-therefore visits its own bucket and then those reached by crossing the borders
-closest to it, in the order in which they are likely to hold a neighbour. What
+therefore visits the buckets closest to it, in the order in which they are
+likely to hold a neighbour, and goes on while they hold too few vectors. What
 all tables yield is ranked by the exact inner product.
 
 Inner products turn into distances by one more coordinate that gives every
 vector the same length; queries are scaled to that length and have 0 there.
+Beside a much longer vector all others would look alike, so vectors are hashed
+in ranges of similar norm, each with a length of its own.
 
 Equal vectors are hashed once, whatever their number. Buckets are split into
 blocks as the table grows, and so is the set of queries, so no task holds more
@@ -17,17 +19,17 @@ than a bounded part of either.
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from learnmart.llm.blocks import mix
 from learnmart.llm.tables import store
 
 BLOCK_ROWS = 1 << 16
+# The longest vector of a norm range is at most this many times as long as its shortest. The last range has all that are shorter.
+NORM_STEP, NORM_RANGES = 1.25, 32
 
 
 class Tables:
@@ -35,55 +37,73 @@ class Tables:
 
     def __init__(self, size: int, length: float, tables: int, hashes: int, width: float, seed: int):
         rng = np.random.default_rng(seed)
-        self.length, self.hashes = length, hashes
-        self.directions = rng.normal(size=(tables, size + 1, hashes)) / (width * length)
+        self.length, self.hashes, self.count = length, hashes, tables
+        self.directions = rng.normal(size=(tables, size + 1, hashes)) / width
         self.shifts = rng.uniform(size=(tables, hashes))
 
-    def strips(self, vectors: np.ndarray, table: int, query: bool) -> np.ndarray:
-        """Where each vector lies along the table's directions, in strips."""
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
+        """The bucket of each vector in each table: its norm range, the table, and the strips that it lies in."""
         norms = np.linalg.norm(vectors, axis=1)
-        if query:
-            last, vectors = np.zeros(len(vectors)), vectors * (self.length / norms)[:, None]
-        else:
-            last = np.sqrt(np.maximum(self.length**2 - norms**2, 0))
-        return np.column_stack([vectors, last]) @ self.directions[table] + self.shifts[table]
-
+        band = np.clip(np.floor(np.log(self.length / norms) / np.log(NORM_STEP)), 0, NORM_RANGES - 1)
+        scaled = vectors / (self.length * NORM_STEP**-band)[:, None]
+        last = np.sqrt(np.maximum(1 - (scaled**2).sum(1), 0))
+        out = np.empty((len(vectors), self.count, self.hashes + 2), np.int32)
+        out[:, :, 0], out[:, :, 1] = band[:, None], np.arange(self.count)
+        for t in range(self.count):
+            out[:, t, 2:] = np.floor(np.column_stack([scaled, last]) @ self.directions[t] + self.shifts[t])
+        return out
 
-def bucket_names(strips: np.ndarray, table: int) -> np.ndarray:
-    """A 64-bit name for each combination of strips (the last axis) of a table."""
-    names = np.full(strips.shape[:-1], table, np.uint64)
-    for k in range(strips.shape[-1]):
-        names = mix(names + strips[..., k].astype(np.int64).view(np.uint64))
-    return names.view(np.int64)
+    def places(self, queries: np.ndarray, table: int) -> np.ndarray:
+        """Where each query lies along the table's directions, in strips; the same for all norm ranges."""
+        scaled = queries / np.linalg.norm(queries, axis=1)[:, None]
+        return scaled @ self.directions[table][:-1] + self.shifts[table]
 
 
-def probes(places: np.ndarray, count: int) -> np.ndarray:
-    """The strips of the ``count`` likeliest buckets of each query, likeliest first.
+def probes(places: np.ndarray, strips: np.ndarray, sizes: np.ndarray, count: int, least: int) -> list[np.ndarray]:
+    """Which buckets each query visits, likeliest first: ``count``, and more until they hold ``least`` vectors.
 
-    Crossing a border costs the squared distance to it; the cheapest sets of crossings come first.
+    ``strips`` and ``sizes`` describe all buckets that hold any. Reaching one costs the squared distance to it.
     """
-    home = np.floor(places)
-    above = places - home
-    moves = np.array([*product((0, -1, 1), repeat=places.shape[1])])
-    cost = (moves == -1) @ (above**2).T + (moves == 1) @ ((1 - above) ** 2).T
-    order = np.argsort(cost.T, axis=1, kind="stable")[:, :count]
-    return home[:, None] + moves[order]
+    cost = np.zeros((len(places), len(strips)))
+    for k in range(places.shape[1]):
+        place, strip = places[:, k, None], strips[:, k]
+        cost += np.maximum(np.maximum(strip - place, place - strip - 1), 0) ** 2
+    order = np.argsort(cost, axis=1, kind="stable")
+    needed = (np.cumsum(sizes[order], axis=1) < least).sum(1) + 1
+    return [row[:n] for row, n in zip(order, np.maximum(needed, count))]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
-def _buckets(tables: Tables, count: int, probe: int | None):
-    @F.arrow_udf("array<long>")
+def _lists(names: list[list[bytes]]) -> pa.Array:
+    return pa.array(names, pa.list_(pa.binary()))
+
+
+def _own_buckets(tables: Tables):
+    @F.arrow_udf("array<binary>")
+    def run(vectors: pa.Array) -> pa.Array:
+        return _lists([[cell.tobytes() for cell in row] for row in tables.cells(_matrix(vectors))])
+
+    return run
+
+
+def _visited_buckets(tables: Tables, filled: dict[bytes, int], count: int, least: int):
+    """The buckets that a query visits, in every table and norm range; ``filled`` has the size of each bucket."""
+
+    @F.arrow_udf("array<binary>")
     def run(vectors: pa.Array) -> pa.Array:
-        x, out = _matrix(vectors), []
-        for t in range(count):
-            places = tables.strips(x, t, probe is not None)
-            strips = np.floor(places)[:, None] if probe is None else probes(places, probe)
-            out.append(bucket_names(strips, t))
-        names = np.concatenate(out, axis=1)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * names.shape[1], pa.int32()), pa.array(names.ravel()))
+        x, names = _matrix(vectors), np.array([*filled], object)
+        cells, sizes = np.frombuffer(b"".join(filled), np.int32).reshape(len(filled), -1), np.array([*filled.values()])
+        out: list[list[bytes]] = [[] for _ in x]
+        for band, table in np.unique(cells[:, :2], axis=0).tolist():
+            here = np.flatnonzero((cells[:, 0] == band) & (cells[:, 1] == table))
+            for first in range(0, len(x), 1024):
+                places = tables.places(x[first : first + 1024], table)
+                for row, chosen in enumerate(probes(places, cells[here, 2:], sizes[here], count, least), first):
+                    out[row] += names[here[chosen]].tolist()
+        return _lists(out)
 
     return run
 
@@ -122,20 +142,22 @@ def usable(vector: Column) -> Column:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: Column, *, k: int = 20, tables: int = 4, hashes: int = 4, width: float = 1.5, probe: int = 18,
+    vectors: DataFrame, queries: Column, *, k: int = 20, tables: int = 6, hashes: int = 4, width: float = 1.5, probe: int = 20,
     seed: int = 7, vec_id: str = "vec_id", vector: str = "embedding",
 ) -> DataFrame:
     """For each row that ``queries`` picks, its ``k`` nearest others by inner product.
 
     Returns query_id, rank from 1, vec_id and score, nearest first and ties by
-    the smaller id; fewer than ``k`` where the visited buckets hold fewer. NULL,
+    the smaller id; fewer than ``k`` only if there are no more others. NULL,
     zero and non-finite vectors take no part, nor do those without an id or of
     another length than most. Rows that repeat an id and its vector count once.
     Other columns are ignored.
     """
     # Conditions may name any column, so they are evaluated before the others go.
-    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
-    rows = rows.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))
+    single = vectors.select(vector).schema[0].dataType == T.ArrayType(T.FloatType(), True)
+    kind = "array<float>" if single else "array<double>"
+    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast(kind).alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
+    rows = rows.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)))
     shape = rows.agg(F.mode(F.size("vector")).alias("size"), F.max("norm").alias("length"), F.count("*").alias("rows"), F.count_if("asks").alias("asks")).first()
     if not shape["rows"]:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
@@ -155,8 +177,12 @@ def nearest_neighbours(
     own = lambda blocks: F.array(F.pmod(F.xxhash64("point"), F.lit(blocks)).cast("int"))
     every = lambda blocks: F.sequence(F.lit(0), F.lit(blocks - 1))
     spread = lambda df, names, p, q: df.withColumn("bucket", F.explode(names)).withColumn("p", F.explode(p)).withColumn("q", F.explode(q))
-    left = spread(asked.select(F.col("point"), "vector", _buckets(hashed, tables, probe)("vector").alias("names")), "names", every(point_blocks), own(query_blocks))
-    right = spread(points.select("point", "vector", _buckets(hashed, tables, None)("vector").alias("names")), "names", own(point_blocks), every(query_blocks))
+    own_buckets = _own_buckets(hashed)("vector").alias("names")
+    # Vectors spread over a few strips of each direction, so the number of buckets hardly grows with the table.
+    filled = points.select(own_buckets).select(F.explode("names").alias("bucket")).groupBy("bucket").count().collect()
+    visited = _visited_buckets(hashed, {bytes(r["bucket"]): r["count"] for r in filled}, probe, k + 1)
+    left = spread(asked.select(F.col("point"), "vector", visited("vector").alias("names")), "names", every(point_blocks), own(query_blocks))
+    right = spread(points.select("point", "vector", own_buckets), "names", own(point_blocks), every(query_blocks))
     # Both sides come from one table, so one of them gets columns of its own.
     left = left.select(F.col("point").alias("query"), "vector", "bucket", "p", "q")
     right = right.select(*[F.col(c).alias(c) for c in ("point", "vector", "bucket", "p", "q")])

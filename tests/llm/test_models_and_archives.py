@@ -87,6 +87,33 @@ def test_neighbours_reach_the_recall_and_break_ties_by_id(spark):
     assert [near[120][k][0] for k in range(1, 21)] == [*range(100, 120)]
 
 
+@pytest.mark.parametrize(("norms", "seed"), [("equal", 1), ("varied", 2), ("one long", 7)])
+def test_neighbours_are_found_whatever_the_norms(spark, norms, seed):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(2000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    if norms == "varied":
+        x *= np.exp(rng.normal(size=2000) / 2)[:, None]
+    elif norms == "one long":
+        x[1] *= 20
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    near = {}
+    for r in neighbours.nearest_neighbours(table, table["vec_id"] % 40 == 0, seed=seed).collect():
+        near.setdefault(r["query_id"], set()).add(r["vec_id"])
+    scores = x[::40] @ x.T
+    scores[np.arange(50), np.arange(0, 2000, 40)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert [len(near[q]) for q in range(0, 2000, 40)] == [20] * 50
+    assert np.mean([len(near[40 * q] & {*b.tolist()}) / 20 for q, b in enumerate(best)]) > 0.94
+
+
+def test_sparse_buckets_still_give_all_neighbours(spark):
+    x = np.random.default_rng(10).normal(size=(60, 8))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    out = neighbours.nearest_neighbours(table, table["vec_id"] < 5, k=20, tables=1, width=0.2, probe=1)
+    assert {r["query_id"]: r["count"] for r in out.groupBy("query_id").count().collect()} == dict.fromkeys(range(5), 20)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 150)] + [(7, 7), (200, 199)]
     out = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
