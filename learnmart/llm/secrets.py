@@ -2,7 +2,7 @@
 
 Three shapes are always reported: an assignment to a password-like name, a
 cloud access key and a long hexadecimal string. Beyond them, every run of 20 or
-more key characters is judged by how it looks against its inferred encoding
+more key characters, with any = at its end, is judged by how it looks against its inferred encoding
 (hexadecimal, base 32, base 64 and the like):
 
 * chi-squared statistic of its characters against a uniform alphabet,
@@ -44,7 +44,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 
 _KEY_BYTES = np.zeros(256, bool)
-_KEY_BYTES[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="]] = True
+_KEY_BYTES[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"]] = True
 
 # Alphabets from the narrowest to the widest. The share is the sum of squared character frequencies
 # that ordinary text has within the alphabet: decimal digits, capitals, or mostly lower-case letters.
@@ -103,6 +103,11 @@ def scan_texts(column: pa.Array) -> tuple[list[list[tuple]], list[list[tuple]]]:
         starts, ends = runs(_KEY_BYTES[data], offsets)
         long = ends - starts >= MIN_RANDOM
         starts, ends = starts[long], ends[long]
+        # '=' pads the end of a key; before another key character it separates a name from its value.
+        pads, pad_ends = runs(data == ord("="), offsets)
+        after = np.append(pad_ends, 0)[np.searchsorted(pads, ends)]
+        padded = (np.append(pads, -1)[np.searchsorted(pads, ends)] == ends) & ~(_KEY_BYTES[np.append(data, 0)[after]] & ~np.isin(after, offsets))
+        ends = np.where(padded, after, ends)
         rows = np.searchsorted(offsets, starts, "right") - 1
         for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist()):
             at = int(((data[offsets[row] : start] & 0xC0) != 0x80).sum())
