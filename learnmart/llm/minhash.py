@@ -8,9 +8,10 @@ Comparing their registers, corrected for registers that agree by accident,
 estimates how similar they are.
 
 Documents with equal sets count as one text from the start. Each text is then
-compared with the first one of every band that it is in, and estimates well
-below the threshold are dropped. What hangs together through the rest is a
-cluster. Links are decided inside clusters, on the full shingle sets, so each
+compared with the first one of every band that it is in. Texts that are unlike
+it are compared among themselves, again with a first one, until none is left.
+Estimates well below the threshold are dropped. What hangs together through the
+rest is a cluster. Links are decided inside clusters, on the full shingle sets, so each
 one is exact: a product of two blocks of sets gives the common shingles of all
 their pairs at once. Only as many links leave a block as it takes to connect
 its texts, and a large cluster is cut into blocks of bounded size.
@@ -37,6 +38,8 @@ MANTISSA_BITS = 10
 # standard deviations of the estimate.
 ESTIMATE_MARGIN = 0.3
 BLOCK_SHINGLES = 500_000
+# Blocks of texts that are compared each with each: on sketches, and on full sets.
+BAND_TEXTS, BLOCK_TEXTS = 4_000, 2_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
@@ -130,6 +133,63 @@ def _estimate(a: pa.Array, b: pa.Array, sizes_a: pa.Array, sizes_b: pa.Array) ->
     return pa.array(estimate_jaccard(grid(a), grid(b), sizes_a.to_numpy(zero_copy_only=False), sizes_b.to_numpy(zero_copy_only=False)))
 
 
+def sketch_links(registers: np.ndarray, sizes: np.ndarray, near: float, settled: float) -> list[tuple[int, int]]:
+    """Pairs that connect all texts whose estimated similarity to a first one is at least ``near``.
+
+    The texts below ``settled`` then get a new first one, until none is left.
+    """
+    links, group, rest = [], np.arange(len(sizes)), np.arange(len(sizes))
+    while len(rest) > 1:
+        head, rest = rest[0], rest[1:]
+        similar = estimate_jaccard(registers[head][None], registers[rest], sizes[head], sizes[rest])
+        close = rest[similar >= near]
+        joined, first = np.unique(group[close], return_index=True)
+        links += [(int(head), int(k)) for g, k in zip(joined, close[first]) if g != group[head]]
+        if len(joined):
+            group[np.isin(group, joined)] = group[head]
+        rest = rest[similar < settled]
+    return links
+
+
+def _sketch_links(near: float, settled: float):
+    def run(block: pa.Table) -> pa.Table:
+        ids = block["set_id"].to_pylist()
+        registers = np.frombuffer(b"".join(block["registers"].to_pylist()), "<u2").reshape(len(ids), REGISTERS)
+        links = sketch_links(registers, block["n"].to_numpy(), near, settled)
+        return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.binary()), "b": pa.array([ids[b] for _, b in links], pa.binary())})
+
+    return run
+
+
+def candidate_links(texts: DataFrame, percent: int) -> DataFrame:
+    """Links between texts that share a band and look similar; ``texts`` has set_id, n and registers."""
+    bands = texts.select("set_id", F.explode(_bands("registers")).alias("band"))
+    heads = bands.groupBy("band").agg(F.min("set_id").alias("head"), F.count("*").alias("size")).where("size > 1")
+    met = bands.join(heads, "band").where("set_id <> head")
+    pairs = met.select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("set_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("registers").alias(f"r_{end}")), end)
+    pairs = store(pairs.select("a", "b", _estimate("r_a", "r_b", "n_a", "n_b").alias("similar")), "estimates")
+    near = percent / 100 - ESTIMATE_MARGIN
+    # A near duplicate of a text is at most so much less similar to the first one than the text itself.
+    settled = near + 1 - percent / 100
+
+    unlike = pairs.where(F.col("similar") < settled).select(F.col("a").alias("head"), F.col("b").alias("set_id"))
+    rest = store(met.select("band", "head", "set_id").join(unlike, ["head", "set_id"]).select("band", "set_id"), "unlike")
+    sized = rest.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    rest = rest.join(sized.select("band", F.ceil(F.col("size") / BAND_TEXTS).cast("int").alias("blocks")), "band")
+    rest = _each_two_blocks(rest).join(texts.select("set_id", "n", "registers"), "set_id").select("band", "low", "high", "set_id", "n", "registers")
+    more = rest.groupBy("band", "low", "high").applyInArrow(_sketch_links(near, settled), "a binary, b binary")
+    return pairs.where(F.col("similar") >= near).select("a", "b").union(more)
+
+
+def _each_two_blocks(rows: DataFrame) -> DataFrame:
+    """Deal rows over their number of ``blocks``, and repeat them so that each two blocks meet under one ``low`` and ``high``."""
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return rows.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+
+
 def _full_sets(words: int):
     @F.arrow_udf("set_id binary, shingles array<long>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -205,10 +265,7 @@ def exact_links(sets: DataFrame, percent: int) -> DataFrame:
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     total = sized.agg(F.sum("total")).first()[0] or 0
     bins = max(1, total // BLOCK_SHINGLES)
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    rows = sets.join(sized.select("cluster", blocks.alias("blocks")), "cluster").withColumn("own", own)
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    rows = _each_two_blocks(sets.join(sized.select("cluster", blocks.alias("blocks")), "cluster"))
     group = F.when(F.col("blocks") > 1, F.xxhash64("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins)))
     return rows.withColumn("bin", group).select("bin", "low", "high", "cluster", "set_id", "shingles").groupBy("bin", "low", "high").applyInArrow(_links(percent), "a binary, b binary")
 
@@ -230,13 +287,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, doc_i
     texts = rows.join(firsts.withColumnRenamed("set_id", "class"), (F.col("set_id") == F.col("class")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
     texts = store(texts.select("set_id", "n", "registers", "doc_id").dropDuplicates(["set_id"]), "texts")
 
-    bands = texts.select("set_id", F.explode(_bands("registers")).alias("band"))
-    heads = bands.groupBy("band").agg(F.min("set_id").alias("head"), F.count("*").alias("size")).where("size > 1")
-    pairs = bands.join(heads, "band").where("set_id <> head").select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("set_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("registers").alias(f"r_{end}")), end)
-    near = _estimate("r_a", "r_b", "n_a", "n_b") >= percent / 100 - ESTIMATE_MARGIN
-    clusters = connected_components(pairs.where(near).select("a", "b"))
+    clusters = connected_components(candidate_links(texts, percent))
 
     wanted = texts.join(clusters, F.col("set_id") == F.col("node")).select(F.col("doc_id").alias("wanted"))
     bodies = docs.select(F.col(doc_id).alias("wanted"), F.col(text).alias("text")).join(wanted.distinct(), "wanted", "left_semi")
