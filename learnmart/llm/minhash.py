@@ -254,20 +254,25 @@ def _links(percent: int):
     return run
 
 
-def exact_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the texts of each cluster; ``sets`` has cluster, set_id and shingles.
+def cluster_blocks(sets: DataFrame) -> DataFrame:
+    """The rows of ``sets`` with the group, ``bin``, ``low`` and ``high``, in which a task compares them.
 
-    Small clusters share a task's group. A cluster of more than
-    ``BLOCK_SHINGLES`` shingles is dealt over several blocks, and each two of
-    them meet in a group of their own.
+    Small clusters share a group. A cluster of more than ``BLOCK_SHINGLES``
+    shingles or ``BLOCK_TEXTS`` texts is dealt over several blocks, and each two
+    of them meet in a group of their own.
     """
     sized = sets.groupBy("cluster").agg(F.sum(F.size("shingles")).alias("total"), F.count("*").alias("texts")).where("texts > 1")
-    blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
+    blocks = F.greatest(F.ceil(F.col("total") / BLOCK_SHINGLES), F.ceil(F.col("texts") / BLOCK_TEXTS)).cast("int")
     total = sized.agg(F.sum("total")).first()[0] or 0
     bins = max(1, total // BLOCK_SHINGLES)
     rows = _each_two_blocks(sets.join(sized.select("cluster", blocks.alias("blocks")), "cluster"))
     group = F.when(F.col("blocks") > 1, F.xxhash64("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins)))
-    return rows.withColumn("bin", group).select("bin", "low", "high", "cluster", "set_id", "shingles").groupBy("bin", "low", "high").applyInArrow(_links(percent), "a binary, b binary")
+    return rows.withColumn("bin", group).select("bin", "low", "high", "cluster", "set_id", "shingles")
+
+
+def exact_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the texts of each cluster; ``sets`` has cluster, set_id and shingles."""
+    return cluster_blocks(sets).groupBy("bin", "low", "high").applyInArrow(_links(percent), "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
