@@ -30,6 +30,8 @@ from learnmart.llm.blocks import runs
 LEARN_ROWS = 20_000
 MIN_STEM, MAX_STEM = 4, 16
 MIN_FUZZY = 5
+# Toxic documents that must hold a term, however many there are: rare insults count too.
+MIN_SUPPORT = 5
 CONTEXT = 48
 BLOCK_CHARS = 1 << 19
 MAX_CLEAN_NEAR = 0.001
@@ -266,11 +268,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = LEARN_
     # A telling term occurs in many toxic documents and few others, so few rows come back.
     total = known.agg(F.sum("label"), F.count("label")).first()
     toxic = total[0] or 0
-    min_support = max(5, toxic // 50)
-    telling = counted.where((F.col("term") == "") | (F.col("toxic") >= min_support) & (F.col("clean") * 20 * F.lit(max(toxic, 1)) <= F.col("toxic") * F.lit(max(total[1] - toxic, 1))))
+    telling = counted.where((F.col("term") == "") | (F.col("toxic") >= MIN_SUPPORT) & (F.col("clean") * 20 * F.lit(max(toxic, 1)) <= F.col("toxic") * F.lit(max(total[1] - toxic, 1))))
     counts = {r["term"]: (r["toxic"], r["clean"]) for r in telling.collect()}
     toxic, clean = counts.pop("", (0, 0))
-    stems, words = choose_terms(counts, toxic, clean, min_support)
+    stems, words = choose_terms(counts, toxic, clean, MIN_SUPPORT)
     if not stems:
         return ToxicityModel([], [], math.log((toxic + 0.5) / (clean + 1.5)) if clean >= toxic else 0.0, 0.0)
 

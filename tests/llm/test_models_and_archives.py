@@ -37,6 +37,14 @@ def test_toxicity_catches_misspellings_and_spares_quotations(spark):
     assert all(score[k] < 0.5 for k in range(4, 8))
 
 
+def test_rare_insults_are_learnt_among_many_labels(spark):
+    # Invented insults: one in most toxic texts, the other in 12 of 1,000.
+    rows = [(k, f"baron {FILLER[k % 30]} " + ("velter" if k % 4 else "snarkwip" if k % 332 == 0 else "grumbloz"), int(k % 4 == 0)) for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert model.stems == ["grumbloz", "snarkwip"]
+
+
 def test_toxicity_on_held_out_rows(spark):
     rows = labelled(spark)
     out = toxicity.score_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic")).join(rows, "doc_id")
