@@ -9,13 +9,15 @@ more key characters, with any = at its end, is judged by how it looks against it
 * runs test on characters above and below the middle of the alphabet,
 * serial correlation of neighbouring characters.
 
-A string that the battery rejects as random is ordinary text. For the rest, the
-chi-squared statistic gives the probability that ordinary text of this length
-looks so uniform. Short strings cannot get a small one, so length is accounted
-for. Over the whole table these probabilities pass a false-discovery
-procedure (Benjamini-Hochberg): of the strings it reports, at most the share
-``fdr`` is expected to be ordinary. The procedure needs only counts per
-probability bin, so a few hundred numbers reach the driver at any table size.
+A string that the battery rejects as random is ordinary text. The rest is held
+against a model of ordinary strings: how often capitals, small letters, digits
+and signs follow each other, and how frequent each letter is. Both are counted
+over the whole table. Ordinary text is at most as likely to favour chance so
+clearly as the ratio of its likelihoods under the model and under chance says.
+Over all tested strings these probabilities pass a false-discovery procedure
+(Benjamini-Hochberg): of the strings it reports, at most the share ``fdr`` is
+expected to be ordinary. The model and the procedure need only counts, so a few
+hundred numbers reach the driver at any table size.
 """
 
 from __future__ import annotations
@@ -46,48 +48,115 @@ _HEX = re.compile(r"[0-9a-f]+")
 _KEY_BYTES = np.zeros(256, bool)
 _KEY_BYTES[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"]] = True
 
-# Alphabets from the narrowest to the widest. The share is the sum of squared character frequencies
-# that ordinary text has within the alphabet: decimal digits, capitals, or mostly lower-case letters.
+# Alphabets from the narrowest to the widest.
 _ENCODINGS = (
-    ("0123456789abcdef", 0.10),
-    ("0123456789ABCDEF", 0.10),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", 0.066),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.066),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", 0.066),
+    "0123456789abcdef",
+    "0123456789ABCDEF",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 )
 # The tests reject randomness beyond this many standard deviations (one string in a thousand).
 _REJECT = 3.29
 
-
-def ordinary_probability(text: str) -> float:
-    """How likely ordinary text of this length is to look as uniform as ``text``; 1 if it isn't random."""
-    text = text.rstrip("=")
-    n = len(text)
-    found = next(((a, share) for a, share in _ENCODINGS if set(text) <= set(a)), None)
-    if n < MIN_RANDOM or found is None or text.isdigit():
-        return 1.0
-    alphabet, share = found
-    size = len(alphabet)
+# Small letters, capitals, digits and signs; a letter is the same character in either case.
+_GROUPS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"+/_-")
+_GROUP, _CHARACTER = np.zeros(256, np.int64), np.zeros(256, np.int64)
+for _k, _first in enumerate((0, 0, 26, 36)):
+    _GROUP[[*_GROUPS[_k]]] = _k
+    _CHARACTER[[*_GROUPS[_k]]] = _first + np.arange(len(_GROUPS[_k]))
+# What is expected before anything is counted, worth a few strings: groups after each group (the last
+# row is for the first character), and characters in percent of their kind.
+_FOLLOW = np.array([[0.90, 0.04, 0.02, 0.04], [0.35, 0.55, 0.03, 0.07], [0.15, 0.05, 0.70, 0.10], [0.60, 0.20, 0.15, 0.05], [0.70, 0.20, 0.05, 0.05]])
+_SHARES = np.array([8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.2, 2.0, 0.1] + [10.0] * 10 + [25.0] * 4)
+_CELLS = _FOLLOW.size + len(_SHARES)
+
+
+def character_counts(text: str) -> np.ndarray:
+    """How often each group follows each in ``text``, and how often each character occurs."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    group = _GROUP[data]
+    follow = np.append(4, group[:-1]) * 4 + group
+    return np.bincount(np.concatenate([follow, _FOLLOW.size + _CHARACTER[data]]), minlength=_CELLS)
+
+
+class OrdinaryText:
+    """Model of ordinary strings, from the summed ``character_counts`` of many."""
+
+    def __init__(self, counts: np.ndarray | None = None, tested: int = 0):
+        counts = np.zeros(_CELLS) if counts is None else counts
+        follow = counts[: _FOLLOW.size].reshape(_FOLLOW.shape) + 100 * _FOLLOW
+        shares = counts[_FOLLOW.size :] + 5 * _SHARES
+        kinds = [shares[a:b] / shares[a:b].sum() for a, b in ((0, 26), (26, 36), (36, 40))]
+        self.tested = tested
+        self.logs = np.log(np.concatenate([(follow / follow.sum(1, keepdims=True)).ravel(), *kinds]))
+
+    def probability(self, text: str, size: int) -> float:
+        """At most how likely ordinary text is to favour chance, over ``size`` characters, as clearly as ``text``."""
+        ratio = float(character_counts(text) @ self.logs) + len(text) * math.log(size)
+        # The narrowest of several alphabets was chosen after a look at the text.
+        return math.exp(min(0.0, ratio + math.log(len(_ENCODINGS))))
+
+
+def encoding_of(text: str) -> str | None:
+    """The alphabet against which ``text`` is tested, if it is long enough and no number."""
+    if len(text) < MIN_RANDOM or text.isdigit():
+        return None
+    return next((a for a in _ENCODINGS if set(text) <= set(a)), None)
+
+
+def looks_random(text: str, alphabet: str) -> bool:
+    """Whether no test of the battery rejects ``text`` as random."""
+    n, size = len(text), len(alphabet)
     place = np.array([alphabet.index(c) for c in text], float)
     chi = size / n * float((np.bincount(place.astype(int), minlength=size) ** 2.0).sum()) - n
     uniform = (chi - (size - 1)) / math.sqrt(2 * (size - 1))
     high = place >= size / 2
     a, b = int(high.sum()), int((~high).sum())
     if not a or not b:
-        return 1.0
+        return False
     mean = 2 * a * b / n + 1
     spread = math.sqrt(max((mean - 1) * (mean - 2) / (n - 1), 1e-9))
     turns = (1 + int((high[1:] != high[:-1]).sum()) - mean) / spread
     centred = place - place.mean()
     serial = float((centred[1:] * centred[:-1]).sum() / max((centred**2).sum(), 1e-9)) * math.sqrt(n)
-    if uniform > _REJECT or abs(turns) > _REJECT or abs(serial) > _REJECT:
-        return 1.0
-    excess = (n - 1) * (size * share - 1)
-    return 0.5 * math.erfc((size - 1 + excess - chi) / math.sqrt(2 * (2 * (size - 1) + 4 * excess)))
+    return uniform <= _REJECT and abs(turns) <= _REJECT and abs(serial) <= _REJECT
+
+
+def ordinary_probability(text: str, model: OrdinaryText) -> float:
+    """How likely ordinary text is to look as random as ``text``; 1 if it isn't random."""
+    text = text.rstrip("=")
+    alphabet = encoding_of(text)
+    return model.probability(text, len(alphabet)) if alphabet and looks_random(text, alphabet) else 1.0
 
 
-def scan_texts(column: pa.Array) -> tuple[list[list[tuple]], list[list[tuple]]]:
+def _count_ordinary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Summed character counts of the strings that don't stand out as random, and in the last cell the number of all tested."""
+    first = OrdinaryText()
+    total = np.zeros(_CELLS + 1, np.int64)
+    for batch in batches:
+        for _, data, offsets in utf8_blocks(batch.column(0)):
+            starts, ends = runs(_KEY_BYTES[data], offsets)
+            long = ends - starts >= MIN_RANDOM
+            for start, end in zip(starts[long].tolist(), ends[long].tolist()):
+                text = data[start:end].tobytes().decode()
+                if encoding_of(text):
+                    total[-1] += 1
+                    if ordinary_probability(text, first) > 1e-3:
+                        total[:-1] += character_counts(text)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(_CELLS + 1)), pa.array(total)], names=["cell", "n"])
+
+
+def learn_ordinary_text(texts: DataFrame) -> OrdinaryText:
+    """The model of ordinary strings over the only column of ``texts``."""
+    counts = np.zeros(_CELLS + 1, np.int64)
+    for r in texts.mapInArrow(_count_ordinary, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        counts[r["cell"]] = r["n"]
+    return OrdinaryText(counts[:-1], int(counts[-1]))
+
+
+def scan_texts(column: pa.Array, model: OrdinaryText) -> tuple[list[list[tuple]], list[list[tuple]]]:
     """Known spans (start, kind, end) and random-looking spans (start, end, probability) of each text.
 
     Offsets count code points, ends are exclusive.
@@ -114,7 +183,7 @@ def scan_texts(column: pa.Array) -> tuple[list[list[tuple]], list[list[tuple]]]:
             text = data[start:end].tobytes().decode()
             for kind, pattern, least in ((1, _ACCESS, 20), (2, _HEX, 24)):
                 known[first + row] += [(at + m.start(), kind, at + m.end()) for m in pattern.finditer(text) if m.end() - m.start() >= least]
-            if (p := ordinary_probability(text)) < 1:
+            if (p := ordinary_probability(text, model)) < 1:
                 random[first + row].append((at, at + len(text), p))
     return [sorted(x) for x in known], random
 
@@ -141,25 +210,27 @@ def _spans(*names: str) -> T.ArrayType:
 _SPANS = T.StructType().add("known", _spans("start", "kind", "end")).add("random", _spans("start", "end", "bin"))
 
 
-@F.arrow_udf(_SPANS)
-def _scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    span = lambda *names: pa.list_(pa.struct([(n, pa.int32()) for n in names]))
-    for batch in batches:
-        known, random = scan_texts(batch)
-        yield pa.StructArray.from_arrays(
-            [
-                pa.array([[dict(zip(("start", "kind", "end"), s)) for s in row] for row in known], span("start", "kind", "end")),
-                pa.array([[{"start": a, "end": b, "bin": probability_bin(p)} for a, b, p in row] for row in random], span("start", "end", "bin")),
-            ],
-            names=["known", "random"],
-        )
-
-
-def random_threshold(scanned: DataFrame, fdr: float) -> int:
-    """The false-discovery threshold over all strings in column ``random`` of ``scanned``."""
+def _scan(model: OrdinaryText):
+    @F.arrow_udf(_SPANS)
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        span = lambda *names: pa.list_(pa.struct([(n, pa.int32()) for n in names]))
+        for batch in batches:
+            known, random = scan_texts(batch, model)
+            yield pa.StructArray.from_arrays(
+                [
+                    pa.array([[dict(zip(("start", "kind", "end"), s)) for s in row] for row in known], span("start", "kind", "end")),
+                    pa.array([[{"start": a, "end": b, "bin": probability_bin(p)} for a, b, p in row] for row in random], span("start", "end", "bin")),
+                ],
+                names=["known", "random"],
+            )
+
+    return scan
+
+
+def random_threshold(scanned: DataFrame, tested: int, fdr: float) -> int:
+    """The false-discovery threshold for column ``random`` of ``scanned``, after ``tested`` strings in all."""
     bins = scanned.select(F.explode("random.bin").alias("bin")).groupBy("bin").count().collect()
-    counts = {r["bin"]: r["count"] for r in bins}
-    return least_bin(sum(counts.values()), counts, fdr)
+    return least_bin(tested, {r["bin"]: r["count"] for r in bins}, fdr)
 
 
 def _joined(spans: Column) -> Column:
@@ -176,9 +247,10 @@ def find_secrets(docs: DataFrame, *, fdr: float = 0.01, doc_id: str = "doc_id",
     NULL and empty texts have none. Repeated rows are scanned and returned each
     on its own. Other columns are ignored.
     """
+    model = learn_ordinary_text(docs.select(text))
     # The spans are small beside the texts, and are needed for the threshold and for the result.
-    scanned = store(docs.select(F.col(doc_id).alias("doc_id"), _scan(F.col(text)).alias("s")).select("doc_id", "s.*"), "secret-spans")
-    least = random_threshold(scanned, fdr)
+    scanned = store(docs.select(F.col(doc_id).alias("doc_id"), _scan(model)(F.col(text)).alias("s")).select("doc_id", "s.*"), "secret-spans")
+    least = random_threshold(scanned, model.tested, fdr)
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
     reported = F.filter("random", lambda s: s["bin"] >= least)
     added = F.transform(reported, lambda s: F.struct(s["start"].alias("start"), F.lit(3).alias("kind"), s["end"].alias("end")))
@@ -195,15 +267,16 @@ def find_secrets(docs: DataFrame, *, fdr: float = 0.01, doc_id: str = "doc_id",
 def redact_secrets(docs: DataFrame, *, fdr: float = 0.01, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """The same rows and columns, with every secret in the text replaced by ``mark``.
 
-    Overlapping spans are replaced together. A NULL text stays NULL. The texts are scanned twice,
-    once for the threshold, instead of being shuffled to meet their spans.
+    Overlapping spans are replaced together. A NULL text stays NULL. The texts are scanned three
+    times, for the model, the threshold and the result, instead of being shuffled to meet their spans.
     """
-    least = random_threshold(docs.select(_scan(F.col(text)).alias("s")).select("s.random"), fdr)
+    model = learn_ordinary_text(docs.select(text))
+    least = random_threshold(docs.select(_scan(model)(F.col(text)).alias("s")).select("s.random"), model.tested, fdr)
 
     @F.arrow_udf("string")
     def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            known, random = scan_texts(batch)
+            known, random = scan_texts(batch, model)
             out = {}
             for row, (a, b) in enumerate(zip(known, random)):
                 spans = sorted([(s, e) for s, _, e in a] + [(s, e) for s, e, p in b if probability_bin(p) >= least])
