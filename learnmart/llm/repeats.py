@@ -130,7 +130,12 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             start, end = shard.surroundings(at)
             columns = [batch[k].take(pa.array(first + row)) for k in _KEY]
             columns += [pa.array(x) for x in (at - offsets[row], shard.ids[at].view(np.int64), shard.hash(start, end).view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=[*_KEY, "at", "bucket", "around"])
+            # Anchors of a short text can share their surroundings, the whole text. That is one place, not several.
+            places = np.ones(len(at), np.int64)
+            short = np.flatnonzero(end - start < LENGTH + _STEP)
+            places[short] = 0
+            places[short[np.unique(np.stack([start[short], end[short], shard.ids[at[short]].view(np.int64)]), axis=1, return_index=True)[1]]] = 1
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(places)], names=[*_KEY, "at", "bucket", "around", "places"])
 
 
 def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,14 +214,14 @@ def repeated_ranges(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     """Byte ranges of each text that strings of 200 bytes with an equal elsewhere cover; they may overlap."""
     rows = _rows(docs, doc_id, text)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(_find_anchors, f"doc_id {kind}, text_key long, at long, bucket long, around long")
+    found = rows.mapInArrow(_find_anchors, f"doc_id {kind}, text_key long, at long, bucket long, around long, places long")
     with temporary_table(found, "anchors") as anchors:
-        buckets = anchors.groupBy("bucket").agg(F.count("*").alias("size"), F.min("around").alias("low"), F.max("around").alias("high"))
-        buckets = buckets.where("size > 1").select("bucket", (F.col("low") != F.col("high")).alias("mixed"))
+        buckets = anchors.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("places").alias("places"), F.min("around").alias("low"), F.max("around").alias("high"))
+        buckets = buckets.where("size > 1").select("bucket", ((F.col("low") != F.col("high")) | (F.col("places") == 1)).alias("mixed"))
         shared = store(anchors.join(buckets, "bucket"), "shared-anchors")
     # One of several equal surroundings stands for them where the bucket has others too.
-    place = F.struct(*_KEY, "at")
-    same = shared.where("mixed").groupBy("bucket", "around").agg(F.count("*").alias("equal"), F.min(place).alias("first"))
+    place = F.struct(*_KEY, F.greatest(F.col("at") - _STEP, F.lit(0)).alias("start"))
+    same = shared.where("mixed").groupBy("bucket", "around").agg(F.sum("places").alias("equal"), F.min(place).alias("first"))
     marked = shared.where("mixed").join(same, ["bucket", "around"])
     opened = (F.col("equal") == 1) | place.eqNullSafe(F.col("first"))
     marks = marked.select(*_KEY, F.when(opened, F.col("at")).alias("open"), F.when(F.col("equal") > 1, F.col("at")).alias("closed"))
