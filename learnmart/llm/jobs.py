@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnmart.llm import bpe_lexicon, decontaminate, minhash, neighbours, quality, repeats, secrets, token_counts, toxicity, warc
+from learnmart.llm import bpe_lexicon, curriculum, decontaminate, hard_negatives, lexical, minhash, neighbours, quality, repeats, secrets, token_counts, toxicity, warc
 from learnmart.llm.tokenizer_files import tokenizer_path
 from learnmart.session import work_dir
 
@@ -69,3 +69,29 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = _table(spark, source_dir, "labels")
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
     return quality.grade_texts(_table(spark, source_dir, "documents"), labels.select("doc_id", grade.alias("grade")))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every hundredth embedding and its five positives, the ten hardest vectors of other labels.
+
+    Every seventh embedding counts with the next label, as if it had been labelled by mistake.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, label=label)
+
+
+def lexical_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical.search_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+# Weights 3, 1 and 2 over the whole training: the first kind of source fades out, the last one grows.
+SOURCE_SCHEDULES = ([(0, 4), (1, 2)], [(0, 1), (1, 1)], [(0, 1), (1, 3)])
+
+
+def training_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document a training run of one and a half times all words takes, in the order of training."""
+    mixed = curriculum.mix_documents(_table(spark, source_dir, "documents"), SOURCE_SCHEDULES, keep=["doc_id"])
+    first_due = F.get("placements", 0)["due"].alias("first_due")
+    out = mixed.select("doc.doc_id", "size", "source_size", "target", "taken", first_due)
+    return out.orderBy(F.col("first_due").asc_nulls_last(), "doc_id")
