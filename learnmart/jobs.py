@@ -1,8 +1,9 @@
 """Runnable jobs: one function per warehouse query, each taking ``(spark, source_dir)``.
 
 ``source_dir`` is a folder with the raw tables as Parquet (``courses.parquet``,
-``student_vle.parquet``, ...). Jobs that write tables put them in a fresh work
-folder under the session's shared checkpoint folder.
+``student_vle.parquet``, ...). Jobs that write tables put them in the folder
+that ``spark.learnmart.warehouse`` names and replace or continue what is there;
+without that setting they use a fresh folder for each call.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnmart.operators.checks import run_suite
-from learnmart.plans import analytics, audits, landed, models, pipeline, progress, reports, suites
+from learnmart.plans import analytics, audits, landed, models, pipeline, progress, quarantine, reports, suites
 from learnmart.plans.layers import MART_TABLES, Layers, StoredLayers
-from learnmart.session import checkpoint, work_dir
+from learnmart.session import checkpoint, warehouse_dir
 from learnmart.sources import RAW_TABLES, TableSource, read_table, replace_table
 from learnmart.sources import landing
+from learnmart.sources.builds import current_build, next_build
 from learnmart.sources.clustered import read_clustered, write_clustered
-from learnmart.sources.ingest import load_all, load_batch, loaded_totals
+from learnmart.sources.ingest import load_all, load_batch, loaded_totals, standing_audit
 from learnmart.sources.results import read_results, store_results
 from learnmart.streaming import clicks
 from learnmart.streaming.ingest import ingest_stream
@@ -31,7 +33,7 @@ def _layers(spark: SparkSession, source_dir: str) -> Layers:
 
 
 def _stored(spark: SparkSession, source_dir: str) -> StoredLayers:
-    return StoredLayers(spark, TableSource(spark, source_dir), work_dir(spark, "warehouse"))
+    return StoredLayers(spark, TableSource(spark, source_dir), warehouse_dir(spark, "layers"))
 
 
 def _refreshed_mart(spark: SparkSession, source_dir: str) -> StoredLayers:
@@ -134,9 +136,10 @@ def dim_course_in_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- analytics -----------------------------------------------------------------
 def _write_analytics(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    root = work_dir(spark, "analytics")
-    replace_table(df, root, name)
-    return read_table(spark, root, name)
+    root = warehouse_dir(spark, name)
+    with next_build(spark, root) as build:
+        replace_table(df, build, name)
+    return read_table(spark, current_build(spark, root), name)
 
 
 def engagement_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -230,7 +233,7 @@ def _new_run() -> tuple[str, datetime.datetime]:
 
 
 def _store_block(spark: SparkSession, results: DataFrame, run_id: str) -> DataFrame:
-    log = work_dir(spark, "quality")
+    log = warehouse_dir(spark, "quality")
     store_results(results, log)
     return read_results(spark, log).where(F.col("run_id") == run_id)
 
@@ -250,7 +253,7 @@ def clean_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the clean layer, run its checks against itself and raw, and store the block."""
     layers = _stored(spark, source_dir)
     layers.refresh_clean()
-    clean_tables = {name: layers.stored_clean(name) for name in RAW_TABLES}
+    clean_tables = layers.stored_tables("clean", RAW_TABLES)
     run_id, at = _new_run()
     results = run_suite(
         suites.clean_blocks(clean_tables, layers.raw_tables()),
@@ -260,13 +263,13 @@ def clean_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_mart_tables(layers: StoredLayers) -> dict[str, DataFrame]:
-    return {name: layers.stored_mart(name) for name in MART_TABLES}
+    return layers.stored_tables("mart", MART_TABLES)
 
 
 def mart_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild clean and mart layers, run the mart checks, and store the block."""
     layers = _refreshed_mart(spark, source_dir)
-    clean_tables = {name: layers.stored_clean(name) for name in RAW_TABLES}
+    clean_tables = layers.stored_tables("clean", RAW_TABLES)
     run_id, at = _new_run()
     results = run_suite(
         suites.mart_blocks(_stored_mart_tables(layers), clean_tables, layers.raw_tables(), set(MART_TABLES)),
@@ -284,7 +287,7 @@ def successive_check_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the raw checks twice into one log, each run judged against the one stored before it."""
     layers = _layers(spark, source_dir)
     raw = layers.raw_tables()
-    log = work_dir(spark, "quality")
+    log = warehouse_dir(spark, "quality")
     store_results(layers.raw("check_history"), log)
     runs = []
     for run in (1, 2):
@@ -406,7 +409,7 @@ def restate_check_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_check_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the history as a log, then store the smallest run's block twice; report rows and runs per layer."""
     history = _history(spark, source_dir)
-    log = work_dir(spark, "quality")
+    log = warehouse_dir(spark, "quality")
     store_results(history, log)
     first_run = history.agg(F.min("run_id").alias("r"))
     block = history.join(first_run, F.col("run_id") == F.col("r"), "left_semi")
@@ -524,6 +527,12 @@ def duplicate_key_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.duplicate_key_groups(_layers(spark, source_dir).raw_tables())
 
 
+def set_aside_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the raw rows that would fail a later gate apart from the others; count both per table."""
+    raw = _layers(spark, source_dir).raw_tables()
+    return quarantine.summarize(quarantine.store_judged(spark, quarantine.judge_rows(raw), warehouse_dir(spark, "judged")))
+
+
 def raw_orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows whose references find no parent row."""
     return audits.raw_orphan_counts(_layers(spark, source_dir).raw_tables())
@@ -556,13 +565,14 @@ AUDIT_COLUMNS = [
 
 
 def ingest_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load every landed file once into raw tables and return the batch's audit rows.
+    """Load every landed file once into raw tables and return the audit row that holds for each.
 
     The rows are returned for inspection; ``load_batch`` with its default gate
     raises instead when a file FAILs, which is how the pipeline stops.
     """
-    raw_root = work_dir(spark, "raw")
-    return load_batch(_landing_lines(spark, source_dir), raw_root, gate=False).select(*AUDIT_COLUMNS)
+    raw_root = warehouse_dir(spark, "landing")
+    load_batch(_landing_lines(spark, source_dir), raw_root, gate=False)
+    return standing_audit(spark, raw_root).select(*AUDIT_COLUMNS)
 
 
 def ingest_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -598,7 +608,7 @@ def parse_click_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop a load midway, resume it, run it again; report files and rows per dataset."""
     lines = _landing_lines(spark, source_dir)
-    raw_root = work_dir(spark, "raw")
+    raw_root = warehouse_dir(spark, "landing")
     load_batch(lines, raw_root, max_files=2, commit=False, gate=False)  # interrupted before its commit record
     load_all(lines, raw_root, batch_files=2, max_batches=1)  # stopped after one committed batch
     load_all(lines, raw_root, batch_files=4)  # resumed to the end
@@ -609,14 +619,14 @@ def ingest_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame
 
 def stream_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consume the landed line drops as a file stream into raw tables; per-dataset totals."""
-    work = work_dir(spark, "stream-ingest")
+    work = warehouse_dir(spark, "stream-ingest")
     return ingest_stream(spark, _stream_path(source_dir, "landing_lines"), f"{work}/raw", f"{work}/checkpoint")
 
 
 def write_clustered_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the raw click table partitioned by course, the hot course spread over several files."""
     clicks_raw = TableSource(spark, source_dir).raw("student_vle")
-    path = f"{work_dir(spark, 'clustered')}/student_vle"
+    path = f"{warehouse_dir(spark, 'clustered')}/student_vle"
     write_clustered(
         clicks_raw, path, ["code_module", "code_presentation"], ["id_student", "id_site", "date", "sum_click"]
     )
@@ -632,7 +642,7 @@ def _click_stream(spark: SparkSession, source_dir: str, files_per_trigger: int =
 
 def stream_daily_click_collapse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily enrollment-site click totals maintained by a streaming aggregation."""
-    work = work_dir(spark, "stream-daily")
+    work = warehouse_dir(spark, "stream-daily")
     log = clicks.run_to_changelog(
         clicks.daily_totals(_click_stream(spark, source_dir)), work, "daily_clicks", f"{work}/checkpoint"
     )
@@ -641,7 +651,7 @@ def stream_daily_click_collapse(spark: SparkSession, source_dir: str) -> DataFra
 
 def stream_course_week_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running clicks, rows and active students per course week, maintained by a stream."""
-    work = work_dir(spark, "stream-weeks")
+    work = warehouse_dir(spark, "stream-weeks")
     log = clicks.run_to_changelog(
         clicks.student_week_totals(_click_stream(spark, source_dir)), work, "student_weeks", f"{work}/checkpoint"
     )

@@ -8,13 +8,16 @@ dimension and fact rows rather than recomputing the pipeline.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from learnmart.plans import analytics, clean, mart
-from learnmart.sources import RAW_TABLES, TableSource, build_and_write, read_table, replace_table, replace_tables
+from learnmart.session import scratch
+from learnmart.sources import RAW_TABLES, TableSource, build_and_write, read_table, replace_tables
+from learnmart.sources.builds import current_build, next_build
 
 MART_TABLES = ("dim_student_enrollment", "dim_assessment", "dim_site", "fact_assessment", "fact_activity")
 
@@ -152,9 +155,10 @@ class Layers:
 class StoredLayers(Layers):
     """Layers that are written to a warehouse folder and read back from it.
 
-    ``refresh_clean`` and ``refresh_mart`` replace every table of their layer,
-    so rerunning them leaves the same tables. Facts are always rebuilt together
-    with their dimensions, which keeps surrogate keys consistent.
+    ``refresh_clean`` and ``refresh_mart`` replace every table of their layer
+    at once, so rerunning them leaves the same tables, and a refresh that fails
+    leaves the previous ones. Facts are always rebuilt together with their
+    dimensions, which keeps surrogate keys consistent.
     """
 
     def __init__(self, spark: SparkSession, source: TableSource, warehouse: str):
@@ -162,68 +166,63 @@ class StoredLayers(Layers):
         self.warehouse = warehouse.rstrip("/")
 
     def layer_root(self, layer: str) -> str:
-        return f"{self.warehouse}/{layer}"
+        """The folder that holds the current tables of a layer."""
+        return current_build(self.spark, f"{self.warehouse}/{layer}")
 
     def refresh_clean(self) -> DataFrame:
         """Write the seven clean tables (assessments before submissions) and return the clean summary."""
-        root = self.layer_root("clean")
         # Clean assessments feed the submissions' due days, but inside one plan, so
         # all seven tables can be written side by side.
-        replace_tables({name: self.clean(name) for name in RAW_TABLES}, root)
-        stored = {name: read_table(self.spark, root, name) for name in RAW_TABLES}
-        return clean.clean_summary(self.raw_tables(), stored)
+        with next_build(self.spark, f"{self.warehouse}/clean") as root:
+            replace_tables({name: self.clean(name) for name in RAW_TABLES}, root)
+        return clean.clean_summary(self.raw_tables(), self.stored_tables("clean", RAW_TABLES))
+
+    def stored_tables(self, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables of a layer, all from the same build."""
+        root = self.layer_root(layer)
+        return {name: read_table(self.spark, root, name) for name in names}
 
     def stored_clean(self, name: str) -> DataFrame:
         return read_table(self.spark, self.layer_root("clean"), name)
 
+    def mart_builders(self, root: str, *, with_courses: bool = False) -> list[dict[str, Callable[[], DataFrame]]]:
+        """How each mart table is built, in groups that need the tables of earlier groups in ``root``."""
+        tables, built = self.stored_tables("clean", RAW_TABLES), lambda name: read_table(self.spark, root, name)
+        dimensions = {
+            "dim_student_enrollment": lambda: mart.dim_student_enrollment(tables["student_info"], tables["student_registration"]),
+            "dim_assessment": lambda: mart.dim_assessment(tables["assessments"]),
+            "dim_site": lambda: mart.dim_site(tables["vle"]),
+        }
+        if with_courses:
+            dimensions["dim_course"] = lambda: mart.dim_course(tables["courses"])
+        facts = {
+            "fact_assessment": lambda: mart.fact_assessment(tables["student_assessment"], built("dim_assessment"), built("dim_student_enrollment")),
+            "fact_activity": lambda: mart.fact_activity(tables["student_vle"], built("dim_student_enrollment"), built("dim_site")),
+        }
+        return [dimensions, facts]
+
     def refresh_mart(self, *, with_courses: bool = False) -> DataFrame:
         """Write the five mart tables, dimensions first, and return their row counts.
 
-        ``with_courses`` adds the course dimension as a sixth table.
-
-        The three dimensions are built and written side by side, then the two
-        facts; each build runs its own Spark jobs (key assignment, write).
+        ``with_courses`` adds the course dimension as a sixth table. The tables
+        of a group are built and written side by side; each build runs its own
+        Spark jobs, and the copies it makes on the way are deleted.
         """
-        root = self.layer_root("mart")
-        clean_table = self.stored_clean
-        courses = {"dim_course": lambda: mart.dim_course(clean_table("courses"))} if with_courses else {}
-        build_and_write(
-            courses
-            | {
-                "dim_student_enrollment": lambda: mart.dim_student_enrollment(
-                    clean_table("student_info"), clean_table("student_registration")
-                ),
-                "dim_assessment": lambda: mart.dim_assessment(clean_table("assessments")),
-                "dim_site": lambda: mart.dim_site(clean_table("vle")),
-            },
-            root,
-        )
-        enroll = read_table(self.spark, root, "dim_student_enrollment")
-        build_and_write(
-            {
-                "fact_assessment": lambda: mart.fact_assessment(
-                    clean_table("student_assessment"), read_table(self.spark, root, "dim_assessment"), enroll
-                ),
-                "fact_activity": lambda: mart.fact_activity(
-                    clean_table("student_vle"), enroll, read_table(self.spark, root, "dim_site")
-                ),
-            },
-            root,
-        )
-        return analytics.union_all(
-            [
-                read_table(self.spark, root, name).groupBy().count().selectExpr(
-                    f"'{name}' AS table_name", "count AS row_count"
-                )
-                for name in (*MART_TABLES, *courses)
-            ]
-        )
+        with next_build(self.spark, f"{self.warehouse}/mart") as root, scratch(self.spark):
+            for builders in self.mart_builders(root, with_courses=with_courses):
+                build_and_write(builders, root)
+        names = [*MART_TABLES, *(["dim_course"] if with_courses else [])]
+        counts = [
+            table.groupBy().count().selectExpr(f"'{name}' AS table_name", "count AS row_count")
+            for name, table in self.stored_tables("mart", names).items()
+        ]
+        return analytics.union_all(counts)
 
     def stored_mart(self, name: str) -> DataFrame:
         return read_table(self.spark, self.layer_root("mart"), name)
 
-    def write_analytics(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace an analytics table and return it as stored."""
-        root = self.layer_root("analytics")
-        replace_table(df, root, name)
-        return read_table(self.spark, root, name)
+    def write_analytics(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace the analytics tables and return them as stored."""
+        with next_build(self.spark, f"{self.warehouse}/analytics") as root:
+            replace_tables(tables, root)
+        return self.stored_tables("analytics", tables)

@@ -4,17 +4,28 @@ Lineage is cut with reliable checkpoints or written tables in the folder the
 cluster names in ``spark.checkpoint.dir``. On a cluster that setting must point
 at shared storage; only a local-mode session without it gets a private
 temporary folder.
+
+Jobs keep their tables, logs and stream progress in the folder that
+``spark.learnmart.warehouse`` names, so that later runs go on from there.
+Without that setting each job gets a folder of its own.
+
+Copies that were only needed on the way are deleted when the ``scratch`` block
+around them ends, or else when the application does.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+WAREHOUSE = "spark.learnmart.warehouse"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one up only where none is configured."""
@@ -46,15 +57,47 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def warehouse_dir(spark: SparkSession, name: str) -> str:
+    """The lasting folder of a job's tables, or a fresh one if the session names no warehouse."""
+    root = spark.conf.get(WAREHOUSE, None)
+    return f"{root.rstrip('/')}/{name}" if root else work_dir(spark, name)
+
+
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as that system takes it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``work_dir`` named in this process, once nothing reads it any more."""
     if path not in _work_dirs:
         raise ValueError(f"not a work folder of this process: {path}")
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    fs, folder = file_system(spark, path)
+    fs.delete(folder, True)
     _work_dirs.discard(path)
 
 
+#: Copies made in the current ``scratch`` block.
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the copies that ``materialize`` makes inside the block when it ends; results must be written by then.
+
+    Threads belong to the block if they run in a copy of its context.
+    """
+    made: list[str] = []
+    token = _copies.set(made)
+    try:
+        yield
+    finally:
+        _copies.reset(token)
+        for path in made:
+            discard(spark, path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
@@ -67,17 +110,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Cuts lineage like ``checkpoint()``, but the copy is columnar and compressed,
     so later passes that need a few columns read only those.
     """
-    path = work_dir(df.sparkSession, name)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    made = _copies.get()
+    if made is None:
+        fs, folder = file_system(spark, path)
+        fs.deleteOnExit(folder)
+    else:
+        made.append(path)
+    return spark.read.parquet(path)
 
 
 @contextmanager
-def temporary_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+def temporary_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``df`` materialised for the time of a ``with`` block; the copy goes when the block ends."""
     spark, path = df.sparkSession, work_dir(df.sparkSession, name)
     try:
-        df.write.parquet(path)
-        yield spark.read.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
     finally:
         discard(spark, path)

@@ -1,10 +1,9 @@
 """Headered CSV files on storage: typed-as-text reads with lineage, load-once file streams, line counts.
 
-Every column is read as text (no inference). Records with unexpected fields
-are kept: Spark's corrupt-record column (``_rescued_data``) then holds the
-whole line -- for short as well as long records -- and is only filled when the
-column is part of the read schema, so audit the landed table, not a pruned
-scan of the CSV.
+Every column is read as text (no inference). Fields beyond the expected ones
+are kept in ``_rescued_data``; short records are loaded with NULLs. Spark marks
+both kinds as corrupt, but only while all columns are read, so audit the landed
+table, not a pruned scan of the CSV.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from learnmart.sources.landing import csv_fields, surplus_fields
+
 RESCUED = "_rescued_data"
 
 
@@ -35,6 +36,11 @@ def with_lineage(df: DataFrame) -> DataFrame:
     )
 
 
+def rescue_surplus(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep only the surplus fields of the lines that Spark found to be corrupt."""
+    return df.withColumn(RESCUED, surplus_fields(csv_fields(F.col(RESCUED)), len(columns)))
+
+
 def _csv_options(reader):
     return (
         reader.option("header", True)
@@ -47,7 +53,7 @@ def _csv_options(reader):
 
 def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read headered CSV files with every column as text, malformed records kept, plus lineage."""
-    return with_lineage(_csv_options(spark.read.schema(text_schema(columns))).csv(path))
+    return rescue_surplus(with_lineage(_csv_options(spark.read.schema(text_schema(columns))).csv(path)), columns)
 
 
 def ingest_csv_once(
@@ -59,7 +65,7 @@ def ingest_csv_once(
     checkpoint, and the Parquet file sink commits each micro-batch exactly once,
     so rerunning loads only new files. Returns the target table.
     """
-    stream = with_lineage(_csv_options(spark.readStream.schema(text_schema(columns))).csv(source))
+    stream = rescue_surplus(with_lineage(_csv_options(spark.readStream.schema(text_schema(columns))).csv(source)), columns)
     query = (
         stream.writeStream.format("parquet")
         .option("path", target)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,11 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
 
 
 def replace_table(df: DataFrame, root: str, name: str) -> str:
-    """Rebuild a table from a query, replacing any earlier version."""
+    """Rebuild a table from a query, replacing any earlier version in that folder.
+
+    A failure leaves the table incomplete; ``next_build`` gives tables a folder
+    that readers see only once all of it is written.
+    """
     path = table_path(root, name)
     df.write.mode("overwrite").parquet(path)
     return path
@@ -105,7 +110,7 @@ def build_and_write(builders: dict[str, Callable[[], DataFrame]], root: str, par
         replace_table(builders[name](), root, name)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(builders)))) as pool:
-        for future in [pool.submit(run, name) for name in builders]:
+        for future in [pool.submit(copy_context().run, run, name) for name in builders]:
             future.result()
 
 
@@ -126,3 +131,7 @@ class TableSource:
     def append(self, name: str, rows: DataFrame) -> None:
         """Let readers of this source see further rows of a table; the stored table stays as it is."""
         self._tables[name] = self.raw(name).unionByName(rows, allowMissingColumns=True)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Let readers of this source see these rows instead of a table's; the stored table stays as it is."""
+        self._tables[name] = rows

@@ -100,3 +100,44 @@ def test_landing_files_load_once_into_raw(spark, tmp_path):
     assert rows.count() == 3
     assert {r.code_module for r in rows.collect()} == {"AAA", "BBB"}
     assert loaded_totals(spark, raw_root).first().files == 2
+
+
+def test_line_numbers_hold_across_splits(spark, tmp_path):
+    from learnmart.sources.landing import read_landing_files
+
+    src = tmp_path / "landing" / "studentVle" / "d1"
+    lines = {name: [HEADER] + [f"{name},{k},{'x' * (k % 50)}" if k % 9 else "" for k in range(3000)] for name in ("a", "b")}
+    for name, text in lines.items():
+        _write(str(src), f"{name}.csv", text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        rows = read_landing_files(spark, str(tmp_path / "landing")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name, text in lines.items():
+        found = sorted((r["line_number"], r["line"]) for r in rows if r["file_path"].endswith(f"{name}.csv"))
+        assert found == list(enumerate(text, 1))
+
+
+def test_records_may_span_lines(spark, tmp_path, monkeypatch):
+    from learnmart.sources import landing
+
+    monkeypatch.setattr(landing, "STRETCH_BITS", 2)
+    values = ["plain", "two\nlines", 'a "quoted, word"', "\r\nstarts with a break", "lone\rreturn", "a\n\n\nb", "ends\r", ""]
+    folder = tmp_path / "landing" / "vle"
+    folder.mkdir(parents=True)
+    quote = lambda v: '"' + v.replace('"', '""') + '"'
+    text = "h1,h2,h3\r\n" + "".join(f"{k},{quote(v)},z\r\n" for k, v in enumerate(values))
+    (folder / "a.csv").write_bytes((text + '9,"never closed,z\n10,x,z\n').encode())
+    rows = {r["line_number"]: r["line"] for r in landing.read_landing_files(spark, str(tmp_path / "landing")).collect()}
+    assert sorted(rows) == list(range(1, 19))
+    table = spark.createDataFrame([(v,) for _, v in sorted(rows.items()) if v], "line string").select(landing.csv_fields(F.col("line")).alias("f"))
+    found = [r["f"] for r in table.collect()]
+    assert found[1 : len(values) + 1] == [[str(k), v, "z"] for k, v in enumerate(values)]
+    assert found[-1] == ["10", "x", "z"]
+
+
+def test_short_records_are_not_rescued(spark, tmp_path):
+    _write(str(tmp_path / "drop"), "a.csv", [HEADER, "AAA,2020J,1", 'AAA,2020J,1,2,8,3,"x,y",z'])
+    rows = sorted((r["id_site"] or "", r["_rescued_data"]) for r in read_raw_csv(spark, str(tmp_path / "drop"), COLS).collect())
+    assert rows == [("", None), ("2", "x,y,z")]
