@@ -1,18 +1,16 @@
 """Generic DataFrame operators; they know nothing about courses or students."""
 
 from learnmart.operators.aggregates import collapse_duplicates, flag_group_total
-from learnmart.operators.joins import attach_scalar, bounded_broadcast, orphans, unique_lookup
+from learnmart.operators.joins import bounded_broadcast, unique_lookup
 from learnmart.operators.keys import asc_nulls_first, dense_key
 from learnmart.operators.latest import latest_per_group
 
 __all__ = [
     "asc_nulls_first",
-    "attach_scalar",
     "bounded_broadcast",
     "collapse_duplicates",
     "dense_key",
     "flag_group_total",
     "latest_per_group",
-    "orphans",
     "unique_lookup",
 ]

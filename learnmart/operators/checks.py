@@ -289,13 +289,13 @@ def reconcile_sum(
 ) -> Check:
     """A total survives a layer change; two NULL totals are equal.
 
-    ``equal`` gives 0/1 out of 1; ``delta`` the absolute difference out of 1.
+    ``equal`` gives 0 or 1, ``delta`` the absolute difference, out of the dataset's rows.
     ``metric`` selects which total is recorded (``self`` or ``other``).
     """
 
     def run(df: DataFrame) -> DataFrame:
         # Sums of doubles depend on the order of rows; decimals add up exactly.
-        a = df.agg(F.sum(value.cast("decimal(28,8)")).alias("s"))
+        a = df.agg(F.sum(value.cast("decimal(28,8)")).alias("s"), F.count(F.lit(1)).alias("n"))
         b = other.agg(F.sum(other_value.cast("decimal(28,8)")).alias("o"))
         j = a.crossJoin(b)
         if mode == "delta":
@@ -304,7 +304,7 @@ def reconcile_sum(
             fail = F.when(F.col("s").eqNullSafe(F.col("o")), 0).otherwise(1)
         return j.select(
             fail.cast("bigint").alias("fail_count"),
-            F.lit(1).cast("bigint").alias("total_count"),
+            F.col("n").alias("total_count"),
             F.col("s" if metric == "self" else "o").cast("double").alias("metric_value"),
         )
 
@@ -345,9 +345,11 @@ def two_paths(
     def run(df: DataFrame) -> DataFrame:
         a = first.select(first_key, *[F.col(c).alias(f"_a_{c}") for c in attrs])
         b = second.select(second_key, *[F.col(c).alias(f"_b_{c}") for c in attrs])
-        j = df.select(first_key, second_key).join(a, first_key).join(b, second_key)
+        # Rows are counted per pair of keys first, so a hot key joins few rows.
+        j = df.groupBy(first_key, second_key).agg(F.count(F.lit(1)).alias("_n")).join(a, first_key).join(b, second_key)
         differs = reduce(lambda x, y: x | y, [~F.col(f"_a_{c}").eqNullSafe(F.col(f"_b_{c}")) for c in attrs])
-        return _one_row(j, F.count_if(differs), F.count(F.lit(1)))
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+        return _one_row(j, total(F.when(differs, F.col("_n"))), total("_n"))
 
     kw.setdefault("details", f"a fact row reaches different {', '.join(attrs)} by its two dimensions, so reports disagree")
     return Check(name, kw.pop("check_type", "CONSISTENCY"), evaluate=run, **kw)
@@ -637,6 +639,3 @@ def exit_gate(results: DataFrame) -> DataFrame:
         raise GateError(f"quality gate failed for layer(s): {', '.join(sorted(map(str, layers)))}")
     return fails
 
-
-def empty_results(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RESULT_SCHEMA)

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts, key lookups, orphans and scalar attachment."""
+"""Join helpers: size-checked broadcasts and key lookups."""
 
 from __future__ import annotations
 
@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast; larger ones take a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookup tables up to this size are broadcast; larger ones take a shuffle join.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that its rows take at most ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows; beyond the bound the
-    DataFrame is returned unmarked and Spark picks a shuffle join.
+    Spark's usual width of the column types gives the number of rows that fit.
+    The check reads one row more than that; beyond the bound the DataFrame is
+    returned unmarked and Spark picks a shuffle join.
     """
+    max_rows = max_bytes // max(1, df._jdf.schema().defaultSize())
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
@@ -24,13 +26,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 def unique_lookup(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key for a left lookup, so a repeated key cannot multiply the other side."""
     return df.select(*keys, *values).dropDuplicates(list(keys))
-
-
-def orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Child rows whose key finds no parent row; a NULL key is an orphan."""
-    return child.join(parent.select(*keys).distinct(), list(keys), "left_anti")
-
-
-def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row."""
-    return df.crossJoin(F.broadcast(one_row.limit(1)))

@@ -81,8 +81,17 @@ def engagement_performance(
 def _resolved_activity(activity: DataFrame, dim_enroll: DataFrame, dim_sites: DataFrame) -> DataFrame:
     """Activity facts whose enrollment and site both resolve, with the enrollment's course and site type."""
     sites = bounded_broadcast(dim_sites.select("site_key", "activity_type"))
-    enroll = dim_enroll.select(ENROLLMENT_KEY, *COURSE)
-    return activity.select(*ACTIVITY_FACT).join(sites, "site_key").join(enroll, ENROLLMENT_KEY)
+    return _in_course(activity, dim_enroll, COURSE).join(sites, "site_key")
+
+
+def _in_course(activity: DataFrame, dim_enroll: DataFrame, columns: list[str]) -> DataFrame:
+    """Activity facts whose enrollment resolves, with columns of the enrollment.
+
+    Facts that were resolved just now still have them; only stored ones look them up.
+    """
+    if all(c in activity.columns for c in columns):
+        return activity.where(F.col(ENROLLMENT_KEY).isNotNull()).select(*ACTIVITY_FACT, *columns)
+    return activity.select(*ACTIVITY_FACT).join(dim_enroll.select(ENROLLMENT_KEY, *columns), ENROLLMENT_KEY)
 
 
 def activity_over_time(activity: DataFrame, dim_enroll: DataFrame, dim_sites: DataFrame) -> DataFrame:
@@ -115,10 +124,7 @@ def activity_type_share(activity: DataFrame, dim_enroll: DataFrame, dim_sites: D
 
 def weekly_active_students(activity: DataFrame, dim_enroll: DataFrame) -> DataFrame:
     """Distinct active students and clicks per course and course week."""
-    enroll = dim_enroll.select(ENROLLMENT_KEY, "id_student", *COURSE)
-    rows = activity.select(*ACTIVITY_FACT).join(enroll, ENROLLMENT_KEY).withColumn(
-        "course_week_number", course_week("activity_date")
-    )
+    rows = _in_course(activity, dim_enroll, ["id_student", *COURSE]).withColumn("course_week_number", course_week("activity_date"))
     return rows.groupBy(*COURSE, "course_week_number").agg(
         F.count_distinct("id_student").alias("active_students"),
         F.sum("total_clicks").cast("bigint").alias("total_clicks"),

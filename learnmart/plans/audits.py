@@ -191,13 +191,14 @@ def flag_agreement(clean: dict[str, DataFrame]) -> DataFrame:
 
 def _key_resolution(fact: DataFrame, fact_name: str, key: str, dim: DataFrame) -> DataFrame:
     keys = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_found", F.lit(True))
-    j = fact.select(key).join(keys, key, "left")
+    j = fact.groupBy(key).agg(_count_all().alias("_n")).join(keys, key, "left")
+    rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
     return j.agg(
         F.lit(fact_name).alias("fact"),
         F.lit(key).alias("key_column"),
-        F.count_if(F.col(key).isNull()).alias("null_keys"),
-        F.count_if(F.col("_found").isNull()).alias("unresolved"),
-        _count_all().alias("total"),
+        rows(F.col(key).isNull()).alias("null_keys"),
+        rows(F.col("_found").isNull()).alias("unresolved"),
+        rows(F.lit(True)).alias("total"),
     )
 
 
@@ -313,9 +314,11 @@ def course_conformance_two_paths(mart: dict[str, DataFrame]) -> DataFrame:
 
     def one(name: str, fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
         other = dim.select(key, F.col("code_module").alias("_om"), F.col("code_presentation").alias("_op"))
-        j = fact.select("student_enrollment_key", key).join(enroll, "student_enrollment_key").join(other, key)
+        pairs = fact.groupBy("student_enrollment_key", key).agg(_count_all().alias("_n"))
+        j = pairs.join(enroll, "student_enrollment_key").join(other, key)
+        rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
         bad = ~F.col("_em").eqNullSafe(F.col("_om")) | ~F.col("_ep").eqNullSafe(F.col("_op"))
-        return j.agg(F.lit(name).alias("dataset"), F.count_if(bad).alias("mismatches"), _count_all().alias("checked"))
+        return j.agg(F.lit(name).alias("dataset"), rows(bad).alias("mismatches"), rows(F.lit(True)).alias("checked"))
 
     return one("fact_assessment", mart["fact_assessment"], mart["dim_assessment"], "assessment_key").unionByName(
         one("fact_activity", mart["fact_activity"], mart["dim_site"], "site_key")

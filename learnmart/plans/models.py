@@ -26,21 +26,21 @@ def weekly_profiles(activity: DataFrame, dim_enroll: DataFrame) -> DataFrame:
     """One row per enrollment with log-scaled clicks per course week (zeros for inactive enrollments)."""
     rows = activity.where(F.col("student_enrollment_key").isNotNull())
     per_week = rows.groupBy("student_enrollment_key", course_week("activity_date").alias("wk")).agg(F.sum("total_clicks").alias("c"))
-    # Every week up to the last one with clicks has a place; clicks without a day count in the total only.
-    places = list(range((per_week.agg(F.max("wk")).first()[0] or 0) + 1))
-    wide = per_week.groupBy("student_enrollment_key").pivot("wk", places).agg(F.first("c"))
-    wide = wide.join(per_week.groupBy("student_enrollment_key").agg(F.sum("c").alias("_total")), "student_enrollment_key")
-    weeks = [F.coalesce(F.col(str(w)), F.lit(0)).cast("double") for w in places]
+    # Every week with clicks has a place, so a stray late day adds one place. Clicks without a day count in the total only.
+    weeks = sorted(r["wk"] for r in per_week.where("wk IS NOT NULL").select("wk").distinct().collect()) or [0]
+    by_week = F.map_from_entries(F.collect_list(F.when(F.col("wk").isNotNull(), F.struct("wk", F.coalesce("c", F.lit(0)).alias("c")))))
+    profiles = per_week.groupBy("student_enrollment_key").agg(F.sum("c").alias("_total"), by_week.alias("_weeks"))
     base = dim_enroll.select("student_enrollment_key", "id_student", "code_module", "code_presentation")
-    rows = base.join(wide, "student_enrollment_key", "left")
-    return rows.select(
+    rows = base.join(profiles, "student_enrollment_key", "left")
+    clicks = F.transform(F.lit(weeks).cast("array<bigint>"), lambda w: F.coalesce(F.element_at("_weeks", w), F.lit(0)).cast("double"))
+    return rows.withColumn("_clicks", clicks).select(
         "student_enrollment_key",
         "id_student",
         "code_module",
         "code_presentation",
         F.coalesce("_total", F.lit(0)).cast("bigint").alias("total_clicks"),
-        sum([F.when(w > 0, 1).otherwise(0) for w in weeks]).alias("active_weeks"),
-        array_to_vector(F.array(*[F.log1p(w) for w in weeks])).alias("features"),
+        F.size(F.filter("_clicks", lambda c: c > 0)).alias("active_weeks"),
+        array_to_vector(F.transform("_clicks", F.log1p)).alias("features"),
     )
 
 
@@ -101,7 +101,9 @@ def early_features(
     clicks = clicks.join(sites, "id_site", "left").withColumn(
         "activity_type", F.lower(F.trim(F.coalesce(F.col("activity_type"), F.lit("unknown"))))
     )
-    types = ACTIVITY_TYPES + ["unknown"]
+    # Clicks on types beyond the accepted ones share a feature.
+    types = [*ACTIVITY_TYPES, "unknown", "other"]
+    clicks = clicks.withColumn("activity_type", F.when(F.col("activity_type").isin(types), F.col("activity_type")).otherwise("other"))
     by_type = clicks.groupBy(*ENROLLMENT).pivot("activity_type", types).agg(F.sum("c"))
     totals = clicks.groupBy(*ENROLLMENT).agg(
         F.sum("c").alias("early_clicks"),

@@ -3,7 +3,6 @@
 from learnmart.sources.tables import (
     RAW_TABLES,
     TableSource,
-    append_table,
     build_and_write,
     conform,
     drop_lineage,
@@ -17,7 +16,6 @@ from learnmart.sources.tables import (
 __all__ = [
     "RAW_TABLES",
     "TableSource",
-    "append_table",
     "build_and_write",
     "conform",
     "drop_lineage",

@@ -1,4 +1,4 @@
-"""Table I/O: read a layer's tables by name, replace, append, or replace one block.
+"""Table I/O: read a layer's tables by name, replace them, or replace one block.
 
 A layer is a folder with one Parquet table per name. Writes go through the
 DataFrame writer; a dynamic partition overwrite replaces only the partitions a
@@ -48,16 +48,6 @@ def replace_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def append_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> str:
-    """Append rows to a log table, creating it when missing."""
-    path = table_path(root, name)
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
 def replace_scope(df: DataFrame, root: str, name: str, scope: Sequence[str]) -> str:
     """Replace only the partitions (one per ``scope`` value combination) present in ``df``.
 

@@ -2,9 +2,14 @@
 
 The streaming aggregation keeps running totals in Spark's state store (use
 the RocksDB provider for large state); each micro-batch emits the keys it
-changed (update mode). ``foreachBatch`` writes those rows to a changelog
-partitioned by micro-batch, replacing its own partition on a retry, so the
-sink is idempotent. The current table is the newest row per key.
+changed (update mode). ``foreachBatch`` writes those rows to a segment of a
+changelog, replacing that segment on a retry, so the sink is idempotent. The
+current table is the newest row per key.
+
+Segments are merged level by level: ten of one level become one of the next,
+with the newest row of each key. Readers take the largest segments that cover
+all micro-batches, so a key is read a few times at most, however long the
+stream has run. Merged segments stay for readers that have begun with them.
 
 No watermark is set: every row counts however late it arrives.
 """
@@ -13,13 +18,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnmart.functions import course_week, to_int, to_long
+from learnmart.session import file_system
 from learnmart.sources.tables import replace_scope, table_path
 
-EPOCH = "_epoch"
+EPOCH, LEVEL, INDEX = "_epoch", "_level", "_index"
+MERGED = 10
+MEASURES = ["clicks", "rows"]
 DAILY_KEYS = ["id_student", "code_module", "code_presentation", "id_site", "date"]
 
 
@@ -52,8 +60,20 @@ def student_week_totals(stream: DataFrame) -> DataFrame:
 def run_to_changelog(updates: DataFrame, root: str, name: str, checkpoint: str) -> str:
     """Run a streaming aggregation over everything available now into a changelog table."""
 
+    keys = [c for c in updates.columns if c not in MEASURES]
+
     def write(batch: DataFrame, epoch: int) -> None:
-        replace_scope(batch.withColumn(EPOCH, F.lit(epoch).cast("bigint")), root, name, [EPOCH])
+        def put(rows: DataFrame, level: int, index: int) -> None:
+            replace_scope(rows.withColumns({LEVEL: F.lit(level), INDEX: F.lit(index)}), root, name, [LEVEL, INDEX])
+
+        put(batch.withColumn(EPOCH, F.lit(epoch).cast("bigint")), 0, epoch)
+        level, count = 1, epoch + 1
+        while count % MERGED == 0:  # the last of ten segments is there
+            count //= MERGED
+            spark, path = batch.sparkSession, table_path(root, name)
+            parts = [(level - 1, i) for i in range((count - 1) * MERGED, count * MERGED)]
+            put(_newest(_read_segments(spark, path, parts), keys), level, count - 1)
+            level += 1
 
     query = (
         updates.writeStream.outputMode("update")
@@ -68,11 +88,43 @@ def run_to_changelog(updates: DataFrame, root: str, name: str, checkpoint: str)
     return table_path(root, name)
 
 
+def _segments(spark: SparkSession, path: str) -> set[tuple[int, int]]:
+    """Level and number of every segment of a changelog."""
+    fs, folder = file_system(spark, path)
+    numbers = lambda parent, column: [
+        (int(f.getPath().getName().split("=")[1]), f.getPath()) for f in fs.listStatus(parent) if f.getPath().getName().startswith(f"{column}=")
+    ]
+    return {(level, index) for level, below in numbers(folder, LEVEL) for index, _ in numbers(below, INDEX)}
+
+
+def covering_segments(there: set[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The fewest segments that hold every micro-batch; one without rows has no segment."""
+    end, at, chosen = max((index + 1 for level, index in there if level == 0), default=0), 0, []
+    top = max((level for level, _ in there), default=0)
+    while at < end:
+        fit = [k for k in range(top, -1, -1) if at % MERGED**k == 0 and at + MERGED**k <= end and (k, at // MERGED**k) in there]
+        level = fit[0] if fit else 0
+        chosen += [(level, at // MERGED**level)] if fit else []
+        at += MERGED**level
+    return chosen
+
+
+def _read_segments(spark: SparkSession, path: str, segments: Sequence[tuple[int, int]]) -> DataFrame:
+    wanted = F.struct(LEVEL, INDEX).isin([F.struct(F.lit(level), F.lit(index)) for level, index in segments])
+    levels = F.col(LEVEL).isin([level for level, _ in segments]) & F.col(INDEX).isin([index for _, index in segments])
+    return spark.read.parquet(path).where(levels & wanted).drop(LEVEL, INDEX)
+
+
+def _newest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key; NULL keys count as equal."""
+    values = [c for c in log.columns if c not in keys]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH).alias("_row"))
+    return newest.select(*keys, "_row.*").select(*log.columns)
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The newest changelog row of each key (the current state of the aggregate)."""
-    log = spark.read.parquet(path)
-    newest = F.max(EPOCH).over(Window.partitionBy(*[F.col(k) for k in keys]))
-    return log.withColumn("_newest", newest).where(F.col(EPOCH) == F.col("_newest")).drop("_newest", EPOCH)
+    return _newest(_read_segments(spark, path, covering_segments(_segments(spark, path))), keys).drop(EPOCH)
 
 
 def collapse_daily(spark: SparkSession, path: str) -> DataFrame:

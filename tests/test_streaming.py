@@ -57,3 +57,22 @@ def test_landing_stream_loads_each_path_once(spark, tmp_path):
         spark.createDataFrame(rows, landing.LINE_SCHEMA).coalesce(1).write.parquet(f"{drops}/drop={i}")
     totals = ingest_stream(spark, drops, str(tmp_path / "raw"), str(tmp_path / "ckpt")).first()
     assert (totals.files, totals.records, totals.rescued) == (2, 2, 1)
+
+
+def test_segments_are_merged_level_by_level(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clicks, "MERGED", 3)
+    batches = [[("A", "P", 1, 10, "7", str(i + 1)), ("A", "P", i, 11, None, "1")] for i in range(10)]
+    src, work = str(tmp_path / "clicks"), str(tmp_path / "work")
+    _drops(spark, src, batches)
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    log = clicks.run_to_changelog(clicks.daily_totals(stream), work, "daily", f"{work}/ckpt")
+    assert clicks.covering_segments(clicks._segments(spark, log)) == [(2, 0), (0, 9)]
+    want = clean.clean_student_vle(spark.createDataFrame([r for b in batches for r in b], SCHEMA))
+    assert sorted(map(str, clicks.collapse_daily(spark, log).collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_missing_merge_is_read_in_parts():
+    there = {(0, i) for i in range(25) if i != 4} | {(1, 0)}
+    assert clicks.covering_segments(there) == [(1, 0), *[(0, i) for i in range(10, 25)]]
+    assert clicks.covering_segments(there - {(1, 0)})[:5] == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 5)]
+    assert clicks.covering_segments(set()) == []
