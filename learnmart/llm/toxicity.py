@@ -16,20 +16,24 @@ turns the weight of a text's hits into its score.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+import unicodedata
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnmart.llm.blocks import runs
+from learnmart.llm.blocks import runs, spread
 
 LEARN_ROWS = 20_000
-MIN_STEM, MAX_STEM = 4, 16
+# Beginnings of words have 4 letters or more; shorter words count as a whole. No word of a language has more than 64 letters.
+MIN_STEM, MAX_STEM, MAX_WORD = 4, 16, 64
 MIN_FUZZY = 5
+# In scripts without blanks any run of 2 to 6 characters may be a word.
+RUN_LENGTHS = range(2, 7)
 # Toxic documents that must hold a term, however many there are: rare insults count too.
 MIN_SUPPORT = 5
 CONTEXT = 48
@@ -39,8 +43,8 @@ MAX_CLEAN_NEAR = 0.001
 HIT_WEIGHTS = (1.0, 0.25, 1.0, 0.25)
 
 _QUOTES = "\"“”„«»"
-# Words that report what somebody else said.
-_REPORTING = ("said", "says", "called", "quote", "quoted", "wrote", "dijo", "dit", "sagte")
+# Words that report what somebody else said; a model can be given others.
+REPORTING = ("said", "says", "called", "quote", "quoted", "wrote", "dijo", "dit", "sagte")
 
 
 @dataclass
@@ -53,18 +57,19 @@ class Automaton:
     word: np.ndarray  # number of the word that a state ends with at most one misspelling, or -1
 
 
-def build_automaton(stems: list[str], words: list[str]) -> Automaton:
-    """Intersect the trie of ``stems`` (matched exactly, as prefixes) and ``words`` (whole, one edit) with the edits."""
-    letters = sorted({c for w in [*stems, *words] for c in w})
+def build_automaton(stems: list[str], words: list[str], short: list[str] = ()) -> Automaton:
+    """Intersect the trie with the edits: ``stems`` match as prefixes, ``words`` as a whole with one edit, ``short`` ones exactly."""
+    letters = sorted({c for w in [*stems, *words, *short] for c in w})
     classes = np.zeros(0x110000, np.uint8 if len(letters) < 250 else np.uint16)
     classes[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
 
     trie: list[dict[str, int]] = [{}]
     whole: set[int] = set()
     number: dict[int, int] = {}
+    exact: dict[int, int] = {}
     fuzzy: set[int] = {0}  # nodes on the path of a word that may be misspelt
-    for kind, listed in (("stem", stems), ("word", words)):
-        for w in listed:
+    for kind, listed in (("stem", stems), ("word", words), ("short", short)):
+        for place, w in enumerate(listed):
             node = 0
             for c in w:
                 if c not in trie[node]:
@@ -75,8 +80,10 @@ def build_automaton(stems: list[str], words: list[str]) -> Automaton:
                     fuzzy.add(node)
             if kind == "stem":
                 whole.add(node)
+            elif kind == "word":
+                number[node] = place
             else:
-                number[node] = words.index(w)
+                exact[node] = len(words) + place
 
     def closed(state: set[tuple[int, int]]) -> frozenset:
         """With the nodes that leaving out a letter of the lexicon reaches."""
@@ -111,12 +118,32 @@ def build_automaton(stems: list[str], words: list[str]) -> Automaton:
     stem, word = np.zeros(len(numbers), bool), np.full(len(numbers), -1)
     for state, k in numbers.items():
         stem[k] = any(e == 0 and n in whole for n, e in state)
-        word[k] = min((number[n] for n, _ in state if n in number), default=-1)
+        word[k] = min([number[n] for n, _ in state if n in number] or [exact[n] for n, e in state if e == 0 and n in exact], default=-1)
     return Automaton(classes, table, stem, word)
 
 
+# Scripts that write words without blanks between them: ideographs, kana, Thai, Lao, Myanmar and Khmer.
+_SOLID = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3041, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+
+
+@cache
 def _letters() -> np.ndarray:
-    return np.array([chr(c).isalnum() for c in range(0x10000)])
+    """Of each code point: 1 for what words are made of (letters, digits and the signs on them), 2 in scripts without blanks."""
+    kinds = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)], np.uint8)
+    for first, last in _SOLID:
+        kinds[first : last + 1] *= 2
+    return kinds
+
+
+def word_ranges(points: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Starts and ends of all words, and the number of those between blanks.
+
+    They come first. In scripts without blanks a word may start at every character of a run.
+    """
+    kinds = letters[points]
+    starts, ends = runs(kinds == 1, offsets)
+    first, last = runs(kinds == 2, offsets)
+    return np.append(starts, spread(first, last - first)), np.append(ends, np.repeat(last, last - first)), len(starts)
 
 
 @dataclass
@@ -134,7 +161,7 @@ def find_hits(lowered: list[str], automaton: Automaton, letters: np.ndarray) ->
     lengths = np.fromiter(map(len, lowered), np.int64, len(lowered))
     offsets = np.concatenate([[0], np.cumsum(lengths)])
     points = np.frombuffer("".join(lowered).encode("utf-32-le", "replace"), np.uint32)
-    starts, ends = runs(letters[np.minimum(points, 0xFFFF)], offsets)
+    starts, ends, _ = word_ranges(points, offsets, letters)
     classes = automaton.classes[points]
     found, kinds = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     live, state, step = np.arange(len(starts)), np.ones(len(starts), np.int32), 0
@@ -155,21 +182,21 @@ def find_hits(lowered: list[str], automaton: Automaton, letters: np.ndarray) ->
     return Hits(row, starts[at] - offsets[row], ends[at] - offsets[row], np.concatenate(kinds))
 
 
-def hit_weights(texts: list[str], automaton: Automaton, letters: np.ndarray) -> np.ndarray:
+def hit_weights(texts: list[str], automaton: Automaton, letters: np.ndarray, reporting: Sequence[str] = REPORTING) -> np.ndarray:
     """The summed weight of each text's hits."""
     lowered = [t.lower() for t in texts]
     out = np.zeros(len(texts))
     hits = find_hits(lowered, automaton, letters)
     for row, start, end, word in zip(hits.row.tolist(), hits.start.tolist(), hits.end.tolist(), hits.word.tolist()):
-        out[row] += HIT_WEIGHTS[2 * (word >= 0) + is_quoted(lowered[row], start, end)]
+        out[row] += HIT_WEIGHTS[2 * (word >= 0) + is_quoted(lowered[row], start, end, reporting)]
     return out
 
 
-def is_quoted(text: str, start: int, end: int, context: int = CONTEXT) -> bool:
+def is_quoted(text: str, start: int, end: int, reporting: Sequence[str] = REPORTING, context: int = CONTEXT) -> bool:
     """Whether the text around a word marks it as somebody else's."""
     before, after = text[max(0, start - context) : start], text[end : end + context]
     opened = any(q in before for q in _QUOTES) and any(q in after for q in _QUOTES)
-    return opened or any(w in _REPORTING for w in before.split()[-3:])
+    return opened or any(w in reporting for w in before.split()[-3:])
 
 
 @dataclass
@@ -180,19 +207,25 @@ class ToxicityModel:
     words: list[str]
     bias: float
     slope: float
+    short: list[str] = field(default_factory=list)
+    reporting: Sequence[str] = REPORTING
 
     def column(self, text: Column) -> Column:
         """The score of a text column, from 0 to 1. NULL and empty texts score as texts without hits."""
-        model = self
+        weight, bias, slope = _weigher(self.stems, self.words, self.short, self.reporting), self.bias, self.slope
+        return 1 / (1 + F.exp(-(F.lit(bias) + F.lit(slope) * F.log1p(weight(text)))))
 
-        @F.arrow_udf("double")
-        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            automaton, letters = build_automaton(model.stems, model.words), _letters()
-            for batch in batches:
-                found = np.concatenate([hit_weights(t, automaton, letters) for t in _blocks(batch)] or [np.zeros(0)])
-                yield pa.array(1 / (1 + np.exp(-(model.bias + model.slope * np.log1p(found)))))
 
-        return score(text)
+def _weigher(stems: list[str], words: list[str], short: list[str], reporting: Sequence[str]):
+    """The summed weight of the hits of a text column. The automaton is built once, here, and shipped to the tasks."""
+    automaton = build_automaton(stems, words, short)
+
+    @F.arrow_udf("double")
+    def weight(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array(np.concatenate([hit_weights(t, automaton, _letters(), reporting) for t in _blocks(batch)] or [np.zeros(0)]))
+
+    return weight
 
 
 def _blocks(batch: pa.Array) -> Iterator[list[str]]:
@@ -208,8 +241,8 @@ def _blocks(batch: pa.Array) -> Iterator[list[str]]:
 
 
 # -- learning -----------------------------------------------------------------------
-def choose_terms(counts: dict[str, tuple[int, int]], toxic: int, clean: int, min_support: int) -> tuple[list[str], list[str]]:
-    """Stems and words that mark toxic documents, from the documents of each kind that hold them.
+def choose_terms(counts: dict[str, tuple[int, int]], toxic: int, clean: int, min_support: int) -> tuple[list[str], list[str], list[str]]:
+    """Stems, words and short words that mark toxic documents, from the documents of each kind that hold them.
 
     ``counts`` has beginnings of words, and whole words with a trailing blank.
     A stem is as long as it can be without losing documents.
@@ -221,7 +254,7 @@ def choose_terms(counts: dict[str, tuple[int, int]], toxic: int, clean: int, min
     stems: list[str] = []
     children: dict[str, list[str]] = {}
     for term in counts:
-        if not term.endswith(" ") and len(term) > MIN_STEM:
+        if not term.endswith(" "):
             children.setdefault(term[:-1], []).append(term)
     for term in sorted((t for t in counts if not t.endswith(" ") and telling(t)), key=lambda t: (len(t), t)):
         if any(term.startswith(s) for s in stems):
@@ -230,14 +263,16 @@ def choose_terms(counts: dict[str, tuple[int, int]], toxic: int, clean: int, min
             term = longer[0]
         stems.append(term)
     words = [t[:-1] for t in counts if t.endswith(" ") and len(t) > MIN_FUZZY and telling(t)]
-    return sorted(set(stems)), sorted(words)
+    short = [t[:-1] for t in counts if t.endswith(" ") and len(t) <= MIN_STEM and telling(t)]
+    return sorted(set(stems)), sorted(words), sorted(short)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = LEARN_ROWS, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = LEARN_ROWS, reporting: Sequence[str] = REPORTING, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Learn from the labelled documents, from at most ``max_rows`` of them (those with the smallest id hashes).
 
     Labels other than 0 and 1, labels without a document and NULL ids teach
     nothing. Without any labelled toxic document no text gets a score above 0.5.
+    ``reporting`` lists words after which an insult counts as quoted.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("labelled")).agg(F.max(label).alias("label"))
     known = known.orderBy(F.xxhash64("labelled"), "labelled").limit(max_rows)
@@ -252,11 +287,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = LEARN_
             for value, kind in zip(batch["text"], batch["label"].to_pylist()):
                 lowered = (value.as_py() or "").lower()
                 points = np.frombuffer(lowered.encode("utf-32-le", "replace"), np.uint32)
-                starts, ends = runs(letters[np.minimum(points, 0xFFFF)], np.array([0, len(points)]))
-                terms = set()
-                for w in {lowered[a:b] for a, b in zip(starts.tolist(), ends.tolist()) if b - a >= MIN_STEM}:
+                starts, ends, spaced = word_ranges(points, np.array([0, len(points)]), letters)
+                ranges, terms = [*zip(starts.tolist(), ends.tolist())], set()
+                for w in {lowered[a:b] for a, b in ranges[:spaced] if b - a <= MAX_WORD}:
                     terms.update(w[:n] for n in range(MIN_STEM, min(len(w), MAX_STEM) + 1))
-                    terms.add(w[:MAX_STEM] + " ")
+                    terms.add(w + " ")
+                terms.update(lowered[a : a + n] for a, b in ranges[spaced:] for n in RUN_LENGTHS if a + n <= b)
                 seen[kind] += 1
                 for t in terms:
                     counts.setdefault(t, [0, 0])[kind] += 1
@@ -271,14 +307,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = LEARN_
     telling = counted.where((F.col("term") == "") | (F.col("toxic") >= MIN_SUPPORT) & (F.col("clean") * 20 * F.lit(max(toxic, 1)) <= F.col("toxic") * F.lit(max(total[1] - toxic, 1))))
     counts = {r["term"]: (r["toxic"], r["clean"]) for r in telling.collect()}
     toxic, clean = counts.pop("", (0, 0))
-    stems, words = choose_terms(counts, toxic, clean, MIN_SUPPORT)
-    if not stems:
+    stems, words, short = choose_terms(counts, toxic, clean, MIN_SUPPORT)
+    if not stems and not short:
         return ToxicityModel([], [], math.log((toxic + 0.5) / (clean + 1.5)) if clean >= toxic else 0.0, 0.0)
 
     # A word stays open to misspellings only if clean documents hardly have any word that is so close.
+    automaton = build_automaton([], words)
+
     @F.arrow_udf("array<int>")
     def near(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton, letters = build_automaton([], words), _letters()
+        letters = _letters()
         for batch in batches:
             out = []
             for texts in _blocks(batch):
@@ -293,16 +331,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = LEARN_
     common = {r["word"] for r in close if r["count"] > MAX_CLEAN_NEAR * clean}
     words = [w for k, w in enumerate(words) if k not in common]
 
-    @F.arrow_udf("double")
-    def weight(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton, letters = build_automaton(stems, words), _letters()
-        for batch in batches:
-            yield pa.array(np.concatenate([hit_weights(t, automaton, letters) for t in _blocks(batch)] or [np.zeros(0)]))
-
+    weight = _weigher(stems, words, short, reporting)
     # Rows with equal hits come back once, with their number.
     seen = rows.select(weight("text").alias("x"), "label").groupBy("x", "label").count().collect()
     x, y, n = (np.array([r[k] for r in seen], float) for k in ("x", "label", "count"))
-    return ToxicityModel(stems, words, *fit_logistic(np.log1p(x), y, n))
+    return ToxicityModel(stems, words, *fit_logistic(np.log1p(x), y, n), short, reporting)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray, penalty: float = 1e-4) -> tuple[float, float]:

@@ -6,6 +6,7 @@ import hashlib
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from learnmart.llm import neighbours, quality, toxicity, warc
 from learnmart.llm.components import connected_components
@@ -151,3 +152,46 @@ def test_damaged_archive_is_refused(spark):
     spark.createDataFrame([("no such digest", "WARC/1.1\r\n")], "digest string, header string").write.parquet(f"{path}/records")
     with pytest.raises(PySparkException, match="digest"):
         warc.read_archive(spark, path).collect()
+
+
+def test_insults_of_any_length_and_script_are_learnt(spark):
+    # Invented insults: three letters, twenty letters, and made-up words in Hindi and Chinese.
+    insults = ["zok", "grumblozventerdiksum", "झबोरिया", "咔喏吧"]
+    rng = np.random.default_rng(5)
+    han = [chr(c) for c in range(0x4E00, 0x4E40)]
+    hindi = ["कमल", "नदी", "पहाड़", "किताब", "सूरज", "बादल"]
+    rows = []
+    for k in range(1200):
+        words = [*rng.choice(FILLER + hindi, 20), "".join(rng.choice(han, 12))]
+        if k % 4 == 0:
+            insult = insults[k // 4 % 4]
+            words.insert(int(rng.integers(10)), insult if k // 4 % 4 < 3 else "".join(rng.choice(han, 4)) + insult + "".join(rng.choice(han, 3)))
+        rows.append((k, " ".join(words), int(k % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    bad = ["you zok", "grumblozventerdiksum!", "such a grumblozventerdyksum", "तुम झबोरिया हो", "一丁咔喏吧丂"]
+    good = ["baron zo velter", "zokal", "कमल नदी", "一丁七丂", "ventersum", ""]
+    scored = spark.createDataFrame([(t,) for t in bad + good], "t string").select("t", model.column(F.col("t")).alias("s")).collect()
+    assert {r["t"] for r in scored if r["s"] >= 0.5} == {*bad}
+
+
+def test_archive_records_have_their_required_fields(spark):
+    pages = spark.createDataFrame([(1, "http://x.example/a", "<p>"), (2, "http://x.example/b", "<p>")], "page_id long, url string, html string")
+    path = work_dir(spark, "archive-test")
+    warc.write_archive(pages, path)
+    headers = sorted(r["header"] for r in warc.read_archive(spark, path).collect())
+    for header in headers:
+        for name in ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"):
+            assert header.count(f"\n{name}: ") == 1
+    assert [h.count("WARC-Profile: ") for h in headers] == [h.count("WARC-Type: revisit") for h in headers]
+    assert sum(h.count("WARC-Profile: ") for h in headers) == 1
+
+
+def test_archive_and_quality_of_nothing(spark):
+    path = work_dir(spark, "archive-test")
+    warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert warc.parse_records(warc.read_archive(spark, path)).count() == 0
+    docs, labels = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, toxic int")
+    assert toxicity.score_toxicity(docs, labels).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert neighbours.nearest_neighbours(vectors, vectors["vec_id"] > 0).count() == 0
