@@ -131,6 +131,26 @@ def ordinary_probability(text: str, model: OrdinaryText) -> float:
     return model.probability(text, len(alphabet)) if alphabet and looks_random(text, alphabet) else 1.0
 
 
+def random_parts(text: str, model: OrdinaryText) -> tuple[list[tuple[int, int, float]], list[str]]:
+    """The random-looking parts of a run of key characters (start, end, probability), and all strings tested.
+
+    A slash may belong to a key or stand between the parts of a path. The run
+    is tested as a whole and piece by piece, and the likelier reading counts.
+    """
+    core = text.rstrip("=")
+    tested = [core] if encoding_of(core) else []
+    whole = ordinary_probability(text, model) if tested else 1.0
+    pieces, at = [], 0
+    for piece in text.split("/") if "/" in core else []:
+        if encoding_of(piece.rstrip("=")):
+            tested.append(piece.rstrip("="))
+            pieces.append((at, at + len(piece), ordinary_probability(piece, model)))
+        at += len(piece) + 1
+    if whole < min([p for *_, p in pieces], default=1.0):
+        return [(0, len(text), whole)], tested
+    return [p for p in pieces if p[2] < 1], tested
+
+
 def _count_ordinary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Summed character counts of the strings that don't stand out as random, and in the last cell the number of all tested."""
     first = OrdinaryText()
@@ -140,11 +160,10 @@ def _count_ordinary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             starts, ends = runs(_KEY_BYTES[data], offsets)
             long = ends - starts >= MIN_RANDOM
             for start, end in zip(starts[long].tolist(), ends[long].tolist()):
-                text = data[start:end].tobytes().decode()
-                if encoding_of(text):
-                    total[-1] += 1
-                    if ordinary_probability(text, first) > 1e-3:
-                        total[:-1] += character_counts(text)
+                parts, tested = random_parts(data[start:end].tobytes().decode(), first)
+                total[-1] += len(tested)
+                if tested and min([p for *_, p in parts], default=1.0) > 1e-3:
+                    total[:-1] += character_counts(tested[0])
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(_CELLS + 1)), pa.array(total)], names=["cell", "n"])
 
 
@@ -178,13 +197,13 @@ def scan_texts(column: pa.Array, model: OrdinaryText) -> tuple[list[list[tuple]]
         padded = (np.append(pads, -1)[np.searchsorted(pads, ends)] == ends) & ~(_KEY_BYTES[np.append(data, 0)[after]] & ~np.isin(after, offsets))
         ends = np.where(padded, after, ends)
         rows = np.searchsorted(offsets, starts, "right") - 1
+        characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
         for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist()):
-            at = int(((data[offsets[row] : start] & 0xC0) != 0x80).sum())
+            at = int(characters[start] - characters[offsets[row]])
             text = data[start:end].tobytes().decode()
             for kind, pattern, least in ((1, _ACCESS, 20), (2, _HEX, 24)):
                 known[first + row] += [(at + m.start(), kind, at + m.end()) for m in pattern.finditer(text) if m.end() - m.start() >= least]
-            if (p := ordinary_probability(text, model)) < 1:
-                random[first + row].append((at, at + len(text), p))
+            random[first + row] += [(at + a, at + b, p) for a, b, p in random_parts(text, model)[0]]
     return [sorted(x) for x in known], random
 
 
