@@ -12,9 +12,14 @@ digest, or a record whose payload is missing, ends the read with an error.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What a revisit record says about itself: its payload has the digest of an earlier record's.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 # Digits of Spark's base-32 numbers, and those of RFC 4648 at the same places.
 _PLAIN_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _RFC_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -29,7 +34,7 @@ def sha1_base32(payload: Column) -> Column:
 
 
 def write_archive(
-    pages: DataFrame, path: str, *, page_id: str = "page_id", url: str = "url", html: str = "html", min_revisit_bytes: int = 0
+    pages: DataFrame, path: str, *, page_id: str = "page_id", url: str = "url", html: str = "html", min_revisit_bytes: int = 0, written_at: datetime | None = None
 ) -> None:
     """Write one WARC record per row of ``pages`` under ``path``.
 
@@ -38,8 +43,10 @@ def write_archive(
     Smaller payloads are all responses. A NULL html is an empty payload, and a
     NULL url an empty target. Rows that repeat an id are records of their own;
     those that repeat the response's id are responses too. A NULL id comes
-    after all others. Other columns are ignored.
+    after all others. Other columns are ignored. ``written_at`` is the date of
+    all records, by default now.
     """
+    date = (written_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(page_id).alias("page_id"), F.coalesce(F.col(url), F.lit("")).alias("url"), body.alias("payload"))
     # Digests travel without their payloads. Equal payloads meet as partial minima, so a page with
@@ -56,7 +63,7 @@ def write_archive(
     revisit = (F.col("payload_bytes") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     records = records.withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
     records = records.withColumn("refers_to", F.when(revisit, F.col("first_id")))
-    records.select("digest", _header().alias("header")).write.parquet(f"{path}/records")
+    records.select("digest", _header(date).alias("header")).write.parquet(f"{path}/records")
 
     # Equal digests stand for equal bytes, so any copy will do. Each task drops its own copies before
     # the payloads are shuffled, which happens once.
@@ -64,7 +71,7 @@ def write_archive(
     stored.dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
 
 
-def _header() -> Column:
+def _header(date: str) -> Column:
     """The record's header lines; a revisit also names the record that it refers to."""
     uri = F.regexp_replace("url", r"[\r\n]", "")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -73,9 +80,10 @@ def _header() -> Column:
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.col("record_type")),
         line("WARC-Record-ID", page("page_id")),
+        line("WARC-Date", F.lit(date)),
         line("WARC-Target-URI", uri),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
-        F.when(F.col("record_type") == "revisit", line("WARC-Refers-To", page("refers_to"))).otherwise(F.lit("")),
+        F.when(F.col("record_type") == "revisit", F.concat(line("WARC-Profile", F.lit(REVISIT_PROFILE)), line("WARC-Refers-To", page("refers_to")))).otherwise(F.lit("")),
         line("Content-Type", F.lit("text/html")),
         line("Content-Length", F.col("payload_bytes").cast("string")),
     )
