@@ -6,9 +6,10 @@ of a grade above k is the logistic of the value less threshold k. It yields
 the expected grade, and the probability of reaching a grade that is wanted,
 which selects texts.
 
-The features are hashed character trigrams and the text's shape. Learning runs
-on shards of a bounded sample of rated texts, and the shards' models are
-averaged; scoring runs over whole texts.
+The features are hashed character trigrams, the text's shape, and how much of
+it repeats what stands just before. Learning runs on a bounded sample of rated
+texts. A large sample is learnt in shards whose models are averaged; scoring
+runs over whole texts.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from learnmart.llm.toxicity import held_out
 
 LEARN_ROWS = 20_000
 BUCKETS = 1 << 12
-SHARDS = 8
+SHARD_ROWS = 10_000
+# A trigram counts as repeated if it also stands at most this many bytes before, as in a word written twice.
+REPEAT_REACH = 24
 
 # Classes of bytes whose shares describe a text's shape: letters, digits, blanks, line ends, other ASCII, the rest.
 _SHAPE = np.full(256, 5)
@@ -34,14 +37,17 @@ _SHAPE[:128] = 4
 _SHAPE[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 0
 _SHAPE[0x30:0x3A] = 1
 _SHAPE[0x20], _SHAPE[0x0A] = 2, 3
-WIDTH = BUCKETS + 8
+WIDTH = BUCKETS + 9
 
 
 def text_features(column: pa.Array) -> Iterator[np.ndarray]:
-    """Features of each text: root frequencies of hashed trigrams, shares of byte classes, length, variety."""
+    """Features of each text: root frequencies of hashed trigrams, shares of byte classes, length, variety, repetition."""
     for _, data, offsets in utf8_blocks(column):
         wide = data.astype(np.uint32)
         grams = ((wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(2654435761) >> np.uint32(20)).astype(np.int64) if len(data) > 2 else np.zeros(0, np.int64)
+        small, repeated = grams.astype(np.uint16), np.zeros(len(grams), bool)
+        for lag in range(2, REPEAT_REACH + 1):
+            repeated[lag:] |= small[lag:] == small[:-lag]
         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
             x = np.zeros(WIDTH)
             counts = np.bincount(grams[a : max(a, b - 2)], minlength=BUCKETS)
@@ -49,6 +55,7 @@ def text_features(column: pa.Array) -> Iterator[np.ndarray]:
             x[BUCKETS : BUCKETS + 6] = np.bincount(_SHAPE[data[a:b]], minlength=6) / max(1, b - a)
             x[BUCKETS + 6] = np.log1p(b - a) / 10
             x[BUCKETS + 7] = np.count_nonzero(counts) / max(1, min(b - a, BUCKETS))
+            x[BUCKETS + 8] = np.count_nonzero(repeated[a : max(a, b - 2)]) / max(1, b - a - 2)
             yield x
 
 
@@ -130,11 +137,14 @@ def learn_quality(docs: DataFrame, ratings: DataFrame, *, max_rows: int = LEARN_
     rows = docs.select(F.col(doc_id).alias("rated"), F.col(text).alias("text")).join(F.broadcast(known), "rated")
 
     def fit(shard: pa.Table) -> pa.Table:
-        x = np.array([*text_features(shard["text"].combine_chunks())], np.float32)
+        x = np.empty((len(shard), WIDTH), np.float32)
+        for row, features in zip(x, text_features(shard["text"].combine_chunks())):
+            row[:] = features
         w, thresholds = fit_ordinal(x, shard["grade"].to_numpy(), grades)
         return pa.table({"rows": [len(x)], "model": [np.concatenate([w, thresholds])]})
 
-    shards = rows.withColumn("shard", F.pmod(F.xxhash64("rated", F.lit(1)), F.lit(SHARDS))).groupBy("shard")
+    count = -(-known.count() // SHARD_ROWS)
+    shards = rows.withColumn("shard", F.pmod(F.xxhash64("rated", F.lit(1)), F.lit(max(1, count)))).groupBy("shard")
     fitted = shards.applyInArrow(fit, "rows long, model array<double>").collect()
     if not fitted:
         return QualityModel(np.zeros(WIDTH), np.zeros(grades - 1))
