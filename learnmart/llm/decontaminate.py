@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from learnmart.llm.blocks import RangeHasher, runs, spread, utf8_blocks
 
 WINDOW = 10
+# Places are followed for so many at a time.
+FOLLOWED = 1 << 21
 BLOCK_ITEM_BYTES = 32 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -60,7 +62,8 @@ class Benchmark:
     vocabulary: np.ndarray  # sorted hashes of its words
     keys: np.ndarray  # distinct windows as suffix keys
     sizes: np.ndarray  # words in each window
-    places: np.ndarray  # where the window first stands among all words of the block
+    place_starts: np.ndarray  # where each window stands among all words of the block: ranges of ``places``
+    places: np.ndarray
     item_starts: np.ndarray  # which items hold each window: ranges of ``items``
     items: np.ndarray
     names: list[str]
@@ -81,7 +84,9 @@ class Benchmark:
         keys, index, which = np.unique(suffix_keys(words + 1, places, sizes, window), return_index=True, return_inverse=True)
         pairs = np.unique(np.stack([which, item]), axis=1)
         starts = np.searchsorted(pairs[0], np.arange(len(keys) + 1))
-        return cls(vocabulary, keys, sizes[index], places[index], starts, pairs[1], names)
+        order = np.argsort(which, kind="stable")
+        place_starts = np.searchsorted(which[order], np.arange(len(keys) + 1))
+        return cls(vocabulary, keys, sizes[index], place_starts, places[order], starts, pairs[1], names)
 
 
 @dataclass
@@ -95,6 +100,36 @@ class Matches:
     items: tuple[np.ndarray, np.ndarray]  # row, item
 
 
+def longest_matches(where: np.ndarray, found: np.ndarray, row_of: np.ndarray, bench: Benchmark) -> tuple[np.ndarray, np.ndarray]:
+    """Length and first word of the longest match of each row, up to the last row that has one; the first of equals.
+
+    ``where``, ``found`` and ``row_of`` are the windows found, ordered by place.
+    A match goes on as long as windows follow each other both here and at one
+    of their places in the benchmark, so every place is followed. A bounded
+    number of rows is looked at together.
+    """
+    longest, longest_at = np.zeros(row_of[-1] + 1, np.int64), np.zeros(row_of[-1] + 1, np.int64)
+    held = bench.place_starts[found + 1] - bench.place_starts[found]
+    row_ends = np.flatnonzero(np.append(row_of[1:] != row_of[:-1], True)) + 1
+    total, first = np.append(0, np.cumsum(held)), 0
+    while first < len(where):
+        fit = np.searchsorted(total[row_ends], total[first] + FOLLOWED, "right")
+        last = row_ends[max(fit - 1, np.searchsorted(row_ends, first, "right"))]
+        part = slice(first, last)
+        w, row, size = (np.repeat(x, held[part]) for x in (where[part], row_of[part], bench.sizes[found[part]]))
+        shift = w - bench.places[spread(bench.place_starts[found[part]], held[part])]
+        order = np.lexsort((w, shift, row))
+        w, row, size, shift = w[order], row[order], size[order], shift[order]
+        joined = np.append(False, (np.diff(w) == 1) & (np.diff(shift) == 0) & (np.diff(row) == 0))
+        heads = np.flatnonzero(~joined)
+        ends = np.append(heads[1:], len(w)) - 1
+        length = w[ends] + size[ends] - w[heads]
+        best = np.lexsort((-w[heads], length, row[heads]))  # of a row's matches the last one written stays
+        longest[row[heads][best]], longest_at[row[heads][best]] = length[best], w[heads][best]
+        first = last
+    return longest, longest_at
+
+
 def search_shard(data: np.ndarray, offsets: np.ndarray, bench: Benchmark, window: int, hasher: RangeHasher) -> Matches:
     """Sort the shard's suffixes and find every window of the benchmark among them."""
     hashes, begins = word_hashes(data, offsets, hasher)
@@ -131,16 +166,10 @@ def search_shard(data: np.ndarray, offsets: np.ndarray, bench: Benchmark, window
     np.add.at(covered, where + bench.sizes[found], -1)
     first, end = runs(np.cumsum(covered)[:-1] > 0, begins)
 
-    # Windows that follow each other both here and in the benchmark are one longer match.
-    order = np.lexsort((where, where - bench.places[found]))
-    w, f = where[order], found[order]
-    joined = np.concatenate([[False], (np.diff(w) == 1) & (np.diff(bench.places[f]) == 1) & (row_of[order][1:] == row_of[order][:-1])])
-    heads = np.flatnonzero(~joined)
-    last = np.append(heads[1:], len(w)) - 1
-    size, row = w[last] + bench.sizes[f[last]] - w[heads], row_of[order][heads]
-    best = np.lexsort((-w[heads], size, row))
-    longest[row[best]] = size[best]
-    longest_at[row[best]] = w[heads][best] - begins[row[best]]
+    order = np.lexsort((where, row_of))
+    length, at = longest_matches(where[order], found[order], row_of[order], bench)
+    some = np.flatnonzero(length)
+    longest[some], longest_at[some] = length[some], at[some] - begins[some]
 
     hold = bench.item_starts[found + 1] - bench.item_starts[found]
     pairs = np.unique(np.stack([np.repeat(row_of, hold), bench.items[spread(bench.item_starts[found], hold)]]), axis=1)
