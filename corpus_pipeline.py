@@ -2,7 +2,12 @@
 
 Each stage is a function ``(spark, docs, sf_dir) -> DataFrame`` over all that
 its predecessor kept. ``run`` writes every result as Parquet in the session's
-shared checkpoint folder and reads it again for the next stage.
+shared checkpoint folder and reads it again for the next stage; only the last
+result stays there.
+
+A NULL or empty text is no near duplicate, holds no benchmark passage and no
+secret, and is as toxic as a text without insults, so it passes all stages. In
+the end it has no token ids.
 """
 
 from __future__ import annotations
@@ -11,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnmart.llm import bpe_lexicon, decontaminate, minhash, secrets, toxicity
-from learnmart.llm.tables import store
 from learnmart.llm.tokenizer_files import tokenizer_path
+from learnmart.session import discard, scratch, work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +38,10 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials and random-looking keys cut out of the text."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    redacted = secrets.redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +60,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in order, from the table ``documents`` on."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = work_dir(spark, name.replace(" ", "-"))
+        with scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if before:
+            discard(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
