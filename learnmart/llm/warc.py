@@ -17,6 +17,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnmart.llm.tables import without_old_shuffles
+
 # What a revisit record says about itself: its payload has the digest of an earlier record's.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -63,12 +65,14 @@ def write_archive(
     revisit = (F.col("payload_bytes") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     records = records.withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
     records = records.withColumn("refers_to", F.when(revisit, F.col("first_id")))
-    records.select("digest", _header(date).alias("header")).write.parquet(f"{path}/records")
+    records = records.select("digest", _header(date).alias("header"))
 
     # Equal digests stand for equal bytes, so any copy will do. Each task drops its own copies before
     # the payloads are shuffled, which happens once.
     stored = rows.select(F.sha2("payload", 256).alias("digest"), "payload")
-    stored.dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    with without_old_shuffles(pages.sparkSession):
+        records.write.parquet(f"{path}/records")
+        stored.dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
 
 
 def _header(date: str) -> Column:
