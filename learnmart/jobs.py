@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnmart.operators.checks import run_suite
-from learnmart.plans import analytics, audits, landed, models, pipeline, progress, quarantine, reports, suites
+from learnmart.plans import analytics, audits, landed, models, pipeline, planned, progress, quarantine, reports, suites
 from learnmart.plans.layers import MART_TABLES, Layers, StoredLayers
 from learnmart.session import checkpoint, warehouse_dir
 from learnmart.sources import RAW_TABLES, TableSource, read_table, replace_table
@@ -187,6 +187,20 @@ def weekly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return progress.weekly_retention(layers.dim_student_enrollment, layers.dim_course)
 
 
+def activity_before_deadlines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per assessment, online activity in the week before the due day against submitting and scoring."""
+    layers = _layers(spark, source_dir)
+    return planned.activity_before_deadlines(
+        layers.activity_rows, layers.submission_rows, layers.dim_student_enrollment, layers.dim_assessment
+    )
+
+
+def planned_week_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clicks on each resource before, in and after the weeks for which it was planned."""
+    layers = _layers(spark, source_dir)
+    return planned.planned_week_use(layers.activity_rows, layers.dim_site)
+
+
 def withdrawal_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Withdrawal counts, rates and mean unregistration day per value of each demographic attribute."""
     return analytics.withdrawal_patterns(_layers(spark, source_dir).dim_student_enrollment)
@@ -278,6 +292,16 @@ def mart_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store_block(spark, results, run_id)
 
 
+def raw_suite_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status and number of violations of every raw check."""
+    return raw_quality_suite(spark, source_dir).select("dataset", "check_name", "status", "fail_count")
+
+
+def clean_suite_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status and number of violations of every clean check on freshly built tables."""
+    return clean_quality_suite(spark, source_dir).select("dataset", "check_name", "status", "fail_count")
+
+
 def mart_suite_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status of every mart check on a freshly built mart, with what a violation means."""
     return mart_quality_suite(spark, source_dir).select("dataset", "check_name", "status", "details")
@@ -596,6 +620,14 @@ def landing_to_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return landed.landing_to_activity(_stored(spark, source_dir), _landing_lines(spark, source_dir))
 
 
+def daily_landing_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing drops arriving one after the other in one warehouse, with what it holds after each."""
+    warehouse = warehouse_dir(spark, "daily")
+    return landed.refresh_by_drop(
+        lambda: StoredLayers(spark, TableSource(spark, source_dir), warehouse), _landing_lines(spark, source_dir)
+    )
+
+
 def parse_click_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw click rows parsed from the landed click extracts, with lineage and surplus fields."""
     lines = _landing_lines(spark, source_dir)

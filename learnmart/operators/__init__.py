@@ -1,6 +1,6 @@
 """Generic DataFrame operators; they know nothing about courses or students."""
 
-from learnmart.operators.aggregates import collapse_duplicates, flag_group_total
+from learnmart.operators.aggregates import collapse_duplicates, correlation, flag_group_total
 from learnmart.operators.joins import bounded_broadcast, unique_lookup
 from learnmart.operators.keys import asc_nulls_first, dense_key
 from learnmart.operators.latest import latest_per_group
@@ -9,6 +9,7 @@ __all__ = [
     "asc_nulls_first",
     "bounded_broadcast",
     "collapse_duplicates",
+    "correlation",
     "dense_key",
     "flag_group_total",
     "latest_per_group",

@@ -1,10 +1,10 @@
-"""Grouping operators: collapse repeated keys, and flag rows whose group total misses a target."""
+"""Grouping operators: collapse repeated keys, correlate two values, flag rows whose group total misses a target."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,15 @@ def collapse_duplicates(df: DataFrame, keys: Sequence[str], sums: Sequence[str],
     )
 
 
+def correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation of two double columns over a group; NULL where one of them does not vary.
+
+    Spark's own ``corr`` divides by zero there. Both must be NULL in the same rows.
+    """
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
 def flag_group_total(
     df: DataFrame, keys: Sequence[str], value: str, target: float, tolerance: float, flag: str
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnmart.functions import course_week, to_int, to_long, week_label
-from learnmart.operators import bounded_broadcast, unique_lookup
+from learnmart.operators import bounded_broadcast, correlation, unique_lookup
 from learnmart.plans.clean import CLEAN_ASSESSMENTS_SQL, CLEAN_STUDENT_ASSESSMENT_SQL
 from learnmart.plans.mart import (
     COURSE,
@@ -210,14 +210,11 @@ def engagement_score_correlation(engagement: DataFrame) -> DataFrame:
     y = F.col("avg_score_weighted")
     out = rows.groupBy(*COURSE).agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr(x, y).alias("_r"),
-        F.stddev_pop(x).alias("_sx"),
-        F.stddev_pop(y).alias("_sy"),
+        correlation(x, y).alias("pearson_r"),
         F.avg(x).alias("mean_clicks"),
         F.avg(y).alias("mean_score"),
     )
-    defined = (F.col("n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
-    return out.select(*COURSE, "n", F.when(defined, F.col("_r")).alias("pearson_r"), "mean_clicks", "mean_score")
+    return out.select(*COURSE, "n", "pearson_r", "mean_clicks", "mean_score")
 
 
 def late_submission_rates(assessments_clean: DataFrame, submissions_clean: DataFrame) -> DataFrame:

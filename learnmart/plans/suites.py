@@ -96,7 +96,7 @@ def raw_blocks(raw: dict[str, DataFrame]) -> list[Block]:
             ck.in_domain("domain_disability", "disability", DISABILITY),
             ck.in_domain("domain_age_band", "age_band", AGE_BANDS),
             ck.in_domain("domain_highest_education", "highest_education", EDUCATION_LEVELS),
-            ck.in_domain("domain_imd_band_format", "imd_band", RAW_IMD_BANDS, severity="WARN"),
+            ck.in_domain("domain_imd_band_format", "imd_band", [*IMD_BANDS, "?"], severity="WARN"),
             ck.rule(
                 "range_attempts_credits",
                 _int("num_of_prev_attempts").isNull() | _int("studied_credits").isNull()

@@ -49,3 +49,12 @@ def test_activity_weeks_drop_unresolved(spark):
     )
     rows = {r.course_week_number: (r.course_week, r.total_clicks) for r in analytics.activity_over_time(activity, dim, sites).collect()}
     assert rows == {0: ("Before course", 2), 1: ("Week 1", 2), 2: ("Week 2", 1)}
+
+
+def test_correlation_is_null_where_scores_do_not_vary(spark):
+    rows = [("A", 1, 50.0), ("A", 2, 50.0), ("B", 1, 40.0), ("B", 3, 80.0), ("C", 5, 60.0)]
+    engagement = spark.createDataFrame(
+        [(m, "P", c, s) for m, c, s in rows], "code_module string, code_presentation string, total_clicks long, avg_score_weighted double"
+    )
+    found = {r.code_module: r.pearson_r for r in analytics.engagement_score_correlation(engagement).collect()}
+    assert found["A"] is None and found["C"] is None and abs(found["B"] - 1) < 1e-12

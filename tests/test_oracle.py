@@ -4,7 +4,7 @@ import pytest
 
 import support
 from learnmart import jobs
-from learnmart.plans import analytics, audits, clean, mart, progress, reports
+from learnmart.plans import analytics, audits, clean, mart, planned, progress, reports
 from learnmart.sources import ingest, landing
 from learnmart.streaming import clicks
 
@@ -94,6 +94,8 @@ REPORT_CASES = {
     "stream_course_week_clicks": clicks.STREAM_COURSE_WEEK_CLICKS_SQL,
     "activity_by_course_progress": progress.ACTIVITY_BY_COURSE_PROGRESS_SQL,
     "longest_activity_break": progress.LONGEST_ACTIVITY_BREAK_SQL,
+    "activity_before_deadlines": planned.ACTIVITY_BEFORE_DEADLINES_SQL,
+    "planned_week_use": planned.PLANNED_WEEK_USE_SQL,
     "weekly_retention": progress.WEEKLY_RETENTION_SQL,
     "pass_rate_by_layer": reports.PASS_RATE_BY_LAYER_SQL,
     "issue_counts_by_check_type": reports.ISSUE_COUNTS_BY_CHECK_TYPE_SQL,

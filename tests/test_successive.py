@@ -3,7 +3,7 @@
 import duckdb
 import support
 from learnmart import jobs
-from learnmart.plans import analytics
+from learnmart.plans import analytics, clean
 
 WEEK = ["code_module", "code_presentation", "activity_type", "course_week_number"]
 
@@ -54,3 +54,24 @@ def test_every_mart_check_explains_itself(spark):
     assert all(r.details.strip() for r in rows)
     assert {r.status for r in rows if r.check_name.startswith("measure_")} == {"INFO"}
     assert [r.status for r in rows if r.check_name == "dim_course_exists"] == ["WARN"]
+
+
+def test_drops_one_by_one_leave_what_all_at_once_would(spark, tmp_path):
+    folder = support.data_dir("sf0.001")
+    spark.conf.set("spark.learnmart.warehouse", str(tmp_path))
+    try:
+        first, again = (sorted(jobs.daily_landing_refresh(spark, folder).collect()) for _ in range(2))
+    finally:
+        spark.conf.unset("spark.learnmart.warehouse")
+    assert len(first) == 3 and all(r.files == 1 for r in first)
+    con = support.duck(folder)
+    before = con.execute(f"SELECT count(*) FROM ({clean.CLEAN_STUDENT_VLE_SQL})").fetchall()[0][0]
+    assert first[0].daily_rows - first[0].new_daily_rows == before
+    landed = jobs.parse_click_extracts(spark, folder).selectExpr(
+        "code_module", "code_presentation", "try_cast(id_student AS bigint) id_student", "try_cast(id_site AS bigint) id_site", "date", "sum_click"
+    ).toPandas()
+    con.register("landed_clicks", landed)
+    con.execute(f"CREATE OR REPLACE VIEW student_vle AS SELECT * FROM '{folder}/student_vle.parquet' UNION ALL BY NAME SELECT * FROM landed_clicks")
+    rows, clicks = con.execute(f"SELECT count(*), sum(sum_click) FROM ({clean.CLEAN_STUDENT_VLE_SQL})").fetchall()[0]
+    assert (first[-1].daily_rows, first[-1].total_clicks) == (rows, clicks)
+    assert {(r.daily_rows, r.new_daily_rows, r.total_clicks) for r in again} == {(rows, 0, clicks)}
