@@ -21,6 +21,9 @@ first, about 3 in 100 offsets:
 Equal strings within one Arrow batch are settled where they are, and one of
 them goes on to meet those of other batches. A passage that very many documents
 share therefore sends one row per batch into the shuffle.
+
+What is deleted is decided on 128 bits: next to its 64-bit bucket identifier, a
+string must agree in a second hash, which shares no table entry with the first.
 """
 
 from __future__ import annotations
@@ -65,7 +68,8 @@ class Shard:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, hasher: RangeHasher):
         self.offsets, n = offsets, len(data)
-        self.hash: RangeHash = hasher(data)
+        hash_of: RangeHash = hasher(data)
+        self.second: RangeHash = hasher(data + np.uint8(1))  # takes every byte's value from another table entry
         lengths = np.diff(offsets)
         self.whole = np.ones(n, bool)  # offsets with 200 bytes of their own text ahead
         tail = np.minimum(lengths, LENGTH - 1)
@@ -76,7 +80,7 @@ class Shard:
         if n < LENGTH:
             return
         at = np.arange(n - DEPTHS[0] + 1)
-        ids = self.hash(at, at + DEPTHS[0])
+        ids = hash_of(at, at + DEPTHS[0])
         for depth in DEPTHS[:-1]:
             ids = refine(ids, depth)
         self.ids[: len(ids)] = ids
@@ -96,9 +100,21 @@ class Shard:
         at = spread(start, count)
         return np.unique(at[self.smallest[at] == np.repeat(self.ids[anchors], count)])
 
-    def deepest(self, at: np.ndarray) -> np.ndarray:
-        """Identifiers of the buckets of 200-byte strings."""
-        return mix(self.ids[at] * np.uint64(0xD6E8FEB86659FD93) + self.ids[at + _STEP])
+    def deepest(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Identifiers of the buckets of 200-byte strings, and their second hashes."""
+        return mix(self.ids[at] * np.uint64(0xD6E8FEB86659FD93) + self.ids[at + _STEP]), self.second(at, at + LENGTH)
+
+
+def _group(ids: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings equal another one here, and which stand for themselves and their equals."""
+    order = np.lexsort((seconds, ids))
+    a, b = ids[order], seconds[order]
+    new = np.ones(len(ids) + 1, bool)
+    new[1:-1] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    again, first = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
+    again[order] = ~(new[:-1] & new[1:])
+    first[order] = new[:-1]
+    return again, first
 
 
 def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +145,7 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             row = np.searchsorted(offsets, at, "right") - 1
             start, end = shard.surroundings(at)
             columns = [batch[k].take(pa.array(first + row)) for k in _KEY]
-            columns += [pa.array(x) for x in (at - offsets[row], shard.ids[at].view(np.int64), shard.hash(start, end).view(np.int64))]
+            columns += [pa.array(x) for x in (at - offsets[row], shard.ids[at].view(np.int64), shard.second(start, end).view(np.int64))]
             # Anchors of a short text can share their surroundings, the whole text. That is one place, not several.
             places = np.ones(len(at), np.int64)
             short = np.flatnonzero(end - start < LENGTH + _STEP)
@@ -145,7 +161,7 @@ def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """
     hasher = RangeHasher()
     for batch in batches:
-        parts: list[tuple[np.ndarray, ...]] = []  # row, start, end, identifier
+        parts: list[tuple[np.ndarray, ...]] = []  # row, start, identifier, second hash
         settled: list[tuple[np.ndarray, ...]] = []
         lists = {k: batch[k] for k in ("open", "closed")}
         for first, data, offsets in utf8_blocks(batch["text"]):
@@ -163,12 +179,9 @@ def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             settled.append((first + row, start - row - offsets[row], end - row - offsets[row]))
             at = shard.strings_at(found["open"])
             row = np.searchsorted(offsets, at, "right") - 1
-            parts.append((first + row, at - offsets[row], shard.deepest(at)))
-        row, at, ids = (np.concatenate(x) for x in zip(*parts))
-        _, place, count = np.unique(ids, return_inverse=True, return_counts=True)
-        again = count[place] > 1
-        sent = np.zeros(len(ids), bool)
-        sent[np.unique(place, return_index=True)[1]] = True
+            parts.append((first + row, at - offsets[row], *shard.deepest(at)))
+        row, at, ids, seconds = (np.concatenate(x) for x in zip(*parts))
+        again, sent = _group(ids, seconds)
         settled_row, settled_start, settled_end = (np.concatenate(x) for x in zip(*settled))
         # Neighbouring offsets that are settled here make one range.
         order = np.lexsort((at[again], row[again]))
@@ -182,9 +195,10 @@ def _compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         known = np.arange(len(rows)) >= sent.sum()
         keys = np.concatenate([ids[sent], mix(np.arange(len(rows) - int(sent.sum()), dtype=np.uint64))])
         columns = [batch[k].take(pa.array(rows)) for k in _KEY]
-        columns += [pa.array(starts), pa.array(ends), pa.array(keys.view(np.int64)), pa.array(known)]
+        seconds = np.concatenate([seconds[sent], np.zeros(len(rows) - int(sent.sum()), np.uint64)])
+        columns += [pa.array(starts), pa.array(ends), pa.array(keys.view(np.int64)), pa.array(seconds.view(np.int64)), pa.array(known)]
         for k in range(0, max(len(rows), 1), 100_000):
-            yield pa.RecordBatch.from_arrays([c.slice(k, 100_000) for c in columns], names=[*_KEY, "start", "end", "bucket", "known"])
+            yield pa.RecordBatch.from_arrays([c.slice(k, 100_000) for c in columns], names=[*_KEY, "start", "end", "bucket", "second", "known"])
 
 
 _RESULT = (
@@ -231,9 +245,9 @@ def repeated_ranges(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
 
     null_safe = [rows[k].eqNullSafe(marks[k]) for k in _KEY]
     edges = rows.join(marks, null_safe).select(rows["doc_id"], rows["text_key"], "text", "open", "closed")
-    edges = edges.mapInArrow(_compare_edges, f"doc_id {kind}, text_key long, start long, end long, bucket long, known boolean")
+    edges = edges.mapInArrow(_compare_edges, f"doc_id {kind}, text_key long, start long, end long, bucket long, second long, known boolean")
     # Equals within a batch are one row here, so no bucket grows with the number of copies.
-    met = edges.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+    met = edges.withColumn("size", F.count("*").over(Window.partitionBy("bucket", "second")))
     return store(met.where("known OR size > 1").select(*_KEY, "start", "end"), "repeated-ranges")
 
 
