@@ -1,31 +1,30 @@
-"""Continuously maintained click aggregates over a stream of raw click rows.
+"""Continuously maintained click totals over a stream of raw click rows.
 
-The streaming aggregation keeps running totals in Spark's state store (use
-the RocksDB provider for large state); each micro-batch emits the keys it
-changed (update mode). ``foreachBatch`` writes those rows to a segment of a
-changelog, replacing that segment on a retry, so the sink is idempotent. The
-current table is the newest row per key.
+Each micro-batch is summed by itself, and ``foreachBatch`` writes its sums to a
+segment of a log, replacing that segment on a retry, so the sink is
+idempotent. The current total of a key is the sum over the segments. A batch
+thus costs what its own rows cost, however many keys there are already.
 
 Segments are merged level by level: ten of one level become one of the next,
-with the newest row of each key. Readers take the largest segments that cover
-all micro-batches, so a key is read a few times at most, however long the
-stream has run. Merged segments stay for readers that have begun with them.
+with one row for each key. Readers take the largest segments that cover all
+micro-batches, so a key is read a few times at most, however long the stream
+has run. Merged segments stay for readers that have begun with them.
 
-No watermark is set: every row counts however late it arrives.
+Every row counts however late it arrives.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnmart.functions import course_week, to_int, to_long
 from learnmart.session import file_system
 from learnmart.sources.tables import replace_scope, table_path
 
-EPOCH, LEVEL, INDEX = "_epoch", "_level", "_index"
+LEVEL, INDEX = "_level", "_index"
 MERGED = 10
 MEASURES = ["clicks", "rows"]
 DAILY_KEYS = ["id_student", "code_module", "code_presentation", "id_site", "date"]
@@ -43,41 +42,39 @@ def typed_clicks(stream: DataFrame) -> DataFrame:
 
 
 def daily_totals(stream: DataFrame) -> DataFrame:
-    """Running clicks and row counts per enrollment, site and parsed day."""
-    return typed_clicks(stream).groupBy(*DAILY_KEYS).agg(
-        F.sum("sum_click").alias("clicks"), F.count(F.lit(1)).alias("rows")
-    )
+    """What each row adds to the clicks and row counts per enrollment, site and parsed day."""
+    return typed_clicks(stream).select(*DAILY_KEYS, *_added())
 
 
 def student_week_totals(stream: DataFrame) -> DataFrame:
-    """Running clicks and rows per course, course week and student."""
-    rows = typed_clicks(stream).withColumn("course_week_number", course_week("date"))
-    return rows.groupBy("code_module", "code_presentation", "course_week_number", "id_student").agg(
-        F.sum("sum_click").alias("clicks"), F.count(F.lit(1)).alias("rows")
+    """What each row adds to the clicks and row counts per course, course week and student."""
+    return typed_clicks(stream).select(
+        "code_module", "code_presentation", course_week("date").alias("course_week_number"), "id_student", *_added()
     )
 
 
-def run_to_changelog(updates: DataFrame, root: str, name: str, checkpoint: str) -> str:
-    """Run a streaming aggregation over everything available now into a changelog table."""
+def _added() -> list[Column]:
+    return [F.col("sum_click").cast("bigint").alias("clicks"), F.lit(1).cast("bigint").alias("rows")]
 
-    keys = [c for c in updates.columns if c not in MEASURES]
+
+def run_to_changelog(updates: DataFrame, root: str, name: str, checkpoint: str) -> str:
+    """Sum everything that a stream has available now by key into a log of segments."""
 
     def write(batch: DataFrame, epoch: int) -> None:
         def put(rows: DataFrame, level: int, index: int) -> None:
             replace_scope(rows.withColumns({LEVEL: F.lit(level), INDEX: F.lit(index)}), root, name, [LEVEL, INDEX])
 
-        put(batch.withColumn(EPOCH, F.lit(epoch).cast("bigint")), 0, epoch)
+        put(_summed(batch), 0, epoch)
         level, count = 1, epoch + 1
         while count % MERGED == 0:  # the last of ten segments is there
             count //= MERGED
             spark, path = batch.sparkSession, table_path(root, name)
             parts = [(level - 1, i) for i in range((count - 1) * MERGED, count * MERGED)]
-            put(_newest(_read_segments(spark, path, parts), keys), level, count - 1)
+            put(_summed(_read_segments(spark, path, parts)), level, count - 1)
             level += 1
 
     query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(write)
+        updates.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -89,7 +86,7 @@ def run_to_changelog(updates: DataFrame, root: str, name: str, checkpoint: str)
 
 
 def _segments(spark: SparkSession, path: str) -> set[tuple[int, int]]:
-    """Level and number of every segment of a changelog."""
+    """Level and number of every segment of a log."""
     fs, folder = file_system(spark, path)
     numbers = lambda parent, column: [
         (int(f.getPath().getName().split("=")[1]), f.getPath()) for f in fs.listStatus(parent) if f.getPath().getName().startswith(f"{column}=")
@@ -115,21 +112,22 @@ def _read_segments(spark: SparkSession, path: str, segments: Sequence[tuple[int,
     return spark.read.parquet(path).where(levels & wanted).drop(LEVEL, INDEX)
 
 
-def _newest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest row of each key; NULL keys count as equal."""
-    values = [c for c in log.columns if c not in keys]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH).alias("_row"))
-    return newest.select(*keys, "_row.*").select(*log.columns)
+def _summed(rows: DataFrame) -> DataFrame:
+    """One row per key with its measures added up; NULL keys count as equal."""
+    keys = [c for c in rows.columns if c not in MEASURES]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in MEASURES])
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest changelog row of each key (the current state of the aggregate)."""
-    return _newest(_read_segments(spark, path, covering_segments(_segments(spark, path))), keys).drop(EPOCH)
+def current_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The totals of each key over all micro-batches."""
+    segments = covering_segments(_segments(spark, path))
+    rows = _read_segments(spark, path, segments)
+    return rows if len(segments) == 1 else _summed(rows)  # a segment has one row per key
 
 
 def collapse_daily(spark: SparkSession, path: str) -> DataFrame:
     """Current daily totals in the clean click layout."""
-    cur = latest_per_key(spark, path, DAILY_KEYS)
+    cur = current_totals(spark, path)
     return cur.select(
         *DAILY_KEYS[:4],
         "date",
@@ -139,10 +137,8 @@ def collapse_daily(spark: SparkSession, path: str) -> DataFrame:
 
 
 def course_week_clicks(spark: SparkSession, path: str) -> DataFrame:
-    """Current totals per course and course week from the per-student state."""
-    cur = latest_per_key(
-        spark, path, ["code_module", "code_presentation", "course_week_number", "id_student"]
-    )
+    """Current totals per course and course week from those per student."""
+    cur = current_totals(spark, path)
     return cur.groupBy("code_module", "code_presentation", "course_week_number").agg(
         F.sum("clicks").cast("bigint").alias("clicks"),
         F.sum("rows").cast("bigint").alias("rows"),

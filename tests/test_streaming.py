@@ -1,5 +1,6 @@
 import datetime as dt
 
+from learnmart import jobs
 from learnmart.plans import clean
 from learnmart.streaming import clicks
 from learnmart.streaming.ingest import ingest_stream
@@ -76,3 +77,22 @@ def test_a_missing_merge_is_read_in_parts():
     assert clicks.covering_segments(there) == [(1, 0), *[(0, i) for i in range(10, 25)]]
     assert clicks.covering_segments(there - {(1, 0)})[:5] == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 5)]
     assert clicks.covering_segments(set()) == []
+
+
+def _twice_in_one_warehouse(spark, folder, job):
+    """A job over 12 small click files, run twice; the second run finds nothing new."""
+    rows = [("A", "P", i, 10, str(i % 3), "1") for i in range(12)]
+    spark.createDataFrame(rows, SCHEMA).repartition(12).write.parquet(f"{folder}/student_vle.parquet")
+    spark.conf.set("spark.learnmart.warehouse", f"{folder}/warehouse")
+    try:
+        first, again = (sorted(job(spark, folder).collect()) for _ in range(2))
+    finally:
+        spark.conf.unset("spark.learnmart.warehouse")
+    assert first == again
+    return first
+
+
+def test_many_small_files_are_collapsed_in_one_batch(spark, tmp_path):
+    rows = _twice_in_one_warehouse(spark, str(tmp_path), jobs.stream_daily_click_collapse)
+    assert [(r.id_student, r.sum_click, r.had_multiple_records) for r in rows] == [(i, 1, False) for i in range(12)]
+    assert clicks._segments(spark, f"{tmp_path}/warehouse/stream-daily/daily_click_sums.parquet") == {(0, 0)}
