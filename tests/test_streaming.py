@@ -96,3 +96,9 @@ def test_many_small_files_are_collapsed_in_one_batch(spark, tmp_path):
     rows = _twice_in_one_warehouse(spark, str(tmp_path), jobs.stream_daily_click_collapse)
     assert [(r.id_student, r.sum_click, r.had_multiple_records) for r in rows] == [(i, 1, False) for i in range(12)]
     assert clicks._segments(spark, f"{tmp_path}/warehouse/stream-daily/daily_click_sums.parquet") == {(0, 0)}
+
+
+def test_many_small_files_reach_the_weekly_totals_in_one_batch(spark, tmp_path):
+    rows = _twice_in_one_warehouse(spark, str(tmp_path), jobs.stream_course_week_clicks)
+    assert [(r.clicks, r.rows, r.students) for r in rows] == [(12, 12, 12)]
+    assert clicks._segments(spark, f"{tmp_path}/warehouse/stream-weeks/student_week_sums.parquet") == {(0, 0)}
