@@ -5,6 +5,7 @@ from learnmart.plans import clean
 from learnmart.streaming import clicks
 from learnmart.streaming.ingest import ingest_stream
 from learnmart.sources import landing
+from learnmart.sources.ingest import loaded_files
 
 SCHEMA = "code_module string, code_presentation string, id_student bigint, id_site bigint, date string, sum_click string"
 
@@ -102,3 +103,13 @@ def test_many_small_files_reach_the_weekly_totals_in_one_batch(spark, tmp_path):
     rows = _twice_in_one_warehouse(spark, str(tmp_path), jobs.stream_course_week_clicks)
     assert [(r.clicks, r.rows, r.students) for r in rows] == [(12, 12, 12)]
     assert clicks._segments(spark, f"{tmp_path}/warehouse/stream-weeks/student_week_sums.parquet") == {(0, 0)}
+
+
+def test_many_small_drops_are_loaded_in_one_batch(spark, tmp_path):
+    t0, header = dt.datetime(2026, 3, 1), "code_module,code_presentation,id_student,id_site,date,sum_click"
+    lines = [(f"landing/studentVle/d{i}/a.csv", t0, n, text) for i in range(8) for n, text in ((1, header), (2, "A,P,1,2,3,4"))]
+    drops, raw = str(tmp_path / "landing"), str(tmp_path / "raw")
+    spark.createDataFrame(lines, landing.LINE_SCHEMA).repartition(8, "file_path").write.parquet(drops)
+    totals = ingest_stream(spark, drops, raw, str(tmp_path / "ckpt")).first()
+    assert (totals.files, totals.records) == (8, 8)
+    assert [r[0] for r in loaded_files(spark, raw).select("_batch").distinct().collect()] == ["e0"]
