@@ -141,3 +141,20 @@ def test_short_records_are_not_rescued(spark, tmp_path):
     _write(str(tmp_path / "drop"), "a.csv", [HEADER, "AAA,2020J,1", 'AAA,2020J,1,2,8,3,"x,y",z'])
     rows = sorted((r["id_site"] or "", r["_rescued_data"]) for r in read_raw_csv(spark, str(tmp_path / "drop"), COLS).collect())
     assert rows == [("", None), ("2", "x,y,z")]
+
+
+def test_plain_lines_of_files_are_not_shuffled(spark, tmp_path):
+    from learnmart.sources.landing import read_landing_files
+
+    (tmp_path / "landing" / "vle").mkdir(parents=True)
+    (tmp_path / "landing" / "vle" / "a.csv").write_text('id_site\n1\n"2\n3"\n4\n')
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_landing_files(spark, str(tmp_path / "landing"))
+        plan = lines._jdf.queryExecution().sparkPlan().toString().splitlines()
+        # Only lines with an odd number of quotes are joined by a shuffle, to count them.
+        assert all("_stretch#" in p for p in plan if "SortMergeJoin" in p)
+        assert sorted((r.line_number, r.line) for r in lines.collect()) == [(1, "id_site"), (2, "1"), (3, '"2\n3"'), (4, ""), (5, "4")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
