@@ -2,7 +2,7 @@
 
 from learnmart.operators.aggregates import collapse_duplicates, correlation, flag_group_total
 from learnmart.operators.joins import bounded_broadcast, unique_lookup
-from learnmart.operators.keys import asc_nulls_first, dense_key
+from learnmart.operators.keys import asc_nulls_first, dense_key, number_stored, store_in_order
 from learnmart.operators.latest import latest_per_group
 
 __all__ = [
@@ -11,6 +11,8 @@ __all__ = [
     "collapse_duplicates",
     "correlation",
     "dense_key",
+    "number_stored",
+    "store_in_order",
     "flag_group_total",
     "latest_per_group",
     "unique_lookup",

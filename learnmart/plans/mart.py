@@ -9,7 +9,7 @@ data, is joined with a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnmart.plans.clean import (
@@ -21,7 +21,7 @@ from learnmart.plans.clean import (
     CLEAN_STUDENT_VLE_SQL,
     CLEAN_VLE_SQL,
 )
-from learnmart.operators import asc_nulls_first, bounded_broadcast, dense_key, unique_lookup
+from learnmart.operators import asc_nulls_first, bounded_broadcast, dense_key, number_stored, store_in_order, unique_lookup
 
 COURSE = ["code_module", "code_presentation"]
 ENROLLMENT = ["id_student", "code_module", "code_presentation"]
@@ -88,10 +88,15 @@ def fact_assessment(submissions_clean: DataFrame, dim_assess: DataFrame, dim_enr
     """Resolve each submission to its assessment, then to the enrollment in that assessment's course."""
     rows = resolve_submissions(submissions_clean, dim_assess, dim_enroll)
     order = asc_nulls_first("student_enrollment_key", "assessment_key", "id_student", "id_assessment")
-    keyed = dense_key(rows, order, "fact_assessment_key")
-    return keyed.select(
-        "fact_assessment_key", "student_enrollment_key", "assessment_key", "date_submitted", "is_banked", "score"
-    )
+    columns = ["student_enrollment_key", "assessment_key", "date_submitted", "is_banked", "score"]
+    return dense_key(rows, order, "fact_assessment_key", columns)
+
+
+def _with_site_key(clicks_clean: DataFrame, dim_sites: DataFrame) -> DataFrame:
+    """Daily click rows with the key of the site in the same course (NULL when unresolved)."""
+    site = bounded_broadcast(unique_lookup(dim_sites, ["id_site", *COURSE], ["site_key"]))
+    rows = clicks_clean.select("id_student", *COURSE, "id_site", "date", "sum_click")
+    return rows.join(site, ["id_site", *COURSE], "left")
 
 
 def resolve_activity(clicks_clean: DataFrame, dim_enroll: DataFrame, dim_sites: DataFrame) -> DataFrame:
@@ -100,10 +105,8 @@ def resolve_activity(clicks_clean: DataFrame, dim_enroll: DataFrame, dim_sites:
     The site lookup (a small, size-checked dimension) is broadcast; the
     enrollment lookup is a shuffle join on the natural enrollment key.
     """
-    site = bounded_broadcast(unique_lookup(dim_sites, ["id_site", *COURSE], ["site_key"]))
     enroll = unique_lookup(dim_enroll, ENROLLMENT, ["student_enrollment_key"])
-    rows = clicks_clean.select("id_student", *COURSE, "id_site", "date", "sum_click")
-    rows = rows.join(site, ["id_site", *COURSE], "left").join(enroll, ENROLLMENT, "left")
+    rows = _with_site_key(clicks_clean, dim_sites).join(enroll, ENROLLMENT, "left")
     return rows.select(
         "student_enrollment_key",
         "site_key",
@@ -116,13 +119,35 @@ def resolve_activity(clicks_clean: DataFrame, dim_enroll: DataFrame, dim_sites:
 
 
 def fact_activity(clicks_clean: DataFrame, dim_enroll: DataFrame, dim_sites: DataFrame) -> DataFrame:
-    """Resolve each daily click row to its enrollment and to a site of the same course, under a dense key."""
-    rows = resolve_activity(clicks_clean, dim_enroll, dim_sites)
-    order = asc_nulls_first(
-        "student_enrollment_key", "site_key", "activity_date", "id_student", "id_site", *COURSE
+    """Resolve each daily click row to its enrollment and to a site of the same course, under a dense key.
+
+    Enrollment keys follow the order of the natural keys. So one shuffle, by
+    ranges of the natural key, brings clicks to their enrollment and into the
+    order of the fact key too. A range takes whole enrollments, whose rows are
+    bounded by the sites and days of a course. Clicks without an enrollment come
+    first in the fact, in an order of their own, and are numbered apart.
+    """
+    columns = ["student_enrollment_key", "site_key", "activity_date", "total_clicks"]
+    clicks = _with_site_key(clicks_clean, dim_sites).select(
+        *ENROLLMENT, "site_key", F.when(F.col("site_key").isNull(), F.col("id_site")).alias("unknown_site"),
+        F.col("date").alias("activity_date"), F.col("sum_click").alias("total_clicks"),
     )
-    keyed = dense_key(rows, order, "fact_activity_key")
-    return keyed.select("fact_activity_key", "student_enrollment_key", "site_key", "activity_date", "total_clicks")
+    enroll = unique_lookup(dim_enroll, ENROLLMENT, ["student_enrollment_key"]).dropna(subset=ENROLLMENT)
+    enroll = enroll.withColumnRenamed("student_enrollment_key", "_enrollment")
+    rows = clicks.unionByName(enroll, allowMissingColumns=True).repartitionByRange(*asc_nulls_first(*ENROLLMENT))
+    found = F.max("_enrollment").over(Window.partitionBy(*ENROLLMENT))
+    rows = rows.withColumn("student_enrollment_key", found).where(F.col("_enrollment").isNull())
+    # The keys tell the source's ids, except where one is missing.
+    ids = F.when(F.col("student_enrollment_key").isNull(), F.struct("id_student", "unknown_site", *COURSE))
+    order = asc_nulls_first("student_enrollment_key", "site_key", "activity_date", "unknown_site")
+    stored = store_in_order(rows.withColumn("_ids", ids), order, [*columns, "_ids"])
+    unknown = stored.where(F.col("student_enrollment_key").isNull())
+    n = unknown.count()
+    keyed = number_stored(stored.where(F.col("student_enrollment_key").isNotNull()), "fact_activity_key", columns, after=n)
+    if n == 0:
+        return keyed
+    first = dense_key(unknown.select(*columns, "_ids"), asc_nulls_first("site_key", "activity_date", "_ids"), "fact_activity_key", columns)
+    return first.unionByName(keyed)
 
 
 _DIM_STUDENT_ENROLLMENT_SQL_TEMPLATE = """
