@@ -39,6 +39,15 @@ def _round2(c):
     return F.round(c, 2).cast("double")
 
 
+def per_enrollment(activity: DataFrame) -> list[str]:
+    """Columns that group activity facts by enrollment.
+
+    Facts that were resolved just now lie together by the natural key, so
+    grouping by that too spares another shuffle. Stored facts have only the key.
+    """
+    return [ENROLLMENT_KEY, *[c for c in ("id_student", *COURSE) if c in activity.columns]]
+
+
 def engagement_performance(
     dim_enroll: DataFrame, dim_assess: DataFrame, activity: DataFrame, submissions: DataFrame
 ) -> DataFrame:
@@ -48,9 +57,9 @@ def engagement_performance(
     Scores count only when the assessment resolves in the dimension; banked
     and exam scores are included.
     """
-    clicks = activity.groupBy(ENROLLMENT_KEY).agg(
+    clicks = activity.where(F.col(ENROLLMENT_KEY).isNotNull()).groupBy(*per_enrollment(activity)).agg(
         F.sum("total_clicks").alias("_clicks"), F.count_distinct("activity_date").alias("_days")
-    )
+    ).select(ENROLLMENT_KEY, "_clicks", "_days")
     weights = bounded_broadcast(unique_lookup(dim_assess, ["assessment_key"], ["weight"]))
     scored = submissions.where(F.col("score").isNotNull()).join(weights, "assessment_key")
     scores = scored.groupBy(ENROLLMENT_KEY).agg(
