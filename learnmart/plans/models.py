@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from learnmart.functions import course_week, to_double, to_int, to_long
 from learnmart.operators import bounded_broadcast, unique_lookup
+from learnmart.plans.analytics import per_enrollment
 from learnmart.plans.suites import ACTIVITY_TYPES
 from learnmart.session import materialize
 
@@ -25,7 +26,9 @@ ENROLLMENT = ["code_module", "code_presentation", "id_student"]
 def weekly_profiles(activity: DataFrame, dim_enroll: DataFrame) -> DataFrame:
     """One row per enrollment with log-scaled clicks per course week (zeros for inactive enrollments)."""
     rows = activity.where(F.col("student_enrollment_key").isNotNull())
-    per_week = rows.groupBy("student_enrollment_key", course_week("activity_date").alias("wk")).agg(F.sum("total_clicks").alias("c"))
+    per_week = rows.groupBy(*per_enrollment(activity), course_week("activity_date").alias("wk")).agg(F.sum("total_clicks").alias("c"))
+    # Read twice, for the weeks that occur and for the profiles, so the activity is resolved only once.
+    per_week = materialize(per_week.select("student_enrollment_key", "wk", "c"), "clicks-per-week")
     # Every week with clicks has a place, so a stray late day adds one place. Clicks without a day count in the total only.
     weeks = sorted(r["wk"] for r in per_week.where("wk IS NOT NULL").select("wk").distinct().collect()) or [0]
     by_week = F.map_from_entries(F.collect_list(F.when(F.col("wk").isNotNull(), F.struct("wk", F.coalesce("c", F.lit(0)).alias("c")))))

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from learnmart.plans import analytics
+from learnmart.plans import analytics, models
 
 
 def _activity(spark):
@@ -28,3 +28,9 @@ def test_clicks_per_enrollment_use_the_partitions_of_the_lookup(spark):
     shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", out._jdf.queryExecution().executedPlan().toString())
     assert not [s for s in shuffles if "activity_date" in s]
     assert {r.student_enrollment_key: (r.total_clicks, r.active_days) for r in out.collect()} == {1: (8, 4), 2: (8, 4), 3: (8, 4), 4: (0, 0)}
+
+
+def test_weekly_profiles_resolve_activity_once(spark):
+    out = models.weekly_profiles(_activity(spark), _enrollments(spark))
+    assert "Range (" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {r.student_enrollment_key: (r.total_clicks, r.active_weeks) for r in out.collect()} == {1: (8, 2), 2: (8, 2), 3: (8, 2), 4: (0, 0)}
