@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnmart.operators.joins import matching_rows
+from learnmart.session import materialize
+
 
 def collapse_duplicates(df: DataFrame, keys: Sequence[str], sums: Sequence[str], flag: str) -> DataFrame:
     """One row per key: measures summed, ``flag`` TRUE when several rows were merged.
@@ -19,6 +22,24 @@ def collapse_duplicates(df: DataFrame, keys: Sequence[str], sums: Sequence[str],
     )
 
 
+def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys that several rows share; the last column of a key must hold whole numbers, NULLs are equal.
+
+    First 256 neighbouring numbers are kept as bits of one group, and a group
+    with more rows than bits has repeats. Only its rows are then counted one by
+    one. Where rows lie in the order of their keys, few groups are shuffled.
+    """
+    number, block = F.col(keys[-1]).cast("bigint"), [*keys[:-1], "_block"]
+    rows = df.select(*keys, F.shiftright(number, 8).alias("_block"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(F.lit(63)).cast("int"))
+    part = F.shiftright(number, 6).bitwiseAND(F.lit(3))
+    bits = [F.bit_or(F.when(part == i, bit)).alias(f"_bits{i}") for i in range(4)]
+    different = sum(F.coalesce(F.bit_count(f"_bits{i}"), F.lit(0)) for i in range(4))
+    groups = rows.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"), *bits)
+    crowded = materialize(groups.where(F.col("_n") > F.greatest(different, F.lit(1))).select(*block), "repeated-keys")
+    return matching_rows(rows, crowded, block).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*keys)
+
+
 def correlation(x: Column, y: Column) -> Column:
     """Pearson correlation of two double columns over a group; NULL where one of them does not vary.
 

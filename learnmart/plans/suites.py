@@ -343,8 +343,8 @@ def mart_blocks(
                          "assessment_key", COURSE),
         ]),
         Block("fact_activity", fact, [
-            ck.unique("unique_surrogate_key", ["fact_activity_key"]),
-            ck.unique("unique_declared_grain", ["student_enrollment_key", "site_key", "activity_date"]),
+            ck.unique("unique_surrogate_key", ["fact_activity_key"], in_order=True),
+            ck.unique("unique_declared_grain", ["student_enrollment_key", "site_key", "activity_date"], in_order=True),
             ck.not_null("fk_enrollment_not_null", ["student_enrollment_key"]),
             ck.not_null("fk_site_not_null", ["site_key"]),
             resolves(enroll, "student_enrollment_key", "fk_enrollment_resolves"),

@@ -189,3 +189,12 @@ def test_probe_on_any_row_check(spark):
     bad = spark.createDataFrame([("x", "X"), ("y", "?")], "id string, g string")
     r = ck.probe(ck.in_domain("domain_gender", "g", ["M", "F"]), good, bad).first()
     assert (r.fail_before, r.fail_after, r.fired) == (0, 2, True)
+
+
+def test_unique_of_rows_in_order_counts_the_same_groups(spark):
+    sound = [(1, d) for d in range(-70, 70)] + [(2, 5), (None, 5), (2, None)]
+    for extra, repeated in (([], 0), ([(1, -64), (1, -64), (2, 5)], 2), ([(2, None)], 1), ([(None, 5)], 1)):
+        df = spark.createDataFrame(sound + extra, "k bigint, day int")
+        checks = [ck.unique("plain", ["k", "day"]), ck.unique("in_order", ["k", "day"], in_order=True)]
+        found = _one(spark, ck.Block("t", df, checks))
+        assert [(found[c].fail_count, found[c].total_count) for c in ("plain", "in_order")] == [(repeated, df.count())] * 2
