@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from learnmart.functions import is_missing, to_double, to_int
 from learnmart.operators import checks as ck
+from learnmart.operators.aggregates import repeated_keys
 from learnmart.operators.checks import status_expr
 from learnmart.plans.suites import (
     ACTIVITY_TYPES,
@@ -236,6 +237,10 @@ MART_KEY_TESTS = [
 ]
 
 
+# Keys that number the rows of a fact in the order in which they are stored.
+RUNNING_KEYS = ("fact_assessment_key", "fact_activity_key")
+
+
 def mart_key_tests(mart: dict[str, DataFrame]) -> DataFrame:
     """The declared not-null and unique tests on the mart's key columns."""
     return column_tests(mart, MART_KEY_TESTS)
@@ -245,13 +250,16 @@ def column_tests(tables: dict[str, DataFrame], spec: list[tuple[str, str, str]])
     """Declarative column tests, one row per (table, column, test).
 
     ``not_null`` counts NULL rows; ``unique`` counts non-NULL values that occur
-    more than once (NULLs are ignored, as in the usual warehouse test).
+    more than once (NULLs are ignored, as in the usual warehouse test). Keys
+    that number the rows are not shuffled one by one for that.
     """
     frames = []
     for table, col, test in spec:
         df = tables[table]
         if test == "not_null":
             failures = df.agg(F.count_if(F.col(col).isNull()).alias("failures"))
+        elif col in RUNNING_KEYS:
+            failures = repeated_keys(df.where(F.col(col).isNotNull()), [col]).agg(_count_all().alias("failures"))
         else:
             groups = df.where(F.col(col).isNotNull()).groupBy(col).agg(_count_all().alias("_n"))
             failures = groups.agg(F.count_if(F.col("_n") > 1).alias("failures"))

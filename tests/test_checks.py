@@ -146,6 +146,16 @@ def test_column_tests_ignore_nulls_for_unique(spark):
     assert got == {"not_null": 2, "unique": 1}
 
 
+def test_running_keys_are_not_shuffled_one_by_one(spark):
+    keys = spark.range(0, 60_000, numPartitions=4).select(F.when(F.col("id") % 10_000 > 0, F.col("id")).alias("fact_activity_key"))
+    test = [("fact", "fact_activity_key", "unique")]
+    repeated = keys.unionByName(keys.where("fact_activity_key IN (7, 300, 59999)"))
+    assert [audits.column_tests({"fact": t}, test).first().failures for t in (keys, repeated)] == [0, 3]
+    plan = audits.column_tests({"fact": keys}, test)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan  # only rows of crowded blocks are counted
+
+
+
 def test_generic_dataset_checks(spark):
     facts = spark.createDataFrame([(1, 10), (2, 20), (None, 10)], "a_key bigint, b_key bigint")
     dim_a = spark.createDataFrame([(1, "X"), (2, "Y"), (3, "Z")], "a_key bigint, course string")
