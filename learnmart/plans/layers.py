@@ -13,8 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from learnmart.operators import matching_rows
+from learnmart.functions import to_long
+from learnmart.operators import bounded_broadcast, matching_rows
 from learnmart.plans import analytics, clean, mart
 from learnmart.session import file_system, scratch
 from learnmart.sources import RAW_TABLES, TableSource, build_and_write, read_table, replace_tables
@@ -129,6 +131,16 @@ class Layers:
         self.prepare("dim_student_enrollment", "dim_site")
         return mart.resolve_activity(self.clean_student_vle, self.dim_student_enrollment, self.dim_site)
 
+    def activity_on(self, sites: DataFrame) -> DataFrame:
+        """Those of ``activity_rows`` that belong to some sites; other clicks are dropped before any shuffle."""
+        self.prepare("dim_student_enrollment", "dim_site")
+        keys = bounded_broadcast(sites.select(F.col("id_site").alias("_site"), *[F.col(c).alias(f"_{c}") for c in mart.COURSE]))
+        same = to_long("id_site") == F.col("_site")
+        for c in mart.COURSE:
+            same = same & (F.col(c) == F.col(f"_{c}"))
+        clicks = clean.clean_student_vle(self.raw("student_vle").join(keys, same, "left_semi"))
+        return mart.resolve_activity(clicks, self.dim_student_enrollment, self.dim_site)
+
     @cached_property
     def submission_rows(self) -> DataFrame:
         """Resolved submission facts without their surrogate key."""

@@ -77,13 +77,19 @@ def activity_before_deadlines(activity: DataFrame, submissions: DataFrame, dim_e
     )
 
 
+def with_planned_weeks(dim_sites: DataFrame) -> DataFrame:
+    """Resources whose weeks are both known and in order."""
+    return dim_sites.where(F.col("week_from") <= F.col("week_to"))
+
+
 def planned_week_use(activity: DataFrame, dim_sites: DataFrame) -> DataFrame:
     """Clicks on each resource before, in and after the weeks it was planned for, and the students who came.
 
     Resources without a known, ordered week range are left out; those that
-    nobody used stay. Days before the course count as week 0.
+    nobody used stay. Days before the course count as week 0. ``activity`` may
+    leave out the rows of other resources.
     """
-    sites = dim_sites.where(F.col("week_from") <= F.col("week_to"))
+    sites = with_planned_weeks(dim_sites)
     week = F.col("_week")
     in_time = week.between(F.col("week_from"), F.col("week_to"))
     periods = {
